@@ -28,7 +28,9 @@ from playlog.schema import ARTIST, DEFAULT_BUCKET_US, PLAYED_ON, SESSION_GAP_US,
 # to fetch their songs; above it the songs are fetched by a shuffle join.
 BROADCAST_SESSION_LIMIT = 100_000
 
-LONGEST_ORDER = (F.col("duration_ms").desc(), F.col(USER).asc(), F.col("session_start").asc())
+def longest_order() -> tuple:
+    """Sessions by elapsed time descending, then user and start ascending."""
+    return (F.col("duration_ms").desc(), F.col(USER).asc(), F.col("session_start").asc())
 
 
 def with_tracks(plays: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
@@ -54,11 +56,11 @@ def with_tracks(plays: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
 
 
 def _report(plays: DataFrame, sessions: DataFrame, n: int) -> DataFrame:
-    top = top_n(sessions, n, LONGEST_ORDER)
+    top = top_n(sessions, n, longest_order())
     rendered = with_tracks(plays, top, n).select(
         USER, "session_start", "session_end", render_tracks("tracks").alias("tracks"), "duration_ms"
     )
-    return rendered.orderBy(*LONGEST_ORDER).drop("duration_ms")
+    return rendered.orderBy(*longest_order()).drop("duration_ms")
 
 
 def longest_sessions(plays: DataFrame, n: int, gap_us: int = SESSION_GAP_US) -> DataFrame:
@@ -181,17 +183,15 @@ def user_listening_summary(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> Da
     )
 
 
-SONG_RANK_ORDER = (
-    F.col("play_count").desc(),
-    F.col(ARTIST).asc_nulls_first(),
-    F.col(TRACK).asc_nulls_first(),
-)
+def song_rank_order() -> tuple:
+    """Songs by play count descending, then artist and track, nulls first."""
+    return (F.col("play_count").desc(), F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first())
 
 
 def top_songs_per_user(plays: DataFrame, n: int) -> DataFrame:
     """Each user's ``n`` most played songs, ranked 1, 2, ... without gaps."""
     counts = plays.groupBy(USER, ARTIST, TRACK).agg(F.count(F.lit(1)).alias("play_count"))
-    ranked = top_n_per_group(counts, [USER], n, SONG_RANK_ORDER)
+    ranked = top_n_per_group(counts, [USER], n, song_rank_order())
     return ranked.select(USER, F.col("rank").cast("int").alias("rank"), ARTIST, TRACK, "play_count")
 
 
@@ -199,6 +199,6 @@ def monthly_top_songs(plays: DataFrame, n: int) -> DataFrame:
     """The ``n`` most played songs of every UTC calendar month."""
     timed = plays.where(F.col(PLAYED_ON).isNotNull()).select(utc_month(PLAYED_ON).alias("month"), ARTIST, TRACK)
     counts = timed.groupBy("month", ARTIST, TRACK).agg(F.count(F.lit(1)).alias("play_count"))
-    ranked = top_n_per_group(counts, ["month"], n, SONG_RANK_ORDER)
+    ranked = top_n_per_group(counts, ["month"], n, song_rank_order())
     return ranked.select("month", F.col("rank").cast("int").alias("rank"), ARTIST, TRACK, "play_count")
 

@@ -17,7 +17,9 @@ from playlog.functions.text import fold_name
 from playlog.operators.topk import check_n, top_n
 from playlog.schema import ARTIST, PLAYED_ON, TRACK, TRACK_ID, USER
 
-SONG_ORDER = (F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first())
+def song_order() -> tuple:
+    """Songs in ascending binary order of artist then track, nulls first."""
+    return (F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first())
 
 
 def song_play_counts(plays: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def song_play_counts(plays: DataFrame) -> DataFrame:
 def popular_songs(plays: DataFrame, n: int) -> DataFrame:
     """The ``n`` most played songs, ties broken by artist then track name."""
     check_n(n)
-    return top_n(song_play_counts(plays), n, (F.col("play_count").desc(), *SONG_ORDER))
+    return top_n(song_play_counts(plays), n, (F.col("play_count").desc(), *song_order()))
 
 
 def distinct_user_songs(plays: DataFrame) -> DataFrame:
