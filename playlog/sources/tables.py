@@ -15,6 +15,17 @@ from pyspark.sql import types as T
 
 from playlog.schema import PLAY_LINES_SCHEMA, PLAY_LOG_SCHEMA, PLAY_STREAM_SCHEMA
 
+__all__ = [
+    "PLAY_LINES_SCHEMA",
+    "PLAY_LOG_SCHEMA",
+    "PLAY_STREAM_SCHEMA",
+    "conform",
+    "read_play_lines",
+    "read_play_log",
+    "read_play_stream",
+    "table_path",
+]
+
 PLAY_LOG = "play_log"
 PLAY_LINES = "play_lines"
 PLAY_STREAM = "play_stream"
