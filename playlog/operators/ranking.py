@@ -55,12 +55,21 @@ def with_tracks(plays: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
     return members.groupBy(*keys).agg(ordered_tracks().alias("tracks"))
 
 
+def ordered_result(df: DataFrame, n: int, order: tuple) -> DataFrame:
+    """Sort a result of at most ``n`` rows. Below the broadcast bound the rows
+    are gathered into one partition and sorted there, which skips the sampling
+    pass of a range-partitioned global sort."""
+    if n <= BROADCAST_SESSION_LIMIT:
+        return df.repartition(1).sortWithinPartitions(*order)
+    return df.orderBy(*order)
+
+
 def _report(plays: DataFrame, sessions: DataFrame, n: int) -> DataFrame:
     top = top_n(sessions, n, longest_order())
     rendered = with_tracks(plays, top, n).select(
         USER, "session_start", "session_end", render_tracks("tracks").alias("tracks"), "duration_ms"
     )
-    return rendered.orderBy(*longest_order()).drop("duration_ms")
+    return ordered_result(rendered, n, longest_order()).drop("duration_ms")
 
 
 def longest_sessions(plays: DataFrame, n: int, gap_us: int = SESSION_GAP_US) -> DataFrame:

@@ -51,6 +51,24 @@ def timed_plays(plays: DataFrame) -> DataFrame:
     return plays.select(*PLAY_COLUMNS).where(F.col(PLAYED_ON).isNotNull())
 
 
+def time_bucket(micros: Column, bucket_us: int) -> Column:
+    """The number of the ``bucket_us``-wide time bucket holding an instant,
+    counted from the epoch and rounded down, in exact integer arithmetic."""
+    width = F.lit(bucket_us).cast("long")
+    floored = micros - F.pmod(micros, width)
+    return (floored.cast("decimal(20,0)") / width).cast("long")
+
+
+def bucketed_plays(plays: DataFrame, bucket_us: int) -> DataFrame:
+    """Timed plays with their epoch microseconds and time bucket.
+
+    The explicit not-null filter on the bucket keeps both sides of the later
+    self-join identical, so Spark reuses one shuffle of the plays for both."""
+    timed = timed_plays(plays).withColumn(_US, epoch_micros(PLAYED_ON))
+    timed = timed.withColumn(_BUCKET, time_bucket(F.col(_US), bucket_us))
+    return timed.where(F.col(_BUCKET).isNotNull() & F.col(USER).isNotNull())
+
+
 def _check_widths(gaps: Mapping[str, int], bucket_us: int) -> None:
     if bucket_us <= 0:
         raise ValueError("bucket_us must be positive")
@@ -68,8 +86,7 @@ def number_sessions(
     microseconds) to the timed plays; plays of a user at one instant always
     share a number. All gaps share one sort of the plays."""
     _check_widths(gaps, bucket_us)
-    timed = timed_plays(plays).withColumn(_US, epoch_micros(PLAYED_ON))
-    timed = timed.withColumn(_BUCKET, F.floor(F.col(_US) / F.lit(bucket_us)))
+    timed = bucketed_plays(plays, bucket_us)
 
     in_bucket = Window.partitionBy(USER, _BUCKET).orderBy(_US)
     prev_us = F.lag(_US).over(in_bucket)
@@ -219,8 +236,7 @@ def lookahead_end(
     """
     if bucket_us < gap_us:
         raise ValueError("bucket_us must be at least gap_us")
-    timed = timed_plays(plays).withColumn(_US, epoch_micros(PLAYED_ON))
-    timed = timed.withColumn(_BUCKET, F.floor(F.col(_US) / F.lit(bucket_us)))
+    timed = bucketed_plays(plays, bucket_us)
     own = timed.withColumn("_own", F.lit(True))
     spill = (
         timed.where(F.col(_US) - F.col(_BUCKET) * F.lit(bucket_us) <= F.lit(gap_us))
@@ -245,8 +261,7 @@ def song_transitions(
     non-empty buckets joins the last play of one to the first of the next.
     """
     _check_widths({"gap": gap_us}, bucket_us)
-    timed = timed_plays(plays).withColumn(_US, epoch_micros(PLAYED_ON))
-    timed = timed.withColumn(_BUCKET, F.floor(F.col(_US) / F.lit(bucket_us)))
+    timed = bucketed_plays(plays, bucket_us)
     order = (F.col(_US), F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first())
     in_bucket = Window.partitionBy(USER, _BUCKET).orderBy(*order)
     nxt = timed.select(
