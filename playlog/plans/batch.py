@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.functions.columns import render_tracks
-from playlog.operators import calendar, quality, ranking, sessions, songs
+from playlog.operators import approx, calendar, quality, ranking, sessions, songs
 from playlog.schema import DEFAULT_TOP_SESSIONS, DEFAULT_TOP_SONGS
 from playlog.sources import lines as raw
 from playlog.sources import sinks
-from playlog.sources.tables import read_play_lines, read_play_log
+from playlog.sources.tables import read_play_lines, read_play_log, read_play_stream
 
 
 # Jobs over the typed play log.
@@ -217,3 +217,31 @@ def popular_songs_validated(spark: SparkSession, tables_dir: str, n: int = DEFAU
 def longest_sessions_validated(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SESSIONS) -> DataFrame:
     """The ``n`` longest sessions from raw lines through validating ingest."""
     return ranking.longest_sessions(raw.scan_tsv_validated(read_play_lines(spark, tables_dir)), n)
+
+
+# Approximate answers with bounded memory.
+
+
+def approx_distinct_songs_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct songs per user, from mergeable HLL sketches."""
+    return approx.approx_distinct_songs_by_user(read_play_log(spark, tables_dir))
+
+
+def approx_popular_songs(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SONGS) -> DataFrame:
+    """The ``n`` most played songs from Misra-Gries summaries."""
+    return approx.approx_popular_songs(read_play_log(spark, tables_dir), n)
+
+
+def approx_session_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of session length."""
+    return approx.approx_session_duration_quantiles(read_play_log(spark, tables_dir))
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct listeners and exact plays per UTC day."""
+    return approx.approx_daily_active_users(read_play_log(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user, how late scrobble submissions arrive."""
+    return quality.late_arrival_report(read_play_stream(spark, tables_dir))
