@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.functions.columns import render_tracks
-from playlog.operators import approx, calendar, quality, ranking, sessions, songs
+from playlog.operators import approx, calendar, graph, quality, ranking, sessions, songs
 from playlog.schema import DEFAULT_TOP_SESSIONS, DEFAULT_TOP_SONGS
 from playlog.sources import lines as raw
 from playlog.sources import sinks
@@ -245,3 +245,8 @@ def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user, how late scrobble submissions arrive."""
     return quality.late_arrival_report(read_play_stream(spark, tables_dir))
+
+
+def song_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stationary random-walk score of every song in the transition graph."""
+    return graph.transition_rank(sessions.song_transitions(read_play_log(spark, tables_dir)))
