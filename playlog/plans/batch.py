@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playlog.functions.columns import render_tracks
 from playlog.operators import approx, calendar, graph, quality, ranking, sessions, songs
 from playlog.schema import DEFAULT_TOP_SESSIONS, DEFAULT_TOP_SONGS
+from playlog.plans import ingest
 from playlog.sources import lines as raw
 from playlog.sources import sinks
 from playlog.sources.tables import read_play_lines, read_play_log, read_play_stream
@@ -250,3 +251,8 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def song_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stationary random-walk score of every song in the transition graph."""
     return graph.transition_rank(sessions.song_transitions(read_play_log(spark, tables_dir)))
+
+
+def load_play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load landed lines into plays and quarantine tables; per-file counts."""
+    return ingest.load_play_lines_table(spark, tables_dir)
