@@ -292,3 +292,70 @@ def song_transitions(
     )
     keys = ["from_artist", "from_track", "to_artist", "to_track"]
     return inner.unionByName(across).groupBy(*keys).agg(F.count(F.lit(1)).alias("transitions"))
+
+
+SESSION_TABLE_COLUMNS = ("user_id", "session_start", "session_end", "play_count", "duration_ms")
+
+
+def session_table(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Sessions keyed by (user_id, session_start): bounds, plays, duration."""
+    return sessionize(plays, gap_us).select(*SESSION_TABLE_COLUMNS)
+
+
+def merge_sessions(
+    sessions: DataFrame,
+    plays: DataFrame,
+    gap_us: int = SESSION_GAP_US,
+    bucket_us: int = 86_400_000_000,
+) -> DataFrame:
+    """Fold new timed plays into a session table, as if all plays had been
+    sessionized together: a new play may extend a session, start one or join
+    several into one.
+
+    Only sessions within ``gap_us`` of a new play can change. They are found
+    with an equi-join on (user, day bucket) -- each session is listed under
+    every bucket its reach [start - gap, end + gap] touches -- followed by the
+    exact range test. The touched sessions and the new plays are merged as
+    intervals per user, so the work of that window grows with the batch, not
+    with a user's history; untouched sessions are carried over unchanged.
+    """
+    s_us, e_us = F.unix_micros("session_start"), F.unix_micros("session_end")
+    timed = timed_plays(plays).select(USER, PLAYED_ON, epoch_micros(PLAYED_ON).alias(_US))
+    timed = timed.withColumn(_BUCKET, time_bucket(F.col(_US), bucket_us))
+    users = timed.select(USER).distinct()
+    candidates = sessions.join(users, USER, "left_semi")
+    reach = candidates.select(
+        USER,
+        "session_start",
+        (s_us - F.lit(gap_us)).alias("_lo"),
+        (e_us + F.lit(gap_us)).alias("_hi"),
+    )
+    reach = reach.withColumn(
+        _BUCKET, F.explode(F.sequence(time_bucket(F.col("_lo"), bucket_us), time_bucket(F.col("_hi"), bucket_us)))
+    )
+    touched = (
+        reach.join(timed.select(USER, _BUCKET, _US), [USER, _BUCKET])
+        .where((F.col(_US) >= F.col("_lo")) & (F.col(_US) <= F.col("_hi")))
+        .select(USER, "session_start")
+        .distinct()
+    )
+    keys = [USER, "session_start"]
+    kept = sessions.join(touched, keys, "left_anti")
+    changed = sessions.join(touched, keys, "left_semi")
+
+    intervals = changed.select(
+        USER, s_us.alias("_start"), e_us.alias("_end"), F.col("play_count").cast("long").alias("_plays")
+    ).unionByName(timed.select(USER, F.col(_US).alias("_start"), F.col(_US).alias("_end"), F.lit(1).cast("long").alias("_plays")))
+    order = Window.partitionBy(USER).orderBy("_start", "_end")
+    reach_before = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = intervals.withColumn(
+        "_opens", (reach_before.isNull() | (F.col("_start") - reach_before > F.lit(gap_us))).cast("long")
+    )
+    grouped = flagged.withColumn("_group", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = grouped.groupBy(USER, "_group").agg(
+        F.timestamp_micros(F.min("_start")).alias("session_start"),
+        F.timestamp_micros(F.max("_end")).alias("session_end"),
+        F.sum("_plays").cast("long").alias("play_count"),
+    )
+    merged = merged.withColumn("duration_ms", duration_ms("session_start", "session_end"))
+    return kept.select(*SESSION_TABLE_COLUMNS).unionByName(merged.select(*SESSION_TABLE_COLUMNS))
