@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.functions.columns import render_tracks
-from playlog.operators import approx, calendar, graph, quality, ranking, sessions, songs
+from playlog.operators import approx, calendar, graph, quality, ranking, recommend, sessions, songs
 from playlog.schema import DEFAULT_TOP_SESSIONS, DEFAULT_TOP_SONGS
+from playlog.session import checkpoint_dir
 from playlog.plans import ingest
 from playlog.sources import lines as raw
 from playlog.sources import sinks
@@ -256,3 +257,9 @@ def song_transition_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_play_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed lines into plays and quarantine tables; per-file counts."""
     return ingest.load_play_lines_table(spark, tables_dir)
+
+
+def song_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Per user, ``n`` unplayed songs from an implicit-feedback ALS model."""
+    checkpoint_dir(spark)
+    return recommend.song_recommendations(read_play_log(spark, tables_dir), n)
