@@ -73,9 +73,12 @@ def write_text(df: DataFrame, path: str) -> None:
 
 
 def read_csv_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read files written by :func:`write_csv` back into typed rows."""
+    """Read files written by :func:`write_csv` back into typed rows: an
+    unquoted empty field is null and a quoted empty field the empty string.
+    (The null marker is set to a NUL character, which names never hold.)"""
     return (
         spark.read.schema(schema)
+        .option("nullValue", "\u0000")
         .option("sep", ",")
         .option("quote", '"')
         .option("escape", "\\")

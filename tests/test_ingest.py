@@ -5,6 +5,7 @@ rules say."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 
 from playlog.plans import ingest
@@ -93,3 +94,68 @@ def test_load_is_idempotent_and_counts_add_up(spark, tables, tmp_path):
     both = loaded.select("line_id").join(rejected.select("line_id"), "line_id")
     assert both.count() == 0
     assert loaded.join(raw.scan_tsv_validated(lines), ["line_id"], "left_anti").count() == 0
+
+
+def tokenize(line):
+    """The permissive field rules, written out by hand: tab-separated fields,
+    a field wrapped in quotes (with no other quote) loses them, an opening
+    quote that never closes takes the rest of the line, empty is null."""
+    if line.endswith("\r"):
+        line = line[:-1]
+    if line == "":
+        return None
+    fields, pos, n = [], 0, len(line)
+    while len(fields) < 6:
+        if pos > n:
+            fields.append(None)
+            continue
+        if pos < n and line[pos] == '"':
+            close = next((j for j in range(pos + 1, n) if line[j] == '"' and (j + 1 == n or line[j + 1] == "\t")), -1)
+            if close == -1:
+                fields.append(line[pos + 1 :] or None)
+                fields.extend([None] * (6 - len(fields)))
+                break
+            inner = line[pos + 1 : close]
+            fields.append(inner if '"' not in inner else line[pos : close + 1])
+            pos = close + 2
+        else:
+            end = line.find("\t", pos)
+            end = n if end == -1 else end
+            fields.append(line[pos:end] or None)
+            pos = end + 1
+    return fields[:6]
+
+
+def strict_time(text):
+    match = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(Z|[+-]\d{2}(\d{2})?)", text or "")
+    if not match:
+        return None
+    try:
+        local = dt.datetime(*(int(match.group(i)) for i in range(1, 7)), tzinfo=UTC)
+    except ValueError:
+        return None
+    zone = match.group(7)
+    if zone == "Z":
+        return local
+    sign = -1 if zone[0] == "-" else 1
+    offset = dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[3:5] or 0))
+    return local - sign * offset
+
+
+def test_permissive_scan_matches_rules_on_landed_lines(spark, tables):
+    for name in ("sf0.01", "odd"):
+        if name not in tables:
+            continue
+        lines = read_play_lines(spark, tables[name])
+        got = {r["line_id"]: r for r in raw.scan_tsv(lines).collect()}
+        for r in lines.collect():
+            fields = tokenize(r["line"])
+            if fields is None:
+                assert r["line_id"] not in got
+                continue
+            row = got[r["line_id"]]
+            assert [row["user_id"], row["artist_id"], row["artist_name"], row["track_id"], row["track_name"]] == [
+                fields[0], fields[2], fields[3], fields[4], fields[5]
+            ]
+            parsed = row["played_on"]
+            assert (utc(parsed) if parsed else None) == strict_time(fields[1])
