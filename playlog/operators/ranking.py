@@ -86,6 +86,13 @@ def longest_spanning_sessions(plays: DataFrame, n: int, gap_us: int = SESSION_GA
     return _report(plays, drop_isolated_plays(sessionize(plays, gap_us)), n)
 
 
+def top_by_duration(sessions: DataFrame, n: int) -> DataFrame:
+    """The ``n`` sessions with the longest elapsed time, ties by user and
+    start, as the session rows themselves."""
+    check_n(n)
+    return ordered_result(top_n(sessions, n, longest_order()), n, longest_order())
+
+
 def busiest_sessions(plays: DataFrame, n: int, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """The ``n`` sessions with the most plays."""
     check_n(n)

@@ -108,3 +108,8 @@ def song_name_collisions(plays: DataFrame) -> DataFrame:
 def dedupe_plays(log: DataFrame) -> DataFrame:
     """One copy of every distinct log row, all six columns compared, nulls equal."""
     return log.distinct()
+
+
+def count_by_user(plays: DataFrame) -> DataFrame:
+    """Rows per user: user_id, rows."""
+    return plays.groupBy(USER).agg(F.count(F.lit(1)).alias("rows"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playlog.functions.columns import render_tracks
 from playlog.operators import approx, calendar, graph, quality, ranking, recommend, sessions, songs
-from playlog.schema import DEFAULT_TOP_SESSIONS, DEFAULT_TOP_SONGS
+from playlog.schema import DEFAULT_TOP_SESSIONS, DEFAULT_TOP_SONGS, PLAY_COLUMNS
 from playlog.session import checkpoint_dir
 from playlog.plans import ingest
 from playlog.sources import lines as raw
@@ -263,3 +263,38 @@ def song_recommendations(spark: SparkSession, tables_dir: str, n: int = 10) -> D
     """Per user, ``n`` unplayed songs from an implicit-feedback ALS model."""
     checkpoint_dir(spark)
     return recommend.song_recommendations(read_play_log(spark, tables_dir), n)
+
+
+# Building blocks of the core jobs, each as its own query.
+
+
+def project_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four play columns of the log: user_id, played_on, artist_name, track_name."""
+    return read_play_log(spark, tables_dir).select(*PLAY_COLUMNS)
+
+
+def distinct_user_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct (user, song) pairs; repeat listens removed."""
+    return songs.distinct_user_songs(read_play_log(spark, tables_dir))
+
+
+def count_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per user, counted as a partial and a final aggregate."""
+    return songs.count_by_user(read_play_log(spark, tables_dir))
+
+
+def top_by_play_count(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SONGS) -> DataFrame:
+    """The ``n`` songs with the most plays, as a plain top-n of the counts."""
+    return songs.popular_songs(read_play_log(spark, tables_dir), n)
+
+
+def top_by_duration(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SESSIONS) -> DataFrame:
+    """The ``n`` longest sessions by bounds alone, without their songs."""
+    return ranking.top_by_duration(sessions.sessionize(read_play_log(spark, tables_dir)), n)
+
+
+def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every session with its elapsed time in milliseconds."""
+    return sessions.sessionize(read_play_log(spark, tables_dir)).select(
+        "user_id", "session_start", "session_end", "duration_ms"
+    )
