@@ -20,6 +20,10 @@ from playlog.operators.approx import decode_song_key, song_key
 from playlog.schema import ARTIST, TRACK
 from playlog.session import checkpoint_dir
 
+# Largest number of songs whose scores are broadcast to every task in each
+# step (two doubles and a long per song); larger graphs join by shuffle.
+BROADCAST_NODE_LIMIT = 2_000_000
+
 
 def transition_rank(
     transitions: DataFrame,
@@ -65,14 +69,16 @@ def transition_rank(
     scores = nodes.select("node", "dangling", F.lit(1.0 / count).alias("score"))
     tolerance = rel_tol * teleport / (damping / (1.0 - damping))
     jump = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
+    small = count <= BROADCAST_NODE_LIMIT
     for _ in range(max_iter):
-        flow = edges.join(scores.select(F.col("node").alias("src"), "score"), "src").groupBy(
+        sources = scores.select(F.col("node").alias("src"), "score")
+        flow = edges.join(F.broadcast(sources) if small else sources, "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
         base = teleport + damping * jump / count
         updated = (
             scores.select("node", "dangling", F.col("score").alias("old"))
-            .join(flow, "node", "left")
+            .join(F.broadcast(flow) if small else flow, "node", "left")
             .select("node", "dangling", "old", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("score"))
         )
         updated = updated.checkpoint(eager=True)
