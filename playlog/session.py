@@ -55,9 +55,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Recursively remove ``path``; callers pass only folders they created."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
