@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions.columns import duration_ms, render_tracks, utc_month
+from playlog.functions.columns import duration_ms, render_tracks, utc_month, utc_wall_clock
 from playlog.operators.sessions import (
     assign_sessions,
     drop_isolated_plays,
@@ -218,3 +218,16 @@ def monthly_top_songs(plays: DataFrame, n: int) -> DataFrame:
     ranked = top_n_per_group(counts, ["month"], n, song_rank_order())
     return ranked.select("month", F.col("rank").cast("int").alias("rank"), ARTIST, TRACK, "play_count")
 
+
+
+def weekly_session_report(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Per ISO week (Monday, UTC) in which sessions start: sessions, their
+    plays, and the share of sessions with a single play."""
+    starts = sessionize(plays, gap_us).select(
+        F.date_trunc("week", utc_wall_clock("session_start")).cast("date").alias("week_start"), "play_count"
+    )
+    return starts.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("play_count").cast("long").alias("plays"),
+        (F.count(F.when(F.col("play_count") == 1, 1)) / F.count(F.lit(1))).cast("double").alias("single_play_share"),
+    )

@@ -359,3 +359,15 @@ def merge_sessions(
     )
     merged = merged.withColumn("duration_ms", duration_ms("session_start", "session_end"))
     return kept.select(*SESSION_TABLE_COLUMNS).unionByName(merged.select(*SESSION_TABLE_COLUMNS))
+
+
+def artist_transitions(
+    plays: DataFrame,
+    gap_us: int = SESSION_GAP_US,
+    bucket_us: int = DEFAULT_BUCKET_US,
+) -> DataFrame:
+    """How often one artist's song is followed by another artist's (or the
+    same artist's) song inside a session: from_artist, to_artist,
+    transitions."""
+    songs = song_transitions(plays, gap_us, bucket_us)
+    return songs.groupBy("from_artist", "to_artist").agg(F.sum("transitions").cast("long").alias("transitions"))

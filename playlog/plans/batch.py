@@ -298,3 +298,16 @@ def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.sessionize(read_play_log(spark, tables_dir)).select(
         "user_id", "session_start", "session_end", "duration_ms"
     )
+
+
+# Further reports.
+
+
+def weekly_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, plays and single-play share per ISO week of session start."""
+    return ranking.weekly_session_report(read_play_log(spark, tables_dir))
+
+
+def artist_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist-to-artist flow inside sessions."""
+    return sessions.artist_transitions(read_play_log(spark, tables_dir))
