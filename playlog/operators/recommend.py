@@ -2,8 +2,8 @@
 
 An implicit-feedback ALS model (Spark ML) is trained on play counts per
 (user, song), with confidence growing with log(1 + plays). Users and songs get
-dense integer ids through ``zipWithIndex`` over their distinct values, which
-numbers them in parallel without gathering them anywhere.
+dense integer ids from per-task positions plus running per-task offsets, so
+they are numbered in parallel without gathering them anywhere.
 
 Each user gets the ``n`` best-scored songs the user has not played. The model
 first proposes ``n + margin`` songs per user; users left with fewer than
@@ -17,18 +17,31 @@ from __future__ import annotations
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playlog.operators.topk import check_n
 from playlog.schema import ARTIST, TRACK, USER
+from playlog.session import checkpoint_dir
 
 
 def dense_ids(df: DataFrame, id_col: str) -> DataFrame:
-    """Number the distinct rows of ``df`` 0, 1, 2, ... in ``id_col``."""
-    distinct = df.distinct()
-    schema = T.StructType([*distinct.schema.fields, T.StructField(id_col, T.IntegerType(), False)])
-    numbered = distinct.rdd.zipWithIndex().map(lambda pair: (*pair[0], int(pair[1])))
-    return distinct.sparkSession.createDataFrame(numbered, schema)
+    """Number the distinct rows of ``df`` 0, 1, 2, ... in ``id_col``.
+
+    Each row first gets Spark's monotonically increasing id (task number in
+    the high bits, position in the task in the low bits) and is saved, so the
+    ids are fixed; the per-task row counts -- one row per task -- are turned
+    into running offsets, and each row's id is its task's offset plus its
+    position."""
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    tagged = df.distinct().withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = tagged.withColumn("_task", F.shiftright("_mid", 33)).withColumn(
+        "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    )
+    sizes = tagged.groupBy("_task").agg((F.max("_pos") + 1).alias("_rows"))
+    running = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_task", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(F.broadcast(offsets), "_task")
+    return numbered.select(*df.columns, (F.col("_offset") + F.col("_pos")).cast("int").alias(id_col))
 
 
 def _best_unplayed(recs: DataFrame, played: DataFrame, n: int) -> DataFrame:

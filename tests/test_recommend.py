@@ -46,3 +46,11 @@ def test_held_out_plays_beat_chance(spark, tables):
     fresh_per_user = fresh.join(recs.select("user_id").distinct(), "user_id").count() / max(users, 1)
     chance = users * n * fresh_per_user / songs
     assert hits > 3 * chance
+
+
+def test_dense_ids_are_contiguous(spark):
+    from playlog.operators.recommend import dense_ids
+
+    df = spark.range(0, 5000, 1, 7).select((F.col("id") % 1234).cast("string").alias("key"))
+    ids = sorted(r["uid"] for r in dense_ids(df, "uid").collect())
+    assert ids == list(range(1234))
