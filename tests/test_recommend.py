@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from playlog.operators.recommend import song_recommendations
+from playlog.operators.recommend import dense_ids, song_recommendations
 from playlog.sources.tables import read_play_log
 
 
@@ -49,8 +49,6 @@ def test_held_out_plays_beat_chance(spark, tables):
 
 
 def test_dense_ids_are_contiguous(spark):
-    from playlog.operators.recommend import dense_ids
-
     df = spark.range(0, 5000, 1, 7).select((F.col("id") % 1234).cast("string").alias("key"))
     ids = sorted(r["uid"] for r in dense_ids(df, "uid").collect())
     assert ids == list(range(1234))
