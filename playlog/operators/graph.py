@@ -4,11 +4,13 @@ from songs nothing follows).
 
 The transition graph is saved once to the shared checkpoint folder, keyed by
 integer node ids and partitioned by source. Each power-iteration step is one
-join of the edges with the current scores plus one aggregate by target. The
+join of the edges with the current scores plus one aggregate by target; the
+scores are broadcast when the number of songs is below a fixed bound. The
 scores -- one row per song -- are saved with a reliable checkpoint after
 every step, which keeps the plan from growing with the number of steps and
-lets a lost executor recompute only the current step. The driver only reads two numbers per step: the jump mass of songs
-without successors and the L1 change, which decides convergence.
+lets a lost executor recompute only the current step. The Spark driver reads
+two numbers per step: the jump mass of songs without successors and the L1
+change, which decides convergence.
 """
 
 from __future__ import annotations
