@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions.columns import utc_date
 from playlog.session import checkpoint_dir
-from playlog.operators.sessions import sessionize
+from playlog.operators.sessions import session_spans
 from playlog.operators.topk import check_n
 from playlog.schema import ARTIST, PLAYED_ON, SESSION_GAP_US, TRACK, USER
 
@@ -87,7 +87,7 @@ def approx_session_duration_quantiles(
 ) -> DataFrame:
     """Per probability p: a session duration at the p-th quantile (rank error
     at most 1/accuracy) and the exact number of sessions."""
-    sessions = sessionize(plays, gap_us)
+    sessions = session_spans(plays, gap_us)
     summary = sessions.agg(
         F.percentile_approx("duration_ms", list(probabilities), accuracy).alias("_q"),
         F.count(F.lit(1)).alias("sessions"),

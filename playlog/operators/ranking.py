@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from playlog.functions.columns import duration_ms, render_tracks, utc_month, utc_wall_clock
 from playlog.operators.sessions import (
-    assign_sessions,
     drop_isolated_plays,
     number_sessions,
     ordered_tracks,
-    sessionize,
+    session_spans,
+    time_bucket,
     timed_plays,
 )
 from playlog.operators.topk import check_n, top_n, top_n_per_group
@@ -34,24 +34,37 @@ def longest_order() -> tuple:
 
 
 def with_tracks(plays: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
-    """Attach to each ranked session (user_id, session_no, session_start,
-    session_end, ...) the songs it holds, in play order, as ``tracks``."""
+    """Attach to each ranked session (user_id, session_start, session_end,
+    ...) the songs it holds, in play order, as ``tracks``.
+
+    A user's plays inside a session's bounds are exactly that session's plays.
+    Up to the broadcast bound the ranked sessions are broadcast and matched
+    on the user plus the time range; above it each session is listed under
+    every day bucket it spans and joined with the plays on (user, day), so a
+    heavy user's plays are spread over many tasks."""
     keys = ranked.columns
+    timed = timed_plays(plays).alias("p")
     if n <= BROADCAST_SESSION_LIMIT:
-        timed = timed_plays(plays).alias("p")
         top = F.broadcast(ranked.alias("r"))
-        cond = (
-            (F.col(f"p.{USER}") == F.col(f"r.{USER}"))
-            & (F.col(f"p.{PLAYED_ON}") >= F.col("r.session_start"))
-            & (F.col(f"p.{PLAYED_ON}") <= F.col("r.session_end"))
-        )
-        members = top.join(timed, cond).select(
-            *[F.col(f"r.{c}").alias(c) for c in keys],
-            *[F.col(f"p.{c}").alias(c) for c in (PLAYED_ON, ARTIST, TRACK)],
-        )
+        cond = F.col(f"p.{USER}") == F.col(f"r.{USER}")
     else:
-        labelled = assign_sessions(plays).select(USER, "session_no", PLAYED_ON, ARTIST, TRACK)
-        members = ranked.join(labelled, [USER, "session_no"])
+        day = 86_400_000_000
+        spans = ranked.withColumn(
+            "_day",
+            F.explode(
+                F.sequence(
+                    time_bucket(F.unix_micros("session_start"), day), time_bucket(F.unix_micros("session_end"), day)
+                )
+            ),
+        )
+        top = spans.alias("r")
+        timed = timed.withColumn("_day", time_bucket(F.unix_micros(PLAYED_ON), day)).alias("p")
+        cond = (F.col(f"p.{USER}") == F.col(f"r.{USER}")) & (F.col("p._day") == F.col("r._day"))
+    cond = cond & (F.col(f"p.{PLAYED_ON}") >= F.col("r.session_start")) & (F.col(f"p.{PLAYED_ON}") <= F.col("r.session_end"))
+    members = top.join(timed, cond).select(
+        *[F.col(f"r.{c}").alias(c) for c in keys],
+        *[F.col(f"p.{c}").alias(c) for c in (PLAYED_ON, ARTIST, TRACK)],
+    )
     return members.groupBy(*keys).agg(ordered_tracks().alias("tracks"))
 
 
@@ -76,14 +89,14 @@ def longest_sessions(plays: DataFrame, n: int, gap_us: int = SESSION_GAP_US) ->
     """The ``n`` longest sessions by elapsed time with their songs rendered:
     user_id, session_start, session_end, tracks."""
     check_n(n)
-    return _report(plays, sessionize(plays, gap_us), n)
+    return _report(plays, session_spans(plays, gap_us), n)
 
 
 def longest_spanning_sessions(plays: DataFrame, n: int, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """As :func:`longest_sessions`, leaving out sessions whose plays all share
     one instant."""
     check_n(n)
-    return _report(plays, drop_isolated_plays(sessionize(plays, gap_us)), n)
+    return _report(plays, drop_isolated_plays(session_spans(plays, gap_us)), n)
 
 
 def top_by_duration(sessions: DataFrame, n: int) -> DataFrame:
@@ -102,7 +115,7 @@ def busiest_sessions(plays: DataFrame, n: int, gap_us: int = SESSION_GAP_US) ->
         F.col(USER).asc(),
         F.col("session_start").asc(),
     )
-    top = top_n(sessionize(plays, gap_us), n, order)
+    top = top_n(session_spans(plays, gap_us), n, order)
     return top.select(USER, "session_start", "session_end", "play_count", "duration_ms")
 
 
@@ -111,7 +124,7 @@ def longest_session_per_user(plays: DataFrame, gap_us: int = SESSION_GAP_US) ->
 
     A ``max`` over a (duration, -start) struct is a partial aggregate, so a
     user with millions of sessions is reduced in every task first."""
-    sessions = sessionize(plays, gap_us)
+    sessions = session_spans(plays, gap_us)
     best = F.max(
         F.struct(
             F.col("duration_ms"),
@@ -134,7 +147,7 @@ def longest_session_per_user(plays: DataFrame, gap_us: int = SESSION_GAP_US) ->
 def session_length_histogram(plays: DataFrame, gap_us: int = SESSION_GAP_US, bucket_minutes: int = 10) -> DataFrame:
     """Sessions and plays per ``bucket_minutes``-wide band of elapsed time."""
     width_ms = bucket_minutes * 60_000
-    sessions = sessionize(plays, gap_us)
+    sessions = session_spans(plays, gap_us)
     band = (F.floor(F.col("duration_ms") / F.lit(width_ms)) * F.lit(bucket_minutes)).cast("long")
     return sessions.groupBy(band.alias("bucket_start_minutes")).agg(
         F.count(F.lit(1)).alias("sessions"),
@@ -180,7 +193,7 @@ def user_listening_summary(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> Da
     )
     songs = plays.select(USER, ARTIST, TRACK).distinct().groupBy(USER).agg(F.count(F.lit(1)).alias("distinct_songs"))
     artists = plays.select(USER, ARTIST).distinct().groupBy(USER).agg(F.count(F.lit(1)).alias("distinct_artists"))
-    sessions = sessionize(plays, gap_us).groupBy(USER).agg(
+    sessions = session_spans(plays, gap_us).groupBy(USER).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.max("duration_ms").alias("longest_session_ms"),
         F.sum("duration_ms").cast("long").alias("total_session_ms"),
@@ -223,7 +236,7 @@ def monthly_top_songs(plays: DataFrame, n: int) -> DataFrame:
 def weekly_session_report(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """Per ISO week (Monday, UTC) in which sessions start: sessions, their
     plays, and the share of sessions with a single play."""
-    starts = sessionize(plays, gap_us).select(
+    starts = session_spans(plays, gap_us).select(
         F.date_trunc("week", utc_wall_clock("session_start")).cast("date").alias("week_start"), "play_count"
     )
     return starts.groupBy("week_start").agg(

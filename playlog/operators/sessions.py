@@ -149,6 +149,78 @@ def session_bounds(labelled: DataFrame, session_col: str = "session_no") -> Data
     return sessions.withColumn("duration_ms", duration_ms("session_start", "session_end"))
 
 
+def session_spans(
+    plays: DataFrame,
+    gap_us: int = SESSION_GAP_US,
+    bucket_us: int = DEFAULT_BUCKET_US,
+) -> DataFrame:
+    """Every session's bounds and plays without labelling the plays:
+    user_id, session_start, session_end, play_count, duration_ms.
+
+    Inside each (user, bucket) the sorted plays fall into fragments separated
+    by gaps above the limit. A fragment that is neither the first nor the
+    last of its bucket is a whole session. Only the first and last fragment
+    of each bucket can continue into a neighbouring bucket, so just those --
+    at most two rows per active bucket of a user -- are stitched along the
+    user's time line. The plays are shuffled once, on (user, bucket).
+    """
+    _check_widths({"gap": gap_us}, bucket_us)
+    timed = bucketed_plays(plays, bucket_us).select(USER, _BUCKET, _US)
+    in_bucket = Window.partitionBy(USER, _BUCKET).orderBy(_US)
+    prev_us = F.lag(_US).over(in_bucket)
+    opens = (prev_us.isNull() | (F.col(_US) - prev_us > F.lit(gap_us))).cast("long")
+    marked = timed.withColumn("_opens", opens).withColumn("_frag", F.sum("_opens").over(in_bucket))
+    fragments = marked.groupBy(USER, _BUCKET, "_frag").agg(
+        F.min(_US).alias("_first"),
+        F.max(_US).alias("_last"),
+        F.count(F.lit(1)).alias("_plays"),
+    )
+    whole_bucket = Window.partitionBy(USER, _BUCKET)
+    fragments = fragments.withColumn("_frags", F.max("_frag").over(whole_bucket))
+    edge = (F.col("_frag") == 1) | (F.col("_frag") == F.col("_frags"))
+
+    inner = fragments.where(~edge).select(USER, "_first", "_last", "_plays")
+    boundary = fragments.where(edge)
+    along = Window.partitionBy(USER).orderBy("_first")
+    prev_last = F.lag("_last").over(along)
+    starts = (prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_us))).cast("long")
+    chained = boundary.withColumn("_starts", starts).withColumn(
+        "_chain", F.sum("_starts").over(along.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    stitched = chained.groupBy(USER, "_chain").agg(
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.sum("_plays").cast("long").alias("_plays"),
+    )
+    spans = inner.unionByName(stitched.select(USER, "_first", "_last", "_plays"))
+    return spans.select(
+        USER,
+        F.timestamp_micros("_first").alias("session_start"),
+        F.timestamp_micros("_last").alias("session_end"),
+        F.col("_plays").alias("play_count"),
+        (F.floor(F.col("_last") / 1000) - F.floor(F.col("_first") / 1000)).cast("long").alias("duration_ms"),
+    )
+
+
+def number_spans(spans: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Number each user's sessions 1, 2, 3 in time order.
+
+    Sessions are counted per (user, bucket of their start); running sums of
+    those counts, one row per active bucket, give each bucket's offset, and a
+    session's number is that offset plus its rank among the few sessions
+    starting in its bucket."""
+    keyed = spans.withColumn(_BUCKET, time_bucket(F.unix_micros("session_start"), bucket_us))
+    counts = keyed.groupBy(USER, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(USER).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(USER, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    in_bucket = Window.partitionBy(USER, _BUCKET).orderBy("session_start")
+    ranked = keyed.withColumn("_rank", F.row_number().over(in_bucket))
+    numbered = ranked.join(offsets, [USER, _BUCKET])
+    return numbered.withColumn("session_no", (F.col("_offset") + F.col("_rank")).cast("long")).select(
+        *SESSION_COLUMNS
+    )
+
+
 def sessionize(
     plays: DataFrame,
     gap_us: int = SESSION_GAP_US,
@@ -156,7 +228,7 @@ def sessionize(
 ) -> DataFrame:
     """One row per session: user_id, session_no, session_start, session_end,
     play_count, duration_ms."""
-    return session_bounds(assign_sessions(plays, gap_us, bucket_us)).select(*SESSION_COLUMNS)
+    return number_spans(session_spans(plays, gap_us, bucket_us), bucket_us)
 
 
 def drop_isolated_plays(sessions: DataFrame) -> DataFrame:
@@ -299,7 +371,7 @@ SESSION_TABLE_COLUMNS = ("user_id", "session_start", "session_end", "play_count"
 
 def session_table(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """Sessions keyed by (user_id, session_start): bounds, plays, duration."""
-    return sessionize(plays, gap_us).select(*SESSION_TABLE_COLUMNS)
+    return session_spans(plays, gap_us).select(*SESSION_TABLE_COLUMNS)
 
 
 def merge_sessions(

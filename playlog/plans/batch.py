@@ -295,7 +295,7 @@ def top_by_duration(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_S
 
 def session_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every session with its elapsed time in milliseconds."""
-    return sessions.sessionize(read_play_log(spark, tables_dir)).select(
+    return sessions.session_spans(read_play_log(spark, tables_dir)).select(
         "user_id", "session_start", "session_end", "duration_ms"
     )
 

@@ -185,3 +185,9 @@ def test_negative_n_is_an_error(spark):
         ranking.longest_sessions(plays, -1)
     with pytest.raises(ValueError):
         songs.popular_songs(plays, -1)
+
+
+def test_longest_sessions_without_broadcast(spark, monkeypatch):
+    plays = plays_of(spark, SESSION_ROWS)
+    monkeypatch.setattr(ranking, "BROADCAST_SESSION_LIMIT", 0)
+    assert as_millis(ranking.longest_sessions(plays, 5)) == ALL_SESSIONS[:5]
