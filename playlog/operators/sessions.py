@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,7 +163,8 @@ def session_spans(
     last of its bucket is a whole session. Only the first and last fragment
     of each bucket can continue into a neighbouring bucket, so just those --
     at most two rows per active bucket of a user -- are stitched along the
-    user's time line. The plays are shuffled once, on (user, bucket).
+    user's time line. The plays are shuffled and sorted once, on (user,
+    bucket).
     """
     _check_widths({"gap": gap_us}, bucket_us)
     timed = bucketed_plays(plays, bucket_us).select(USER, _BUCKET, _US)
@@ -177,6 +179,10 @@ def session_spans(
     )
     whole_bucket = Window.partitionBy(USER, _BUCKET)
     fragments = fragments.withColumn("_frags", F.max("_frag").over(whole_bucket))
+    # Fragments feed both the finished sessions and the stitching; keeping
+    # them (they are about as many as sessions, far fewer than plays) lets the
+    # plays be sorted once. Lost blocks are recomputed from the plays.
+    fragments = fragments.persist(StorageLevel.MEMORY_AND_DISK)
     edge = (F.col("_frag") == 1) | (F.col("_frag") == F.col("_frags"))
 
     inner = fragments.where(~edge).select(USER, "_first", "_last", "_plays")
