@@ -25,9 +25,10 @@ REJECTED_COLUMNS = (raw.LINE_ID, raw.LINE, "reason")
 
 
 def _write_by_file(df: DataFrame, path: str) -> None:
+    # No shuffle by file before writing: a single landed file may hold a large
+    # share of the lines, and each task writes its own part of every file.
     (
-        df.repartition(raw.FILE_NAME)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(raw.FILE_NAME)
         .parquet(path)
