@@ -154,6 +154,7 @@ def session_spans(
     plays: DataFrame,
     gap_us: int = SESSION_GAP_US,
     bucket_us: int = DEFAULT_BUCKET_US,
+    keep_fragments: bool = True,
 ) -> DataFrame:
     """Every session's bounds and plays without labelling the plays:
     user_id, session_start, session_end, play_count, duration_ms.
@@ -164,7 +165,8 @@ def session_spans(
     of each bucket can continue into a neighbouring bucket, so just those --
     at most two rows per active bucket of a user -- are stitched along the
     user's time line. The plays are shuffled and sorted once, on (user,
-    bucket).
+    bucket), when ``keep_fragments`` keeps the fragments between the two uses;
+    callers that run many small plans (one per micro-batch) turn it off.
     """
     _check_widths({"gap": gap_us}, bucket_us)
     timed = bucketed_plays(plays, bucket_us).select(USER, _BUCKET, _US)
@@ -182,7 +184,8 @@ def session_spans(
     # Fragments feed both the finished sessions and the stitching; keeping
     # them (they are about as many as sessions, far fewer than plays) lets the
     # plays be sorted once. Lost blocks are recomputed from the plays.
-    fragments = fragments.persist(StorageLevel.MEMORY_AND_DISK)
+    if keep_fragments:
+        fragments = fragments.persist(StorageLevel.MEMORY_AND_DISK)
     edge = (F.col("_frag") == 1) | (F.col("_frag") == F.col("_frags"))
 
     inner = fragments.where(~edge).select(USER, "_first", "_last", "_plays")
@@ -390,30 +393,36 @@ def merge_sessions(
     sessionized together: a new play may extend a session, start one or join
     several into one.
 
-    Only sessions within ``gap_us`` of a new play can change. They are found
-    with an equi-join on (user, day bucket) -- each session is listed under
-    every bucket its reach [start - gap, end + gap] touches -- followed by the
-    exact range test. The touched sessions and the new plays are merged as
-    intervals per user, so the work of that window grows with the batch, not
-    with a user's history; untouched sessions are carried over unchanged.
+    The new plays are first reduced to their own sessions (spans), skew-safe
+    as in :func:`session_spans`. Only old sessions within ``gap_us`` of a new
+    span can change; they are found with an equi-join on (user, day bucket),
+    each side listed under every day its reach touches, followed by the exact
+    overlap test. The touched sessions and the new spans are merged as
+    intervals per user, so that window holds a few rows per user and batch;
+    untouched sessions are carried over unchanged.
     """
-    s_us, e_us = F.unix_micros("session_start"), F.unix_micros("session_end")
-    timed = timed_plays(plays).select(USER, PLAYED_ON, epoch_micros(PLAYED_ON).alias(_US))
-    timed = timed.withColumn(_BUCKET, time_bucket(F.col(_US), bucket_us))
-    users = timed.select(USER).distinct()
-    candidates = sessions.join(users, USER, "left_semi")
-    reach = candidates.select(
+    new = session_spans(plays, gap_us, keep_fragments=False).select(
         USER,
-        "session_start",
-        (s_us - F.lit(gap_us)).alias("_lo"),
-        (e_us + F.lit(gap_us)).alias("_hi"),
+        F.unix_micros("session_start").alias("_start"),
+        F.unix_micros("session_end").alias("_end"),
+        F.col("play_count").alias("_plays"),
     )
-    reach = reach.withColumn(
-        _BUCKET, F.explode(F.sequence(time_bucket(F.col("_lo"), bucket_us), time_bucket(F.col("_hi"), bucket_us)))
+    users = new.select(USER).distinct()
+    candidates = sessions.join(users, USER, "left_semi").select(
+        USER,
+        "session_start",
+        (F.unix_micros("session_start") - F.lit(gap_us)).alias("_lo"),
+        (F.unix_micros("session_end") + F.lit(gap_us)).alias("_hi"),
     )
+
+    def days(lo: str, hi: str) -> Column:
+        return F.explode(F.sequence(time_bucket(F.col(lo), bucket_us), time_bucket(F.col(hi), bucket_us)))
+
+    reach = candidates.withColumn(_BUCKET, days("_lo", "_hi"))
+    spread = new.select(USER, "_start", "_end").withColumn(_BUCKET, days("_start", "_end"))
     touched = (
-        reach.join(timed.select(USER, _BUCKET, _US), [USER, _BUCKET])
-        .where((F.col(_US) >= F.col("_lo")) & (F.col(_US) <= F.col("_hi")))
+        reach.join(spread, [USER, _BUCKET])
+        .where((F.col("_start") <= F.col("_hi")) & (F.col("_end") >= F.col("_lo")))
         .select(USER, "session_start")
         .distinct()
     )
@@ -422,8 +431,11 @@ def merge_sessions(
     changed = sessions.join(touched, keys, "left_semi")
 
     intervals = changed.select(
-        USER, s_us.alias("_start"), e_us.alias("_end"), F.col("play_count").cast("long").alias("_plays")
-    ).unionByName(timed.select(USER, F.col(_US).alias("_start"), F.col(_US).alias("_end"), F.lit(1).cast("long").alias("_plays")))
+        USER,
+        F.unix_micros("session_start").alias("_start"),
+        F.unix_micros("session_end").alias("_end"),
+        F.col("play_count").cast("long").alias("_plays"),
+    ).unionByName(new)
     order = Window.partitionBy(USER).orderBy("_start", "_end")
     reach_before = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     flagged = intervals.withColumn(
