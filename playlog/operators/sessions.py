@@ -4,22 +4,28 @@ Per user, plays in time order; a session starts at the user's first play and
 at every play more than ``gap_us`` microseconds after the previous play. A gap
 of exactly ``gap_us`` continues the session and a session has no length cap.
 
-Skew-safe numbering
--------------------
+Skew-safe sessions
+------------------
 A plain ``Window.partitionBy(user).orderBy(time)`` sends a user's whole
 history to one task, which fails on an account holding a large share of the
-log. Sessions are therefore numbered in two levels:
-
-1. plays are shuffled on (user, time bucket) and each bucket is sorted on its
-   own; a play opens a session inside its bucket when the gap to the previous
-   play of the bucket is above the limit;
-2. one summary row per non-empty (user, bucket) -- first and last play time
-   and the number of sessions opened inside -- is enough to decide whether a
-   bucket's first play opens a session and to turn the per-bucket counts into
-   a running offset. That window runs over bucket summaries, whose number per
-   user is bounded by the user's active time span, not by the number of plays.
-
-The bucket width only changes how the work is cut, never the result.
+log. Plays are therefore shuffled and sorted per (user, time bucket) only:
+
+* :func:`session_spans` splits each bucket's plays into fragments at gaps
+  above the limit. Fragments strictly inside a bucket are whole sessions;
+  only the first and last fragment of a bucket can continue into a
+  neighbouring bucket, and stitching those -- at most two rows per active
+  bucket of a user -- along the user's time line gives the remaining
+  sessions. :func:`number_spans` numbers sessions 1, 2, 3 per user from
+  per-bucket counts and running offsets.
+* :func:`number_sessions` labels every play: one summary row per non-empty
+  (user, bucket) -- first and last play time and the number of sessions
+  opened inside -- decides whether a bucket's first play opens a session and
+  turns the per-bucket counts into a running offset.
+
+Windows over per-bucket rows hold, per user, at most a few rows per active
+bucket: their size is bounded by the user's active time span, not by the
+number of plays. The bucket width only changes how the work is cut, never
+the result.
 """
 
 from __future__ import annotations
@@ -63,8 +69,9 @@ def time_bucket(micros: Column, bucket_us: int) -> Column:
 def bucketed_plays(plays: DataFrame, bucket_us: int) -> DataFrame:
     """Timed plays with their epoch microseconds and time bucket.
 
-    The explicit not-null filter on the bucket keeps both sides of the later
-    self-join identical, so Spark reuses one shuffle of the plays for both."""
+    The explicit not-null filters are the ones Spark would infer for a join on
+    (user, bucket); stating them up front gives every branch that starts here
+    the same scan, so branches reading the same columns share one shuffle."""
     timed = timed_plays(plays).withColumn(_US, epoch_micros(PLAYED_ON))
     timed = timed.withColumn(_BUCKET, time_bucket(F.col(_US), bucket_us))
     return timed.where(F.col(_BUCKET).isNotNull() & F.col(USER).isNotNull())
