@@ -68,28 +68,40 @@ def utc_hour(ts: str | Column = PLAYED_ON) -> Column:
 
 def utc_month(ts: str | Column = PLAYED_ON) -> Column:
     """The UTC year and month as yyyy-MM."""
-    return F.date_format(utc_date(ts), "yyyy-MM")
+    return F.substring(utc_date(ts).cast("string"), 1, 7)
 
 
-def utc_wall_clock(ts: str | Column) -> Column:
-    """Shift an instant so that formatting it in the session zone shows UTC."""
-    return F.to_utc_timestamp(col(ts), F.current_timezone())
+def utc_week_start(ts: str | Column = PLAYED_ON) -> Column:
+    """The Monday starting the ISO week of an instant's UTC date."""
+    day = utc_date(ts)
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
 
 
-def utc_text(ts: str | Column, pattern: str) -> Column:
-    return F.date_format(utc_wall_clock(ts), pattern)
+def _utc_clock(ts: str | Column) -> tuple[Column, Column]:
+    """UTC time of day as HH:mm:ss text, and the microseconds of the second."""
+    us = epoch_micros(ts)
+    of_day = F.pmod(us, F.lit(MICROS_PER_DAY))
+    hours = F.floor(of_day / F.lit(MICROS_PER_HOUR))
+    minutes = F.pmod(F.floor(of_day / F.lit(60_000_000)), F.lit(60))
+    seconds = F.pmod(F.floor(of_day / F.lit(1_000_000)), F.lit(60))
+    clock = F.concat_ws(":", *[F.lpad(part.cast("string"), 2, "0") for part in (hours, minutes, seconds)])
+    return clock, F.pmod(us, F.lit(1_000_000))
 
 
 def iso_millis_text(ts: str | Column) -> Column:
-    """UTC time like 2009-05-04T13:42:11.000Z, as the CSV export writes it."""
-    return utc_text(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    """UTC time like 2009-05-04T13:42:11.000Z, as the CSV export writes it.
+    Built from the epoch value, so the session time zone plays no part."""
+    clock, micros = _utc_clock(ts)
+    millis = F.lpad(F.floor(micros / F.lit(1000)).cast("string"), 3, "0")
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), clock, F.lit("."), millis, F.lit("Z"))
 
 
 def plain_timestamp_text(ts: str | Column) -> Column:
     """UTC time like 2009-05-04 13:32:44.0: the fraction of a second without
     trailing zeros but with at least one digit, as the text export writes it."""
-    full = utc_text(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
-    return F.regexp_replace(full, r"(\.\d*?[0-9])0+$", "$1")
+    clock, micros = _utc_clock(ts)
+    fraction = F.regexp_replace(F.lpad(micros.cast("string"), 6, "0"), r"(\d*?[0-9])0+$", "$1")
+    return F.concat(utc_date(ts).cast("string"), F.lit(" "), clock, F.lit("."), fraction)
 
 
 def render_tracks(tracks: str | Column) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions.columns import duration_ms, render_tracks, utc_month, utc_wall_clock
+from playlog.functions.columns import duration_ms, render_tracks, utc_month, utc_week_start
 from playlog.operators.sessions import (
     drop_isolated_plays,
     number_sessions,
@@ -237,7 +237,7 @@ def weekly_session_report(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> Dat
     """Per ISO week (Monday, UTC) in which sessions start: sessions, their
     plays, and the share of sessions with a single play."""
     starts = session_spans(plays, gap_us).select(
-        F.date_trunc("week", utc_wall_clock("session_start")).cast("date").alias("week_start"), "play_count"
+        utc_week_start("session_start").alias("week_start"), "play_count"
     )
     return starts.groupBy("week_start").agg(
         F.count(F.lit(1)).alias("sessions"),
