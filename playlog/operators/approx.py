@@ -168,5 +168,12 @@ def approx_popular_songs(plays: DataFrame, n: int, k: int | None = None) -> Data
     merged = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("counter").alias("counter"))
     estimated = merged.select("key", (F.col("counter") + F.lit(int(cut))).alias("estimated_count"))
     top = estimated.orderBy(F.col("estimated_count").desc(), "key").limit(n)
+    missing = n - top.count()
+    if missing > 0 and cut > 0:
+        # Cuts emptied the summaries below n songs (near-uniform counts).
+        # Every song outside them was played at most `cut` times, so `cut`
+        # is a valid estimate for any of them; fill up with such songs.
+        others = keyed.select("key").distinct().join(merged.select("key"), "key", "left_anti").limit(missing)
+        top = top.unionByName(others.select("key", F.lit(int(cut)).cast("long").alias("estimated_count")))
     artist, track = decode_song_key("key")
     return top.select(artist.alias(ARTIST), track.alias(TRACK), F.col("estimated_count").cast("long"))

@@ -87,3 +87,19 @@ def test_song_key_round_trip(spark):
     for r in back:
         assert (r["a"], r["t"]) == (r["artist_name"], r["track_name"])
     assert keyed.select("key").distinct().count() == len(rows)
+
+
+def test_popular_songs_with_near_uniform_counts(spark):
+    # Made-up log: 3000 songs played once or twice, so every summary is cut.
+    rows = [("u", f"artist {i % 7}", f"song {i}") for i in range(3000)] + [("u", "artist 0", "song 0")] * 3
+    plays = spark.createDataFrame(rows, "user_id string, artist_name string, track_name string").repartition(4)
+    counts = {(r[1], r[2]): 0 for r in rows}
+    for r in rows:
+        counts[(r[1], r[2])] += 1
+    k, n = 50, 20
+    slack = len(rows) / (k + 1)
+    got = approx.approx_popular_songs(plays, n, k=k).collect()
+    assert len(got) == n
+    assert len({(r[0], r[1]) for r in got}) == n
+    for artist, track, estimate in got:
+        assert counts[(artist, track)] <= estimate <= counts[(artist, track)] + slack
