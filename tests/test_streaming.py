@@ -92,3 +92,17 @@ def test_merge_equals_one_batch(spark, seed):
     old, new = df.randomSplit([0.7, 0.3], seed=seed)
     merged = sessions.merge_sessions(sessions.session_table(old), new)
     assert_same_rows(rows_of_spark(merged), rows_of_spark(sessions.session_table(df)))
+
+
+def test_watermarked_sessions_are_batch_sessions(spark, tables, tmp_path):
+    # Submissions re-timed to arrive exactly when played, so none is late.
+    stream = read_play_stream(spark, tables["sf0.001"]).withColumn("arrived_at", F.col("played_on"))
+    landing = str(tmp_path / "landing")
+    land(stream, landing, 4)
+    source = jobs.read_submission_stream(spark, landing)
+    query = jobs.start_sessions_with_watermark(source, str(tmp_path / "out"), str(tmp_path / "p"), lateness="1 hour")
+    query.awaitTermination()
+    closed = rows_of_spark(spark.read.parquet(str(tmp_path / "out")))
+    every = set(rows_of_spark(sessions.session_table(first_copies(stream))))
+    assert closed
+    assert set(closed) <= every
