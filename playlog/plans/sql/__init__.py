@@ -1,4 +1,4 @@
-"""Reference SQL, for DuckDB, stating what some of the batch queries return.
+"""DuckDB statements stating what many of the batch queries return.
 
 Each ``<query>.sql`` file is written against views named after the tables
 (``play_log``, ``play_lines``, ``play_stream``) and is used by the tests to
@@ -14,6 +14,6 @@ _HERE = Path(__file__).resolve().parent
 
 
 @cache
-def reference_sql() -> dict[str, str]:
-    """Map of query name to its reference SQL text."""
+def duckdb_statements() -> dict[str, str]:
+    """Map of query name to its DuckDB statement text."""
     return {path.stem: path.read_text() for path in sorted(_HERE.glob("*.sql"))}

@@ -13,6 +13,7 @@ from playlog.functions.columns import render_tracks
 from playlog.operators import ranking, sessions, songs
 from playlog.plans import jobs
 
+# Made-up sample log: four plays of two users; the UUIDs are placeholders.
 SAMPLE_LINES = [
     "user_000001\t2009-05-04T13:42:11Z\t00000000-0000-0000-0000-000000000001\t坂本龍一\t\tMc1 (Live_2009_4_15)",
     "user_000001\t2009-05-04T13:32:44Z\t00000000-0000-0000-0000-000000000002\tThe Young Lovers"
@@ -87,6 +88,7 @@ def test_job_refuses_existing_output(spark, sample_file, tmp_path):
 
 
 def test_distinct_songs_fixture(spark):
+    # Made-up plays: a repeat listen and a second user.
     plays = plays_of(
         spark,
         [
@@ -101,6 +103,7 @@ def test_distinct_songs_fixture(spark):
 
 
 def test_popular_songs_fixture(spark):
+    # Made-up plays of three songs by four users.
     plays = plays_of(
         spark,
         [
@@ -116,6 +119,8 @@ def test_popular_songs_fixture(spark):
     assert got == [("Artist 1", "Song 1", 3), ("Artist 2", "Song 2", 2)]
 
 
+# Made-up plays of five users, with gaps of exactly 20 minutes and 20 minutes
+# plus one millisecond, dense sessions and isolated plays.
 SESSION_ROWS = [
     ("user_1", 10000000, "Artist 1", "Song 1"),
     ("user_1", 11200001, "Artist 1", "Song 2"),
