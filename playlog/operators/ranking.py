@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.functions.columns import duration_ms, render_tracks, utc_month, utc_week_start
+from playlog.functions.columns import duration_ms, render_tracks, utc_hour, utc_month, utc_week_start
 from playlog.operators.sessions import (
     drop_isolated_plays,
     number_sessions,
@@ -244,3 +244,17 @@ def weekly_session_report(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> Dat
         F.sum("play_count").cast("long").alias("plays"),
         (F.count(F.when(F.col("play_count") == 1, 1)) / F.count(F.lit(1))).cast("double").alias("single_play_share"),
     )
+
+
+def session_start_hour_profile(plays: DataFrame, gap_us: int = SESSION_GAP_US, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC hour of the day in which sessions start: sessions, plays and
+    the median session length in milliseconds (from a mergeable quantile
+    sketch, rank error at most 1/accuracy), to plan capacity by time of day."""
+    spans = session_spans(plays, gap_us).select(
+        utc_hour("session_start").alias("hour"), "play_count", "duration_ms"
+    )
+    return spans.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("play_count").cast("long").alias("plays"),
+        F.percentile_approx("duration_ms", 0.5, accuracy).cast("long").alias("median_duration_ms"),
+    )

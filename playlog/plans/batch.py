@@ -311,3 +311,8 @@ def weekly_session_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def artist_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist-to-artist flow inside sessions."""
     return sessions.artist_transitions(read_play_log(spark, tables_dir))
+
+
+def session_start_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions, plays and median session length per UTC hour of session start."""
+    return ranking.session_start_hour_profile(read_play_log(spark, tables_dir))

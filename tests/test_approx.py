@@ -3,11 +3,13 @@ answers computed by the exact operators."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
 from playlog.operators import approx, calendar, sessions, songs
+from playlog.operators.ranking import session_start_hour_profile
 from playlog.sources.tables import read_play_log
 
 
@@ -103,3 +105,21 @@ def test_popular_songs_with_near_uniform_counts(spark):
     assert len({(r[0], r[1]) for r in got}) == n
     for artist, track, estimate in got:
         assert counts[(artist, track)] <= estimate <= counts[(artist, track)] + slack
+
+
+def test_session_start_hour_profile(log):
+    spans = sessions.session_spans(log).select("session_start", "play_count", "duration_ms").collect()
+    by_hour = {}
+    for r in spans:
+        start = r["session_start"]
+        by_hour.setdefault(start.hour if start.tzinfo is None else start.astimezone(dt.timezone.utc).hour, []).append(r)
+    got = {r["hour"]: r for r in session_start_hour_profile(log).collect()}
+    assert got.keys() == by_hour.keys()
+    for hour, rows in by_hour.items():
+        durations = sorted(r["duration_ms"] for r in rows)
+        assert got[hour]["sessions"] == len(rows)
+        assert got[hour]["plays"] == sum(r["play_count"] for r in rows)
+        median = got[hour]["median_duration_ms"]
+        assert median in durations
+        assert sum(1 for d in durations if d <= median) >= (0.5 - 0.01) * len(durations)
+        assert sum(1 for d in durations if d >= median) >= (0.5 - 0.01) * len(durations)
