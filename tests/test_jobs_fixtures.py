@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from playlog.functions.columns import render_tracks
 from playlog.operators import ranking, sessions, songs
-from playlog.plans import jobs
+from playlog.plans import batch, jobs
+from playlog.sources.sinks import csv_lines
 
 # Made-up sample log: four plays of two users; the UUIDs are placeholders.
 SAMPLE_LINES = [
@@ -196,3 +197,11 @@ def test_longest_sessions_without_broadcast(spark, monkeypatch):
     plays = plays_of(spark, SESSION_ROWS)
     monkeypatch.setattr(ranking, "BROADCAST_SESSION_LIMIT", 0)
     assert as_millis(ranking.longest_sessions(plays, 5)) == ALL_SESSIONS[:5]
+
+
+def test_jobs_read_parquet_logs(spark, tables, tmp_path):
+    log = f"{tables['sf0.001']}/play_log.parquet"
+    out = str(tmp_path / "out")
+    jobs.longest_sessions_job(spark, log, out, n=3, input_format="parquet")
+    expected = sorted(r["line"] for r in csv_lines(batch.longest_sessions(spark, tables["sf0.001"], 3)).collect())
+    assert output_lines(out) == expected
