@@ -159,3 +159,11 @@ def test_permissive_scan_matches_rules_on_landed_lines(spark, tables):
             ]
             parsed = row["played_on"]
             assert (utc(parsed) if parsed else None) == strict_time(fields[1])
+
+
+def test_read_landed_text_files(spark, tmp_path):
+    # Made-up landed files.
+    (tmp_path / "a.tsv").write_text("u1\tx\nu2\ty\n", encoding="utf-8")
+    (tmp_path / "b.tsv").write_text("u3\tz", encoding="utf-8")
+    rows = sorted((r["file_name"].rsplit("/", 1)[-1], r["line"]) for r in raw.read_landed_lines(spark, str(tmp_path)).collect())
+    assert rows == [("a.tsv", "u1\tx"), ("a.tsv", "u2\ty"), ("b.tsv", "u3\tz")]
