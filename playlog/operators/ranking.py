@@ -184,21 +184,30 @@ def user_listening_summary(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> Da
     """One profile row per user: plays, distinct songs and artists, first and
     last play, and session totals (0 when the user has no timed play).
 
-    Each distinct count is its own partial aggregate on a composite key, and
-    the per-user results -- one row per user -- are joined on user_id."""
-    basics = plays.groupBy(USER).agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.min(PLAYED_ON).alias("first_play"),
-        F.max(PLAYED_ON).alias("last_play"),
+    The plays are reduced once, to one row per (user, song) -- a partial
+    aggregate shuffled on the triple, so a heavy user is spread over all
+    tasks. Plays, songs, bounds and artists per user are then read off those
+    rows; the per-user results (one row per user) are joined on user_id."""
+    triples = plays.groupBy(USER, ARTIST, TRACK).agg(
+        F.count(F.lit(1)).alias("_plays"),
+        F.min(PLAYED_ON).alias("_first"),
+        F.max(PLAYED_ON).alias("_last"),
+    )
+    basics = triples.groupBy(USER).agg(
+        F.sum("_plays").cast("long").alias("plays"),
+        F.count(F.lit(1)).alias("distinct_songs"),
+        F.min("_first").alias("first_play"),
+        F.max("_last").alias("last_play"),
+    )
+    artists = (
+        triples.select(USER, ARTIST).distinct().groupBy(USER).agg(F.count(F.lit(1)).alias("distinct_artists"))
     )
-    songs = plays.select(USER, ARTIST, TRACK).distinct().groupBy(USER).agg(F.count(F.lit(1)).alias("distinct_songs"))
-    artists = plays.select(USER, ARTIST).distinct().groupBy(USER).agg(F.count(F.lit(1)).alias("distinct_artists"))
     sessions = session_spans(plays, gap_us).groupBy(USER).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.max("duration_ms").alias("longest_session_ms"),
         F.sum("duration_ms").cast("long").alias("total_session_ms"),
     )
-    out = basics.join(songs, USER).join(artists, USER).join(sessions, USER, "left")
+    out = basics.join(artists, USER).join(sessions, USER, "left")
     return out.select(
         USER,
         "plays",
