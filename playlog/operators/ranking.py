@@ -184,10 +184,10 @@ def user_listening_summary(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> Da
     """One profile row per user: plays, distinct songs and artists, first and
     last play, and session totals (0 when the user has no timed play).
 
-    The plays are reduced once, to one row per (user, song) -- a partial
-    aggregate shuffled on the triple, so a heavy user is spread over all
-    tasks. Plays, songs, bounds and artists per user are then read off those
-    rows; the per-user results (one row per user) are joined on user_id."""
+    The plays are reduced to one row per (user, song) -- a partial aggregate
+    shuffled on the triple, so a heavy user is spread over all tasks -- and
+    plays, songs and bounds per user are read off those rows; the per-user
+    results (one row per user) are joined on user_id."""
     triples = plays.groupBy(USER, ARTIST, TRACK).agg(
         F.count(F.lit(1)).alias("_plays"),
         F.min(PLAYED_ON).alias("_first"),
@@ -199,9 +199,9 @@ def user_listening_summary(plays: DataFrame, gap_us: int = SESSION_GAP_US) -> Da
         F.min("_first").alias("first_play"),
         F.max("_last").alias("last_play"),
     )
-    artists = (
-        triples.select(USER, ARTIST).distinct().groupBy(USER).agg(F.count(F.lit(1)).alias("distinct_artists"))
-    )
+    # Catalyst plans this as its own pre-aggregated pass on (user, artist):
+    # two narrow columns, reduced in every task before a small shuffle.
+    artists = triples.select(USER, ARTIST).distinct().groupBy(USER).agg(F.count(F.lit(1)).alias("distinct_artists"))
     sessions = session_spans(plays, gap_us).groupBy(USER).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.max("duration_ms").alias("longest_session_ms"),
