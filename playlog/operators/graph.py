@@ -40,7 +40,8 @@ def transition_rank(
     checkpoint_dir(spark)
     src = song_key("from_artist", "from_track")
     dst = song_key("to_artist", "to_track")
-    keyed = transitions.select(src.alias("src_key"), dst.alias("dst_key"), F.col("transitions").cast("double").alias("w"))
+    weight = F.col("transitions").cast("double").alias("w")
+    keyed = transitions.select(src.alias("src_key"), dst.alias("dst_key"), weight)
 
     keys = keyed.select(F.col("src_key").alias("key")).union(keyed.select(F.col("dst_key").alias("key"))).distinct()
     nodes = keys.withColumn("node", F.xxhash64("key"))
@@ -81,7 +82,12 @@ def transition_rank(
         updated = (
             scores.select("node", "dangling", F.col("score").alias("old"))
             .join(F.broadcast(flow) if small else flow, "node", "left")
-            .select("node", "dangling", "old", (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("score"))
+            .select(
+                "node",
+                "dangling",
+                "old",
+                (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("score"),
+            )
         )
         updated = updated.checkpoint(eager=True)
         change, jump = updated.agg(

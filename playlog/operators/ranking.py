@@ -60,7 +60,8 @@ def with_tracks(plays: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
         top = spans.alias("r")
         timed = timed.withColumn("_day", time_bucket(F.unix_micros(PLAYED_ON), day)).alias("p")
         cond = (F.col(f"p.{USER}") == F.col(f"r.{USER}")) & (F.col("p._day") == F.col("r._day"))
-    cond = cond & (F.col(f"p.{PLAYED_ON}") >= F.col("r.session_start")) & (F.col(f"p.{PLAYED_ON}") <= F.col("r.session_end"))
+    played = F.col(f"p.{PLAYED_ON}")
+    cond = cond & (played >= F.col("r.session_start")) & (played <= F.col("r.session_end"))
     members = top.join(timed, cond).select(
         *[F.col(f"r.{c}").alias(c) for c in keys],
         *[F.col(f"p.{c}").alias(c) for c in (PLAYED_ON, ARTIST, TRACK)],

@@ -98,7 +98,8 @@ def read_deduped_submissions(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per event_id, at its earliest arrival."""
     log = spark.read.parquet(table_path)
     first = F.min_by(F.struct(*[F.col(c) for c in SUBMISSION_COLUMNS]), F.col("arrived_at")).alias("_row")
-    return log.groupBy("event_id").agg(first).select("event_id", *[F.col(f"_row.{c}").alias(c) for c in SUBMISSION_COLUMNS])
+    fields = [F.col(f"_row.{c}").alias(c) for c in SUBMISSION_COLUMNS]
+    return log.groupBy("event_id").agg(first).select("event_id", *fields)
 
 
 # Running counts.
