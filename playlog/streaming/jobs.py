@@ -57,6 +57,17 @@ def read_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
     )
 
 
+def unique_submissions(submissions: DataFrame, state_horizon: str | None = None) -> DataFrame:
+    """One copy per event_id. Without a horizon every event_id seen is kept in
+    the state store, which is exact whatever the redelivery delay; with a
+    horizon (an interval such as "7 days") ids older than that, by arrival
+    time, leave the state, bounding it at the cost of counting a copy that
+    arrives later than the horizon again."""
+    if state_horizon is None:
+        return submissions.dropDuplicates(["event_id"])
+    return submissions.withWatermark("arrived_at", state_horizon).dropDuplicatesWithinWatermark(["event_id"])
+
+
 def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream_writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -106,10 +117,14 @@ def read_deduped_submissions(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def start_song_play_counts(
-    submissions: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
+    submissions: DataFrame,
+    table_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_horizon: str | None = None,
 ) -> StreamingQuery:
     """Running plays per song; repeats of an event_id count once."""
-    counts = submissions.dropDuplicates(["event_id"]).groupBy(ARTIST, TRACK).agg(
+    counts = unique_submissions(submissions, state_horizon).groupBy(ARTIST, TRACK).agg(
         F.count(F.lit(1)).alias("play_count")
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(tables.changelog_writer(table_path))
@@ -174,10 +189,11 @@ def start_sessions(
     checkpoint: str,
     gap_us: int = SESSION_GAP_US,
     available_now: bool = True,
+    state_horizon: str | None = None,
 ) -> StreamingQuery:
     """Maintain the session table of the deduplicated submissions; a late play
     may extend a session or join two, which then leaves the table."""
-    plays = submissions.dropDuplicates(["event_id"])
+    plays = unique_submissions(submissions, state_horizon)
     writer = plays.writeStream.outputMode("append").foreachBatch(session_merger(table_path, gap_us))
     return _start(writer, checkpoint, available_now)
 

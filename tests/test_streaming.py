@@ -106,3 +106,16 @@ def test_watermarked_sessions_are_batch_sessions(spark, tables, tmp_path):
     every = set(rows_of_spark(sessions.session_table(first_copies(stream))))
     assert closed
     assert set(closed) <= every
+
+
+def test_counts_with_bounded_state(spark, tables, tmp_path):
+    stream = read_play_stream(spark, tables["sf0.001"])
+    landing = str(tmp_path / "landing")
+    land(stream, landing, 3)
+    source = jobs.read_submission_stream(spark, landing)
+    jobs.start_song_play_counts(
+        source, str(tmp_path / "counts"), str(tmp_path / "p"), state_horizon="30 days"
+    ).awaitTermination()
+    counts = jobs.read_song_play_counts(spark, str(tmp_path / "counts"))
+    want = first_copies(stream).groupBy("artist_name", "track_name").agg(F.count(F.lit(1)).alias("play_count"))
+    assert_same_rows(rows_of_spark(counts), rows_of_spark(want))
