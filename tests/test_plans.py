@@ -57,3 +57,27 @@ def test_sessions_never_shuffle_plays_by_user_alone(spark, tables):
 def test_time_filters_reach_the_scan(spark, tables):
     plan = plan_of(batch.daily_play_counts(spark, tables["sf0.01"]))
     assert "PushedFilters: [IsNotNull(played_on)]" in plan
+
+
+LAZY_QUERIES = [
+    "distinct_songs_by_user", "popular_songs", "longest_sessions", "longest_spanning_sessions", "assign_sessions",
+    "sessionize", "session_tracks", "session_report", "sessions_by_user", "explode_sessions", "lookahead_end",
+    "drop_isolated_plays", "longest_session_per_user", "busiest_sessions", "session_length_histogram",
+    "session_gap_sensitivity", "song_transitions", "song_play_counts", "user_song_play_counts",
+    "song_listener_counts", "top_artists", "top_songs_per_user", "monthly_top_songs", "user_listening_summary",
+    "daily_play_counts", "hourly_listening_profile", "monthly_song_discovery", "song_name_collisions",
+    "songs_with_several_ids", "dedupe_plays", "play_log_quality_report", "sink_csv", "sink_text", "scan_tsv",
+    "scan_tsv_validated", "filter_malformed_lines", "filter_bad_timestamps", "quarantine_rejected_lines",
+    "distinct_songs_by_user_validated", "popular_songs_validated", "longest_sessions_validated",
+    "approx_distinct_songs_by_user", "approx_session_duration_quantiles", "approx_daily_active_users",
+    "late_arrival_report", "weekly_session_report", "artist_transitions", "session_start_hour_profile",
+]
+
+
+def test_no_pairwise_joins_anywhere(spark, tables):
+    for name in LAZY_QUERIES:
+        plan = plan_of(getattr(batch, name)(spark, tables["sf0.01"]))
+        assert "CartesianProduct" not in plan, name
+        assert "BroadcastNestedLoopJoin" not in plan, name
+        if name != "song_name_collisions":
+            assert "EvalPython" not in plan and "ArrowEvalPython" not in plan, name
