@@ -156,7 +156,10 @@ def read_distinct_songs_by_user(spark: SparkSession, table_path: str) -> DataFra
 def session_merger(table_path: str, gap_us: int = SESSION_GAP_US):
     """A ``foreachBatch`` function folding each batch of plays into the
     versioned session table at ``table_path``: micro-batch N turns the newest
-    version at or below N into version N + 1."""
+    version at or below N into version N + 1. Versions written by this
+    merger are removed once two newer ones exist."""
+
+    written: list[int] = []
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -168,6 +171,11 @@ def session_merger(table_path: str, gap_us: int = SESSION_GAP_US):
             raise RuntimeError(f"no base session table below {table_path}")
         plays = batch.select(USER, PLAYED_ON, ARTIST, TRACK)
         tables.write_snapshot(merge_sessions(current, plays, gap_us), table_path, version)
+        written.append(version)
+        # Versions this run wrote and no longer needs are removed; the newest
+        # two stay, so a replay of the last batch still finds its input.
+        while len(written) > 2:
+            tables.delete_path(spark, tables.version_path(table_path, written.pop(0)))
 
     return merge
 

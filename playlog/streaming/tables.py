@@ -36,6 +36,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Recursively remove ``path``; callers pass only folders they wrote."""
+    fs, hadoop_path = _fs(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, hadoop_path = _fs(spark, path)
     if not fs.exists(hadoop_path):
