@@ -115,58 +115,72 @@ def song_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def song_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays per song over all rows, the table behind the popularity ranking."""
     return songs.song_play_counts(read_play_log(spark, tables_dir))
 
 
 def user_song_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (user, song): plays and first and last play time."""
     return songs.user_song_play_counts(read_play_log(spark, tables_dir))
 
 
 def song_listener_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per song: distinct listeners and plays."""
     return songs.song_listener_counts(read_play_log(spark, tables_dir))
 
 
 def top_artists(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SONGS) -> DataFrame:
+    """The ``n`` most played artists with plays and distinct listeners."""
     return songs.top_artists(read_play_log(spark, tables_dir), n)
 
 
 def top_songs_per_user(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Each user's ``n`` most played songs, ranked."""
     return ranking.top_songs_per_user(read_play_log(spark, tables_dir), n)
 
 
 def monthly_top_songs(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` most played songs of every UTC calendar month, ranked."""
     return ranking.monthly_top_songs(read_play_log(spark, tables_dir), n)
 
 
 def user_listening_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One profile row per user: plays, distinct songs and artists, span and session totals."""
     return ranking.user_listening_summary(read_play_log(spark, tables_dir))
 
 
 def daily_play_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays, active users and distinct songs per UTC day."""
     return calendar.daily_play_counts(read_play_log(spark, tables_dir))
 
 
 def hourly_listening_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays per user and UTC hour of the day."""
     return calendar.hourly_listening_profile(read_play_log(spark, tables_dir))
 
 
 def monthly_song_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and UTC month: plays and songs heard for the first time."""
     return calendar.monthly_song_discovery(read_play_log(spark, tables_dir))
 
 
 def song_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact songs whose names differ only in case, white space or Unicode form."""
     return songs.song_name_collisions(read_play_log(spark, tables_dir))
 
 
 def songs_with_several_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs that appear under two or more track IDs."""
     return songs.songs_with_several_ids(read_play_log(spark, tables_dir))
 
 
 def dedupe_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of every distinct play log row."""
     return songs.dedupe_plays(read_play_log(spark, tables_dir))
 
 
 def play_log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing rows and their share for each data-quality check of the log."""
     return quality.play_log_quality_report(read_play_log(spark, tables_dir))
 
 
@@ -187,22 +201,27 @@ def sink_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Permissive typed scan of the landed lines."""
     return raw.scan_tsv(read_play_lines(spark, tables_dir))
 
 
 def scan_tsv_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid plays of the landed lines; every other line left out."""
     return raw.scan_tsv_validated(read_play_lines(spark, tables_dir))
 
 
 def filter_malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines with exactly six fields, as untyped text fields."""
     return raw.filter_malformed_lines(read_play_lines(spark, tables_dir))
 
 
 def filter_bad_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six-field lines whose time parses strictly, with the parsed instant."""
     return raw.filter_bad_timestamps(raw.filter_malformed_lines(read_play_lines(spark, tables_dir)))
 
 
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line validating ingest rejects, with the reason."""
     return raw.quarantine_rejected_lines(read_play_lines(spark, tables_dir))
 
 
