@@ -4,8 +4,9 @@ from songs nothing follows).
 
 The transition graph is saved once to the shared checkpoint folder, keyed by
 integer node ids and partitioned by source. Each power-iteration step is one
-join of the edges with the current scores plus one aggregate by target; the
-scores are broadcast when the number of songs is below a fixed bound. The
+join of the edges with the current scores (broadcast when the number of
+songs is below a fixed bound) and one aggregate by song, which also carries
+each song's previous score and its dangling flag. The
 scores -- one row per song -- are saved with a reliable checkpoint after
 every step, which keeps the plan from growing with the number of steps and
 lets a lost executor recompute only the current step. The Spark driver reads
@@ -75,19 +76,22 @@ def transition_rank(
     small = count <= BROADCAST_NODE_LIMIT
     for _ in range(max_iter):
         sources = scores.select(F.col("node").alias("src"), "score")
-        flow = edges.join(F.broadcast(sources) if small else sources, "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
+        # Inflow along every edge, plus one zero-inflow row per song carrying
+        # its previous score: a single aggregate by song yields the new score
+        # of every song, including those nothing flows into.
+        inflow = edges.join(F.broadcast(sources) if small else sources, "src").select(
+            F.col("dst").alias("node"),
+            F.lit(None).cast("boolean").alias("dangling"),
+            F.lit(None).cast("double").alias("old"),
+            (F.col("score") * F.col("p")).alias("inflow"),
+        )
+        carried = scores.select("node", "dangling", F.col("score").alias("old"), F.lit(0.0).alias("inflow"))
         base = teleport + damping * jump / count
         updated = (
-            scores.select("node", "dangling", F.col("score").alias("old"))
-            .join(F.broadcast(flow) if small else flow, "node", "left")
-            .select(
-                "node",
-                "dangling",
-                "old",
-                (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("score"),
-            )
+            carried.unionByName(inflow)
+            .groupBy("node")
+            .agg(F.max("dangling").alias("dangling"), F.max("old").alias("old"), F.sum("inflow").alias("inflow"))
+            .select("node", "dangling", "old", (F.lit(base) + damping * F.col("inflow")).alias("score"))
         )
         updated = updated.checkpoint(eager=True)
         change, jump = updated.agg(
