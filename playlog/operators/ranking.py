@@ -23,6 +23,7 @@ from playlog.operators.sessions import (
 )
 from playlog.operators.topk import check_n, top_n, top_n_per_group
 from playlog.schema import ARTIST, DEFAULT_BUCKET_US, PLAYED_ON, SESSION_GAP_US, TRACK, USER
+from playlog.session import checkpoint_dir
 
 # Largest number of ranked sessions whose bounds are broadcast to every task
 # to fetch their songs; above it the songs are fetched by a shuffle join.
@@ -39,13 +40,30 @@ def with_tracks(plays: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
 
     A user's plays inside a session's bounds are exactly that session's plays.
     Up to the broadcast bound the ranked sessions are broadcast and matched
-    on the user plus the time range; above it each session is listed under
+    on the user plus the time range, and the plays are first narrowed to the
+    winners' users and time span by filters pushed into the scan; above it each session is listed under
     every day bucket it spans and joined with the plays on (user, day), so a
     heavy user's plays are spread over many tasks."""
     keys = ranked.columns
-    timed = timed_plays(plays).alias("p")
+    timed = timed_plays(plays)
     if n <= BROADCAST_SESSION_LIMIT:
-        top = F.broadcast(ranked.alias("r"))
+        # The ranked sessions -- at most n rows -- are saved once; their users
+        # and overall time range then become literal filters that reach the
+        # Parquet scan, so only row groups that can hold a winner's plays are
+        # read a second time.
+        checkpoint_dir(ranked.sparkSession)
+        winners = ranked.checkpoint(eager=True)
+        users, lo, hi = winners.agg(
+            F.collect_set(USER), F.min(F.unix_micros("session_start")), F.max(F.unix_micros("session_end"))
+        ).first()
+        if lo is not None:
+            timed = timed.where(
+                F.col(USER).isin(sorted(users))
+                & (F.col(PLAYED_ON) >= F.timestamp_micros(F.lit(lo)))
+                & (F.col(PLAYED_ON) <= F.timestamp_micros(F.lit(hi)))
+            )
+        timed = timed.alias("p")
+        top = F.broadcast(winners.alias("r"))
         cond = F.col(f"p.{USER}") == F.col(f"r.{USER}")
     else:
         day = 86_400_000_000

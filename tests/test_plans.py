@@ -41,17 +41,23 @@ def test_distinct_songs_plan(spark, tables):
     assert "EvalPython" not in plan
 
 
-def test_sessions_never_shuffle_plays_by_user_alone(spark, tables):
-    plan = plan_of(batch.longest_sessions(spark, tables["sf0.01"]))
+def test_sessions_shuffle_plays_by_user_and_bucket(spark, tables):
+    plan = plan_of(batch.top_by_duration(spark, tables["sf0.01"]))
     assert "TakeOrderedAndProject" in plan
     assert "EvalPython" not in plan
-    # Plays are shuffled by (user, bucket); only per-bucket summaries by user.
-    for line in plan.splitlines():
-        if "Exchange hashpartitioning(user_id#" in line and "_bucket" not in line and "session_no" not in line:
-            below = plan[plan.index(line):]
-            assert "HashAggregate(keys=[user_id#" in below.split("Exchange", 2)[1]
-    for schema in read_schemas(plan):
-        assert "artist_id" not in schema and "track_id" not in schema
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+, _bucket#\d+L", plan)
+    assert read_schemas(plan) and all(schema == "struct<user_id:string,played_on:timestamp>" for schema in read_schemas(plan))
+
+
+def test_track_fetch_reads_only_the_winners(spark, tables):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = plan_of(batch.longest_sessions(spark, tables["sf0.01"]))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
+    assert any("user_id" in p and "GreaterThanOrEqual(played_on" in p for p in pushed)
+    assert "EvalPython" not in plan
 
 
 def test_time_filters_reach_the_scan(spark, tables):
