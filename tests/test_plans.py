@@ -9,6 +9,9 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
+from playlog.operators.sessions import DEFAULT_BUCKET_US, bucketed_plays, session_spans
 from playlog.plans import batch
 
 
@@ -87,3 +90,19 @@ def test_no_pairwise_joins_anywhere(spark, tables):
         assert "BroadcastNestedLoopJoin" not in plan, name
         if name != "song_name_collisions":
             assert "EvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_heavy_user_is_spread_over_tasks(spark):
+    # Made-up log: one user holds a third of 30,000 plays spread over 60 days.
+    hot = spark.range(10_000).select(
+        F.lit("hot").alias("user_id"), F.timestamp_micros(F.col("id") * 518_400_000 + 10**15).alias("played_on")
+    )
+    others = spark.range(20_000).select(
+        F.concat(F.lit("u"), (F.col("id") % 500).cast("string")).alias("user_id"),
+        F.timestamp_micros(F.col("id") * 259_200_000 + 10**15).alias("played_on"),
+    )
+    plays = hot.unionByName(others).select("*", F.lit("a").alias("artist_name"), F.lit("t").alias("track_name"))
+    spread = bucketed_plays(plays, DEFAULT_BUCKET_US).repartition(16, "user_id", "_bucket")
+    sizes = [r["n"] for r in spread.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert max(sizes) < 10_000 / 4
+    assert session_spans(plays).agg(F.sum("play_count")).first()[0] == 30_000
