@@ -27,6 +27,7 @@ from playlog.llm.words import mix, slices, word_fingerprints
 
 REGISTERS = 252
 BAND = 7
+BAND_SHIFT = 56
 BASE = 1.125
 # A register value v stands for a smallest draw in (BASE**-v, BASE**(1-v)] * TOP.
 TOP = 64.0
@@ -38,6 +39,10 @@ REACH = np.log(REGISTERS) + 6.0
 MARGIN = 3.0
 # Sketches of one bucket that are compared in one task.
 CHUNK = 1024
+# Possible links of a document in one bucket that are confirmed first. What
+# they leave open is settled where the bucket's texts are brought together.
+FIRST = 3
+HEAD = 48
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -119,8 +124,8 @@ _SPREAD_FACTOR = MARGIN / np.sqrt(REGISTERS)
 def _compare(sketch_a: np.ndarray, sketch_b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, least: float) -> np.ndarray:
     """Estimated similarities of pairs; 0 where they are surely below ``least``."""
     estimate = np.zeros(len(size_a))
-    larger = (sketch_a > sketch_b).sum(axis=1)
-    smaller = (sketch_a < sketch_b).sum(axis=1)
+    larger = np.count_nonzero(sketch_a > sketch_b, axis=1)
+    smaller = np.count_nonzero(sketch_a < sketch_b, axis=1)
     # Registers agree at least as often as elements are shared.
     near = (REGISTERS - larger - smaller >= REGISTERS * (least - 0.05)) & (
         np.minimum(size_a, size_b) >= least * np.maximum(size_a, size_b)
@@ -130,31 +135,81 @@ def _compare(sketch_a: np.ndarray, sketch_b: np.ndarray, size_a: np.ndarray, siz
     return estimate
 
 
-def _choose(sizes: np.ndarray, prints: np.ndarray, group: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _choose(sizes: np.ndarray, prints: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of one bucket that settle its links once confirmed.
 
-    ``group`` numbers what is known to be linked already. A document is paired
-    with the first two it is surely linked to; every further pair that may be
-    a link is chosen only between documents that no sure link joins."""
+    A document is paired with the first two it is surely linked to and with
+    the FIRST most similar ones it may be linked to and isn't joined with."""
     spread = _SPREAD_FACTOR * np.sqrt(threshold * (1 - threshold))
-    group = group.copy()
-    first, second, open_first, open_second = [], [], [], []
+    group = np.arange(len(sizes))
+    first, second, maybe_first, maybe_second = [], [], [], []
     for i in range(1, len(sizes)):
-        others = np.flatnonzero(group[:i] != group[i])
-        j = _compare(prints[others], prints[i], sizes[others], np.full(len(others), sizes[i]), threshold - spread)
-        sure = others[j >= threshold + spread]
-        first.extend(sure[:2])
-        second.extend([i] * len(sure[:2]))
-        maybe = others[(j >= threshold - spread) & (j < threshold + spread)]
-        open_first.append(maybe)
-        open_second.append(np.full(len(maybe), i))
-        for g in np.unique(group[sure]):
-            group[group == g] = group[i]
-    a, b = np.concatenate(open_first), np.concatenate(open_second)
+        # The bucket's first documents join most others, which then needn't be
+        # compared one by one.
+        for begin, end in ((0, min(i, HEAD)), (HEAD, i)):
+            others = begin + np.flatnonzero(group[begin:end] != group[i])
+            if not len(others):
+                continue
+            j = _compare(prints[others], prints[i], sizes[others], np.full(len(others), sizes[i]), threshold - spread)
+            sure = others[j >= threshold + spread]
+            first.extend(sure[:2])
+            second.extend([i] * len(sure[:2]))
+            maybe = (j >= threshold - spread) & (j < threshold + spread)
+            best = others[maybe][np.argsort(-j[maybe], kind="stable")[:FIRST]]
+            maybe_first.extend(best)
+            maybe_second.extend([i] * len(best))
+            for g in np.unique(group[sure]):
+                group[group == g] = group[i]
+    a, b = np.array(maybe_first, dtype=np.int64), np.array(maybe_second, dtype=np.int64)
     apart = group[a] != group[b]
     return np.concatenate([np.array(first, dtype=np.int64), a[apart]]), np.concatenate([np.array(second, dtype=np.int64), b[apart]])
 
 
+def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many elements one sorted set has in common with each of others."""
+    values = np.concatenate(others)
+    at = np.minimum(np.searchsorted(one, values), len(one) - 1)
+    return np.add.reduceat((one[at] == values).astype(np.int64), np.cumsum([0, *map(len, others[:-1])]))
+
+
+def _settled(width: int, percent: int):
+    """Links between documents of a bucket that aren't in one group yet, found
+    by comparing the full sets of all that the sketches don't rule out."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+    threshold = percent / 100
+    least = threshold - _SPREAD_FACTOR * np.sqrt(threshold * (1 - threshold))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in runs(batches, "bucket", "chunk"):
+            ids = table.column("doc_id").to_numpy()
+            sizes = table.column("n_shingles").to_numpy()
+            group = table.column("component_id").to_numpy().copy()
+            outside = table.column("outside").to_numpy()
+            prints = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
+            found = []
+            for at, end in zip(bounds[:-1], bounds[1:], strict=True):
+                sets: list[np.ndarray] = []
+                earlier = (table.column("bucket")[at].as_py() >> BAND_SHIFT) * BAND
+                for i in at + np.flatnonzero(outside[at:end]):
+                    others = at + np.flatnonzero(group[at:end] != group[i])
+                    # Documents that meet in an earlier band are compared there.
+                    met = (prints[others, :earlier] == prints[i, :earlier]).reshape(len(others), -1, BAND).all(axis=2).any(axis=1) if earlier else np.zeros(len(others), dtype=bool)
+                    others = others[~met]
+                    near = _compare(prints[others], prints[i], sizes[others], np.full(len(others), sizes[i]), least) >= least
+                    others = others[near]
+                    if not len(others):
+                        continue
+                    sets = sets or list(shingle_sets(table.column("text").slice(at, end - at), width))
+                    shared = _shared(sets[i - at], [sets[k - at] for k in others])
+                    linked = others[100 * shared >= percent * (sizes[others] + sizes[i] - shared)]
+                    groups, firsts = np.unique(group[linked], return_index=True)
+                    found += [(ids[i], ids[k]) for k in linked[firsts]]
+                    group[at:end][np.isin(group[at:end], groups)] = group[i]
+            yield pa.RecordBatch.from_pylist([{"a": min(x), "b": max(x)} for x in found], schema=schema)
+
+    return work
+
+
 def _candidates(threshold: float):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -162,17 +217,15 @@ def _candidates(threshold: float):
         for table, bounds in runs(batches, "bucket", "chunk"):
             ids = table.column("doc_id").to_numpy()
             sizes = table.column("n_shingles").to_numpy().astype(np.float64)
-            known = table.column("component_id").to_numpy()
             prints = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
             lengths = np.diff(bounds)
             pairs = bounds[:-1][lengths == 2]
-            pairs = pairs[known[pairs] != known[pairs + 1]]
             least = threshold - _SPREAD_FACTOR * np.sqrt(threshold * (1 - threshold))
             near = _compare(prints[pairs], prints[pairs + 1], sizes[pairs], sizes[pairs + 1], least) >= least
             first, second = [ids[pairs[near]]], [ids[pairs[near] + 1]]
             for at, n in zip(bounds[:-1][lengths > 2], lengths[lengths > 2], strict=True):
                 order = at + np.argsort(ids[at : at + n], kind="stable")
-                a, b = _choose(sizes[order], prints[order], known[order], threshold)
+                a, b = _choose(sizes[order], prints[order], threshold)
                 first.append(ids[order[a]])
                 second.append(ids[order[b]])
             a, b = np.concatenate(first), np.concatenate(second)
@@ -235,9 +288,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     Equal sets are grouped by digest first, so exact copies cost one
     comparison however many there are. The sets that remain are dealt into
     buckets by groups of registers. Buckets of more than CHUNK sets are worked
-    through in parts that share the bucket's smallest documents; after a first
-    round of links, only documents outside a bucket's main group are compared
-    with all of its parts. So the work follows the size of a group of copies,
+    through in parts that share the bucket's smallest documents. After a first
+    round of links, the documents outside a bucket's main group are compared
+    with all of its parts on their full sets. So the work follows the size of a group of copies,
     not its square, and no part of it falls to a single task.
     """
     threshold = percent / 100
@@ -251,46 +304,56 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     members = saved(filled.select("doc_id", "digest").join(owners, "digest").select("doc_id", "owner"), "members")
     distinct = filled.join(members.where("doc_id = owner").select("doc_id"), "doc_id", "left_semi")
 
-    bands = [F.xxhash64(F.lit(k), F.substring("sketch", k * BAND + 1, BAND)) for k in range(REGISTERS // BAND)]
+    # A bucket's number starts with its band's, so that of buckets with the same
+    # members the one of the earliest band stays.
+    bands = [
+        F.xxhash64(F.substring("sketch", k * BAND + 1, BAND)).bitwiseAND((1 << BAND_SHIFT) - 1) + F.lit(k << BAND_SHIFT)
+        for k in range(REGISTERS // BAND)
+    ]
     crowded = (
         crowded_buckets(distinct.select("doc_id", F.explode(F.array(*bands)).alias("bucket")))
         .withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id")))
-        .select("bucket", "doc_id", "place", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks"))
+        .select("bucket", "doc_id", "place", "n", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks"))
     )
     crowded = saved(crowded, "buckets")
     prints = every.select("doc_id", "n_shingles", "sketch")
     whole = F.sequence(F.lit(0), F.col("chunks") - 1)
 
-    def confirmed(rows: DataFrame) -> DataFrame:
-        pairs = (
-            by_key(rows.join(prints, "doc_id").select("bucket", "chunk", "doc_id", "n_shingles", "sketch", "component_id"), "bucket", "chunk")
-            .mapInArrow(_candidates(threshold), "a long, b long")
-            .distinct()
-        )
-        pairs = saved(pairs, "pairs")
-        with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return with_texts.mapInArrow(_confirmed(shingle_words, percent), "a long, b long")
-
     own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
-    first = crowded.withColumn("chunk", F.explode(F.when(F.col("place") <= 16, whole).otherwise(F.array(own)))).withColumn(
-        "component_id", F.col("doc_id")
+    dealt = crowded.withColumn("chunk", F.explode(F.when(F.col("place") <= 16, whole).otherwise(F.array(own))))
+    pairs = saved(
+        by_key(dealt.join(prints, "doc_id").select("bucket", "chunk", "doc_id", "n_shingles", "sketch"), "bucket", "chunk")
+        .mapInArrow(_candidates(threshold), "a long, b long")
+        .distinct(),
+        "pairs",
+    )
+    with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    links = saved(with_texts.mapInArrow(_confirmed(shingle_words, percent), "a long, b long"), "confirmed")
+
+    # Buckets too large for every pair to have been considered, and not yet one group.
+    labelled = saved(
+        crowded.where(F.col("n") > FIRST + 1)
+        .join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("component_id", F.coalesce("component_id", "doc_id")),
+        "labelled",
+    )
+    main = (
+        labelled.groupBy("bucket", "component_id")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max_by("component_id", F.struct("count", "component_id")).alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1")
+    )
+    rest = (
+        labelled.join(main, "bucket")
+        .withColumn("outside", F.col("component_id") != F.col("main"))
+        .withColumn("chunk", F.explode(F.when(F.col("outside"), whole).otherwise(F.array(own))))
+        .join(prints, "doc_id")
+        .join(texts, "doc_id")
+        .select("bucket", "chunk", "doc_id", "component_id", "outside", "n_shingles", "sketch", "text")
     )
-    links = saved(confirmed(first), "confirmed")
-    groups = connected_components(links)
-    large = crowded.where("chunks > 1")
-    if not large.isEmpty():
-        labelled = saved(
-            large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-                "component_id", F.coalesce("component_id", "doc_id")
-            ),
-            "labelled",
-        )
-        main = labelled.groupBy("bucket", "component_id").count().groupBy("bucket").agg(F.max_by("component_id", "count").alias("main"))
-        rest = (
-            labelled.join(main, "bucket")
-            .withColumn("chunk", F.explode(F.when(F.col("component_id") != F.col("main"), whole).otherwise(F.array(own))))
-        )
-        groups = connected_components(links.unionByName(confirmed(rest)))
+    more = by_key(rest, "bucket", "chunk").mapInArrow(_settled(shingle_words, percent), "a long, b long")
+    groups = connected_components(links.unionByName(more))
 
     labels = members.join(groups.withColumnRenamed("node", "owner"), "owner", "left").select(
         "doc_id", F.coalesce("component_id", "owner").alias("component_id")
