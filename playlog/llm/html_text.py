@@ -44,7 +44,8 @@ def features(page: list[Block]) -> np.ndarray:
             rows[i, TAG_SIZE + zlib.crc32(word.encode()) % WORD_SIZE] = 0.3
         n = len(block.text)
         marks = sum(map(block.text.count, ".,;:!?"))
-        rows[i, -MEASURES:] = (np.log1p(n) / 6, block.linked / n, min(10 * marks / n, 1), np.log1p(len(words)) / 5, i == 0, i == len(page) - 1)
+        # Beyond the length of a long paragraph, length says no more.
+        rows[i, -MEASURES:] = (np.log1p(min(n, 500)) / 6, block.linked / n, min(10 * marks / n, 1), np.log1p(min(len(words), 80)) / 5, i == 0, i == len(page) - 1)
     return rows
 
 

@@ -204,11 +204,15 @@ def _merged(spans: list[dict]) -> list[list[int]]:
     return merged
 
 
-def _with_spans(documents: DataFrame, length: int, how: str) -> DataFrame:
+def _with_spans(documents: DataFrame, length: int, how: str) -> tuple[DataFrame, str]:
+    """``documents`` with a further column of their repeated words, and its name."""
+    name = "spans"
+    while name in documents.columns:
+        name += "_"
     spans = repeated_words(documents, length).groupBy("doc_id").agg(
-        F.collect_set(F.struct("first", "end", "other_id")).alias("spans")
+        F.collect_set(F.struct("first", "end", "other_id")).alias(name)
     )
-    return documents.join(spans.withColumnRenamed("doc_id", "_id"), F.col("doc_id") == F.col("_id"), how).drop("_id")
+    return documents.join(spans, "doc_id", how).select(*documents.columns, name), name
 
 
 def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
@@ -240,7 +244,7 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
                     names=["doc_id", "other_id", "start", "end", "n_words", "passage"],
                 )
 
-    return _with_spans(documents.select("doc_id", "text"), length, "inner").mapInArrow(
+    return _with_spans(documents.select("doc_id", "text"), length, "inner")[0].mapInArrow(
         work, "doc_id long, other_id long, start long, end long, n_words long, passage string"
     )
 
@@ -252,13 +256,14 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     consists of such passages keeps its row with an empty text."""
 
     names = documents.columns
+    joined, spans_name = _with_spans(documents, length, "left")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 _, bounds, starts, _ = word_fingerprints(part.column("text"))
                 texts, offset = [], 0
-                for i, (text, spans) in enumerate(zip(part.column("text").to_pylist(), part.column("spans").to_pylist(), strict=True)):
+                for i, (text, spans) in enumerate(zip(part.column("text").to_pylist(), part.column(spans_name).to_pylist(), strict=True)):
                     raw = (text or "").encode()
                     kept, at = [], 0
                     for first, end, _ in _merged(spans or []):
@@ -269,4 +274,4 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
                 columns = [pa.array(texts, pa.string()) if n == "text" else part.column(n) for n in names]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return _with_spans(documents, length, "left").mapInArrow(work, documents.schema)
+    return joined.mapInArrow(work, documents.schema)
