@@ -45,7 +45,7 @@ def features(page: list[Block]) -> np.ndarray:
         n = len(block.text)
         marks = sum(map(block.text.count, ".,;:!?"))
         # Beyond the length of a long paragraph, length says no more.
-        rows[i, -MEASURES:] = (np.log1p(min(n, 500)) / 6, block.linked / n, min(10 * marks / n, 1), np.log1p(min(len(words), 80)) / 5, i == 0, i == len(page) - 1)
+        rows[i, -MEASURES:] = (np.log1p(min(n, 500)) / 6, block.linked / n, min(10 * marks / n, 0.4), np.log1p(min(len(words), 80)) / 5, i == 0, i == len(page) - 1)
     return rows
 
 
@@ -187,12 +187,13 @@ def random_page(rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
             add(own, tags, int(rng.integers(2, 60 if prose else 6)), False, 0.0 if prose else float(rng.random() < 0.8), 0.3 * (rng.random() < 0.5))
 
     body: tuple[str, ...] = ("html", "body")
-    if rng.random() < 0.8:
+    bare = rng.random() < 0.1  # an article and nothing else
+    if not bare and rng.random() < 0.8:
         add(("html", "head"), ["title"], int(rng.integers(2, 14)), False)
     if rng.random() < 0.3:
         body = (*body, "div", f"c={['page', 'wrapper', 'container', 'site'][rng.integers(4)]}")
-    before = [k for k in ("nav", "notice", "ad", "nav", "aside", "form") if rng.random() < 0.45]
-    after = [k for k in ("ad", "comments", "aside", "notice", "form", "footer") if rng.random() < 0.5]
+    before = [k for k in ("nav", "notice", "ad", "nav", "aside", "form") if not bare and rng.random() < 0.45]
+    after = [k for k in ("ad", "comments", "aside", "notice", "form", "footer") if not bare and rng.random() < 0.5]
     for kind in before:
         around(kind, body)
     own = (*body, *names(ARTICLE[rng.integers(len(ARTICLE))]))
