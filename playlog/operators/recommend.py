@@ -70,7 +70,11 @@ def song_recommendations(
     song_count = songs.count()
     ratings = (
         counts.join(users, USER)
-        .join(songs, [ARTIST, TRACK], "inner")
+        # Plays without an artist or track name are songs of their own.
+        .join(
+            songs.withColumnsRenamed({ARTIST: "_artist", TRACK: "_track"}),
+            F.col(ARTIST).eqNullSafe(F.col("_artist")) & F.col(TRACK).eqNullSafe(F.col("_track")),
+        )
         .select("uid", "sid", F.log1p("plays").alias("rating"))
         .checkpoint(eager=True)
     )

@@ -32,7 +32,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -161,7 +160,6 @@ def session_spans(
     plays: DataFrame,
     gap_us: int = SESSION_GAP_US,
     bucket_us: int = DEFAULT_BUCKET_US,
-    keep_fragments: bool = True,
 ) -> DataFrame:
     """Every session's bounds and plays without labelling the plays:
     user_id, session_start, session_end, play_count, duration_ms.
@@ -172,8 +170,7 @@ def session_spans(
     of each bucket can continue into a neighbouring bucket, so just those --
     at most two rows per active bucket of a user -- are stitched along the
     user's time line. The plays are shuffled and sorted once, on (user,
-    bucket), when ``keep_fragments`` keeps the fragments between the two uses;
-    callers that run many small plans (one per micro-batch) turn it off.
+    bucket).
     """
     _check_widths({"gap": gap_us}, bucket_us)
     timed = bucketed_plays(plays, bucket_us).select(USER, _BUCKET, _US)
@@ -188,11 +185,8 @@ def session_spans(
     )
     whole_bucket = Window.partitionBy(USER, _BUCKET)
     fragments = fragments.withColumn("_frags", F.max("_frag").over(whole_bucket))
-    # Fragments feed both the finished sessions and the stitching; keeping
-    # them (they are about as many as sessions, far fewer than plays) lets the
-    # plays be sorted once. Lost blocks are recomputed from the plays.
-    if keep_fragments:
-        fragments = fragments.persist(StorageLevel.MEMORY_AND_DISK)
+    # Fragments feed both the finished sessions and the stitching. They are not
+    # cached: a cache would outlive the query and hide plays that land later.
     edge = (F.col("_frag") == 1) | (F.col("_frag") == F.col("_frags"))
 
     inner = fragments.where(~edge).select(USER, "_first", "_last", "_plays")
@@ -408,7 +402,7 @@ def merge_sessions(
     intervals per user, so that window holds a few rows per user and batch;
     untouched sessions are carried over unchanged.
     """
-    new = session_spans(plays, gap_us, keep_fragments=False).select(
+    new = session_spans(plays, gap_us).select(
         USER,
         F.unix_micros("session_start").alias("_start"),
         F.unix_micros("session_end").alias("_end"),

@@ -1,5 +1,5 @@
-"""The three jobs on small hand-built inputs: the sample log file, the
-distinct-songs, popularity and session fixtures, and edge cases."""
+"""The three jobs on small made-up inputs: from file to file, by rule, and at
+the edges of what a session is."""
 
 from __future__ import annotations
 
@@ -14,14 +14,13 @@ from playlog.operators import ranking, sessions, songs
 from playlog.plans import batch, jobs
 from playlog.sources.sinks import csv_lines
 
-# Made-up sample log: four plays of two users; the UUIDs are placeholders.
-SAMPLE_LINES = [
-    "user_000001\t2009-05-04T13:42:11Z\t00000000-0000-0000-0000-000000000001\t坂本龍一\t\tMc1 (Live_2009_4_15)",
-    "user_000001\t2009-05-04T13:32:44Z\t00000000-0000-0000-0000-000000000002\tThe Young Lovers"
-    "\t00000000-0000-0000-0000-000000000003\tHow Lonely Does It Get",
-    "user_000001\t2009-05-02T14:30:56Z\t\tRocket Empire\t\tSimmer Down Jammie",
-    "user_000002\t2009-05-03T13:32:44Z\t00000000-0000-0000-0000-000000000002\tThe Young Lovers"
-    "\t00000000-0000-0000-0000-000000000003\tHow Lonely Does It Get",
+# A log made up for these tests: one song under two users, a name with an accent
+# and brackets, and a play that is 84 minutes after the one before.
+LOG_LINES = [
+    "ben\t2008-03-02T07:05:00Z\t\tNorth Pier\t\tTide Table",
+    "ana\t2008-03-01T21:40:00Z\t\tNorth Pier\t\tTide Table",
+    "ana\t2008-03-01T20:15:30Z\t\tÉcole du Soir\t\tLanterne (acoustique)",
+    "ana\t2008-03-01T20:00:00Z\t11111111-2222-3333-4444-555555555555\tNorth Pier\t\tTide Table",
 ]
 
 
@@ -40,120 +39,104 @@ def output_lines(path):
 
 
 @pytest.fixture()
-def sample_file(tmp_path):
-    path = tmp_path / "tracks-sample.tsv"
-    path.write_text("\n".join(SAMPLE_LINES), encoding="utf-8")
+def log_file(tmp_path):
+    path = tmp_path / "log.tsv"
+    path.write_text("\n".join(LOG_LINES), encoding="utf-8")
     return str(path)
 
 
 @pytest.mark.parametrize("validated", [False, True])
-def test_distinct_songs_job_on_sample(spark, sample_file, tmp_path, validated):
+def test_distinct_songs_job_on_a_file(spark, log_file, tmp_path, validated):
     out = str(tmp_path / "out")
-    jobs.distinct_songs_by_user_job(spark, sample_file, out, validated=validated)
-    assert output_lines(out) == ["user_000001,3", "user_000002,1"]
+    jobs.distinct_songs_by_user_job(spark, log_file, out, validated=validated)
+    assert output_lines(out) == ["ana,2", "ben,1"]
 
 
 @pytest.mark.parametrize("validated", [False, True])
-def test_popular_songs_job_on_sample(spark, sample_file, tmp_path, validated):
+def test_popular_songs_job_on_a_file(spark, log_file, tmp_path, validated):
     out = str(tmp_path / "out")
-    jobs.popular_songs_job(spark, sample_file, out, n=1, validated=validated)
-    assert output_lines(out) == ["The Young Lovers,How Lonely Does It Get,2"]
+    jobs.popular_songs_job(spark, log_file, out, n=1, validated=validated)
+    assert output_lines(out) == ["North Pier,Tide Table,3"]
 
 
-def test_longest_sessions_job_on_sample_csv(spark, sample_file, tmp_path):
+def test_longest_sessions_job_on_a_file_csv(spark, log_file, tmp_path):
     out = str(tmp_path / "out")
-    jobs.longest_sessions_job(spark, sample_file, out, n=1)
+    jobs.longest_sessions_job(spark, log_file, out, n=1)
     assert output_lines(out) == [
-        'user_000001,2009-05-04T13:32:44.000Z,2009-05-04T13:42:11.000Z,'
-        '"([The Young Lovers,How Lonely Does It Get], [坂本龍一,Mc1 (Live_2009_4_15)])"'
+        'ana,2008-03-01T20:00:00.000Z,2008-03-01T20:15:30.000Z,'
+        '"([North Pier,Tide Table], [École du Soir,Lanterne (acoustique)])"'
     ]
 
 
-def test_longest_sessions_job_on_sample_text(spark, sample_file, tmp_path):
+def test_longest_sessions_job_on_a_file_text(spark, log_file, tmp_path):
     out = str(tmp_path / "out")
-    jobs.longest_sessions_job(spark, sample_file, out, n=1, validated=True)
+    jobs.longest_sessions_job(spark, log_file, out, n=1, validated=True)
     assert output_lines(out) == [
-        "user_000001,2009-05-04 13:32:44.0,2009-05-04 13:42:11.0,"
-        "([The Young Lovers,How Lonely Does It Get], [坂本龍一,Mc1 (Live_2009_4_15)])"
+        "ana,2008-03-01 20:00:00.0,2008-03-01 20:15:30.0,"
+        "([North Pier,Tide Table], [École du Soir,Lanterne (acoustique)])"
     ]
 
 
-def test_job_refuses_existing_output(spark, sample_file, tmp_path):
+def test_job_refuses_existing_output(spark, log_file, tmp_path):
     out = tmp_path / "out"
     out.mkdir()
     (out / "keep.txt").write_text("untouched")
     with pytest.raises(Exception):
-        jobs.popular_songs_job(spark, sample_file, str(out), n=1)
+        jobs.popular_songs_job(spark, log_file, str(out), n=1)
     assert sorted(os.listdir(out)) == ["keep.txt"]
     assert (out / "keep.txt").read_text() == "untouched"
 
 
-def test_distinct_songs_fixture(spark):
-    # Made-up plays: a repeat listen and a second user.
+def test_distinct_songs_count_artist_and_title(spark):
+    # Made up: the same title by two artists, one play repeated, one untimed.
     plays = plays_of(
         spark,
         [
-            ("user_000001", 1, "Rocket Empire", "Simmer Down Jammie"),
-            ("user_000001", 2, "Rocket Empire", "Simmer Down Jammie"),
-            ("user_000001", 3, "Bombay Bicycle Club", "You Already Know (Feat. Kathryn Williams)"),
-            ("user_000002", 2, "Some artist", "Strings attached"),
+            ("eva", 70, "Quarry", "Opening"),
+            ("eva", 80, "Quarry", "Opening"),
+            ("eva", 90, "Mill Race", "Opening"),
+            ("eva", None, "Mill Race", "Closing"),
+            ("fay", 75, "Quarry", "Opening"),
         ],
     )
-    got = sorted(tuple(r) for r in songs.distinct_songs_by_user(plays).collect())
-    assert got == [("user_000001", 2), ("user_000002", 1)]
+    assert sorted(tuple(r) for r in songs.distinct_songs_by_user(plays).collect()) == [("eva", 3), ("fay", 1)]
 
 
-def test_popular_songs_fixture(spark):
-    # Made-up plays of three songs by four users.
-    plays = plays_of(
-        spark,
-        [
-            ("user_000001", 1, "Artist 1", "Song 1"),
-            ("user_000002", 2, "Artist 2", "Song 2"),
-            ("user_000003", 3, "Artist 3", "Song 3"),
-            ("user_000001", 4, "Artist 1", "Song 1"),
-            ("user_000002", 5, "Artist 2", "Song 2"),
-            ("user_000004", 6, "Artist 1", "Song 1"),
-        ],
-    )
+def test_popular_songs_count_all_users(spark):
+    # Made up: four plays of one song, two of another, one of a third.
+    heard = {("Quarry", "Opening"): "eefg", ("Mill Race", "Sluice"): "ff", ("Mill Race", "Weir"): "g"}
+    plays = plays_of(spark, [(user, i, *song) for song, users in heard.items() for i, user in enumerate(users)])
     got = [tuple(r) for r in songs.popular_songs(plays, 2).collect()]
-    assert got == [("Artist 1", "Song 1", 3), ("Artist 2", "Song 2", 2)]
+    assert got == [("Quarry", "Opening", 4), ("Mill Race", "Sluice", 2)]
 
 
-# Made-up plays of five users, with gaps of exactly 20 minutes and 20 minutes
-# plus one millisecond, dense sessions and isolated plays.
+# Made-up plays. kim's second play comes exactly 20 minutes after the first and
+# the third one 20 minutes and 1 ms after that; lou's lie within 7 ms; max plays
+# one song at a time; nia's last play misses the session by 1 ms.
 SESSION_ROWS = [
-    ("user_1", 10000000, "Artist 1", "Song 1"),
-    ("user_1", 11200001, "Artist 1", "Song 2"),
-    ("user_1", 12400001, "Artist 1", "Song 3"),
-    ("user_1", 13577000, "Artist 1", "Song 4"),
-    ("user_1", 18100000, "Artist 1", "Song 5"),
-    ("user_2", 2, "Artist 2", "Song 2"),
-    ("user_2", 5, "Artist 2", "Song 2"),
-    ("user_2", 9, "Artist 2", "Song 2"),
-    ("user_3", 3, "Artist 3", "Song 3"),
-    ("user_3", 8, "Artist 3", "Song 3"),
-    ("user_4", 6, "Artist 4", "Song 1"),
-    ("user_4", 7, "Artist 4", "Song 9"),
-    ("user_4", 10, "Artist 2", "Song 2"),
-    ("user_4", 11, "Artist 3", "Song 14"),
-    ("user_5", 50000000, "Artist 5", "Song 1"),
-    ("user_5", 50800000, "Artist 6", "Song 8"),
-    ("user_5", 51800000, "Artist 7", "Song 3"),
-    ("user_5", 52800000, "Artist 3", "Song 15"),
-    ("user_5", 60000000, "Artist 1", "Song 6"),
-    ("user_5", 60547000, "Artist 9", "Song 5"),
+    ("kim", 1_000_000, "Quarry", "Opening"),
+    ("kim", 2_200_000, "Quarry", "Ledge"),
+    ("kim", 3_400_001, "Mill Race", "Weir"),
+    ("kim", 3_700_001, "Quarry", "Opening"),
+    ("lou", 500, "Mill Race", "Weir"),
+    ("lou", 503, "Mill Race", "Weir"),
+    ("lou", 507, "Mill Race", "Sluice"),
+    ("max", 9_000_000, "Quarry", "Ledge"),
+    ("max", 20_000_000, "Quarry", "Ledge"),
+    ("nia", 10_000, "Quarry", "Ledge"),
+    ("nia", 910_000, "Mill Race", "Sluice"),
+    ("nia", 2_010_000, "Quarry", "Opening"),
+    ("nia", 3_210_001, "Mill Race", "Weir"),
 ]
 
 ALL_SESSIONS = [
-    ("user_5", 50000000, 52800000, "([Artist 5,Song 1], [Artist 6,Song 8], [Artist 7,Song 3], [Artist 3,Song 15])"),
-    ("user_1", 11200001, 13577000, "([Artist 1,Song 2], [Artist 1,Song 3], [Artist 1,Song 4])"),
-    ("user_5", 60000000, 60547000, "([Artist 1,Song 6], [Artist 9,Song 5])"),
-    ("user_2", 2, 9, "([Artist 2,Song 2], [Artist 2,Song 2], [Artist 2,Song 2])"),
-    ("user_3", 3, 8, "([Artist 3,Song 3], [Artist 3,Song 3])"),
-    ("user_4", 6, 11, "([Artist 4,Song 1], [Artist 4,Song 9], [Artist 2,Song 2], [Artist 3,Song 14])"),
-    ("user_1", 10000000, 10000000, "([Artist 1,Song 1])"),
-    ("user_1", 18100000, 18100000, "([Artist 1,Song 5])"),
+    ("nia", 10_000, 2_010_000, "([Quarry,Ledge], [Mill Race,Sluice], [Quarry,Opening])"),
+    ("kim", 1_000_000, 2_200_000, "([Quarry,Opening], [Quarry,Ledge])"),
+    ("kim", 3_400_001, 3_700_001, "([Mill Race,Weir], [Quarry,Opening])"),
+    ("lou", 500, 507, "([Mill Race,Weir], [Mill Race,Weir], [Mill Race,Sluice])"),
+    ("max", 9_000_000, 9_000_000, "([Quarry,Ledge])"),
+    ("max", 20_000_000, 20_000_000, "([Quarry,Ledge])"),
+    ("nia", 3_210_001, 3_210_001, "([Mill Race,Weir])"),
 ]
 
 
@@ -174,7 +157,7 @@ def test_session_fixture_all_sessions(spark, bucket_us):
     assert as_millis(got) == ALL_SESSIONS
 
 
-@pytest.mark.parametrize("n", [0, 1, 2, 4, 8, 20])
+@pytest.mark.parametrize("n", [0, 1, 3, 7, 20])
 def test_longest_sessions_fixture(spark, n):
     plays = plays_of(spark, SESSION_ROWS)
     assert as_millis(ranking.longest_sessions(plays, n)) == ALL_SESSIONS[:n]
@@ -182,7 +165,7 @@ def test_longest_sessions_fixture(spark, n):
 
 def test_longest_spanning_sessions_drop_instants(spark):
     plays = plays_of(spark, SESSION_ROWS)
-    assert as_millis(ranking.longest_spanning_sessions(plays, 10)) == ALL_SESSIONS[:6]
+    assert as_millis(ranking.longest_spanning_sessions(plays, 10)) == ALL_SESSIONS[:4]
 
 
 def test_negative_n_is_an_error(spark):

@@ -91,3 +91,13 @@ def test_session_window_agrees(spark):
     ).drop("session_window")
     theirs = sorted(tuple(r) for r in windowed.collect())
     assert ours == theirs
+
+
+def test_sessions_see_plays_that_land_later(spark, tmp_path):
+    path = str(tmp_path / "log")
+    plays = "select 'ida' user_id, timestamp_seconds({}) played_on, 'Quarry' artist_name, 'Ledge' track_name"
+    for landed, seconds in enumerate((100, 200), 1):
+        spark.sql(plays.format(seconds)).write.mode("append").parquet(path)
+        found = sessions.session_spans(spark.read.parquet(path)).collect()
+        assert [r["play_count"] for r in found] == [landed]
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
