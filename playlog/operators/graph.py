@@ -2,20 +2,20 @@
 song-to-song transitions (PageRank with uniform teleport and uniform jumps
 from songs nothing follows).
 
-The transition graph is saved once to the shared checkpoint folder, keyed by
-integer node ids and partitioned by source. Each power-iteration step is one
-join of the edges with the current scores (broadcast when the number of
-songs is below a fixed bound) and one aggregate by song, which also carries
-each song's previous score and its dangling flag. The
-scores -- one row per song -- are saved with a reliable checkpoint after
-every step, which keeps the plan from growing with the number of steps and
-lets a lost executor recompute only the current step. The Spark driver reads
-two numbers per step: the jump mass of songs without successors and the L1
-change, which decides convergence.
+Up to a common factor the scores solve ``x = 1 + damping * inflow(x)``: jumps
+from songs without successors raise all scores alike. So one step is a join of
+the edges with the current values and one aggregate by song, and needs no number
+from the step before. A song nothing flows into keeps the value 1 and has no row.
+
+The edges are partitioned by source once and kept that way. Several steps run
+as one job, whose result -- one row per song -- is saved to the shared
+checkpoint folder, so that the plan stays short and a lost executor costs those
+steps at most.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,86 +23,69 @@ from playlog.operators.approx import decode_song_key, song_key
 from playlog.schema import ARTIST, TRACK
 from playlog.session import checkpoint_dir
 
-# Largest number of songs whose scores are broadcast to every task in each
-# step (two doubles and a long per song); larger graphs join by shuffle.
-BROADCAST_NODE_LIMIT = 2_000_000
+STEPS_PER_JOB = 10
+
+
+def _step(edges: DataFrame, values: DataFrame, damping: float) -> DataFrame:
+    """One more step of ``x = 1 + damping * inflow(x)``."""
+    inflow = F.sum(F.col("p") * F.coalesce("value", F.lit(1.0)))
+    at_source = values.withColumnRenamed("node", "src")
+    return edges.join(at_source, "src", "left").groupBy(F.col("dst").alias("node")).agg(
+        (1.0 + damping * inflow).alias("value")
+    )
+
+
+def _solve(edges: DataFrame, damping: float, rel_tol: float) -> DataFrame:
+    """Values (node, value) of all songs with inflow. Values only grow. When none
+    grows by more than ``rel_tol`` over a job's steps, each is within about that
+    share of its limit, because limits are at least 1."""
+    values = edges.select(F.col("dst").alias("node")).distinct().withColumn("value", F.lit(1.0))
+    while True:
+        before = values
+        for _ in range(STEPS_PER_JOB):
+            values = _step(edges, values, damping)
+        values = values.checkpoint()
+        growth = F.max(F.col("value") - F.col("_before"))
+        grown = values.join(before.withColumnRenamed("value", "_before"), "node").agg(growth).first()[0]
+        if grown is None or grown <= rel_tol:
+            return values
 
 
-def transition_rank(
-    transitions: DataFrame,
-    damping: float = 0.85,
-    rel_tol: float = 5e-5,
-    max_iter: int = 500,
-) -> DataFrame:
+def transition_rank(transitions: DataFrame, damping: float = 0.85, rel_tol: float = 5e-5) -> DataFrame:
     """Scores (artist_name, track_name, score) summing to 1 over every song at
-    either end of a transition, each within ``rel_tol`` of the exact solution
-    relative to the smallest possible score."""
+    either end of a transition, each within ``rel_tol`` of the exact solution.
+
+    ``damping`` lies between 0 and 1; the steps needed grow with the logarithm
+    of the number of songs at most."""
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, got {damping}")
     spark = transitions.sparkSession
     checkpoint_dir(spark)
-    src = song_key("from_artist", "from_track")
-    dst = song_key("to_artist", "to_track")
-    weight = F.col("transitions").cast("double").alias("w")
-    keyed = transitions.select(src.alias("src_key"), dst.alias("dst_key"), weight)
-
-    keys = keyed.select(F.col("src_key").alias("key")).union(keyed.select(F.col("dst_key").alias("key"))).distinct()
-    nodes = keys.withColumn("node", F.xxhash64("key"))
-    out_weight = keyed.groupBy("src_key").agg(F.sum("w").alias("out_w"))
-    nodes = (
-        nodes.join(out_weight, nodes["key"] == out_weight["src_key"], "left")
-        .select("key", "node", F.col("out_w").isNull().alias("dangling"))
-        .checkpoint(eager=True)
-    )
-    count = nodes.count()
-    if count == 0:
-        return spark.createDataFrame([], f"{ARTIST} string, {TRACK} string, score double")
-    if nodes.select("node").distinct().count() != count:
+    keyed = transitions.select(
+        song_key("from_artist", "from_track").alias("src_key"),
+        song_key("to_artist", "to_track").alias("dst_key"),
+        F.col("transitions").cast("double").alias("w"),
+    ).checkpoint()
+    keys = keyed.select(F.explode(F.array("src_key", "dst_key")).alias("key")).distinct()
+    songs = keys.withColumn("node", F.xxhash64("key")).checkpoint()
+    count, ids = songs.agg(F.count(F.lit(1)), F.count_distinct("node")).first()
+    if ids != count:
         raise RuntimeError("node id collision; cannot rank")
 
-    ids = nodes.select("key", "node")
+    out_weight = keyed.groupBy("src_key").agg(F.sum("w").alias("out_w"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = (
         keyed.join(out_weight, "src_key")
-        .select("src_key", "dst_key", (F.col("w") / F.col("out_w")).alias("p"))
-        .join(ids.withColumnRenamed("key", "src_key").withColumnRenamed("node", "src"), "src_key")
-        .join(ids.withColumnRenamed("key", "dst_key").withColumnRenamed("node", "dst"), "dst_key")
-        .select("src", "dst", "p")
-        .repartition("src")
-        .checkpoint(eager=True)
+        .select(F.xxhash64("src_key").alias("src"), F.xxhash64("dst_key").alias("dst"), (F.col("w") / F.col("out_w")).alias("p"))
+        .repartition(partitions, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    try:
+        values = _solve(edges, damping, rel_tol)
+    finally:
+        edges.unpersist()
 
-    teleport = (1.0 - damping) / count
-    scores = nodes.select("node", "dangling", F.lit(1.0 / count).alias("score"))
-    tolerance = rel_tol * teleport / (damping / (1.0 - damping))
-    jump = scores.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    small = count <= BROADCAST_NODE_LIMIT
-    for _ in range(max_iter):
-        sources = scores.select(F.col("node").alias("src"), "score")
-        # Inflow along every edge, plus one zero-inflow row per song carrying
-        # its previous score: a single aggregate by song yields the new score
-        # of every song, including those nothing flows into.
-        inflow = edges.join(F.broadcast(sources) if small else sources, "src").select(
-            F.col("dst").alias("node"),
-            F.lit(None).cast("boolean").alias("dangling"),
-            F.lit(None).cast("double").alias("old"),
-            (F.col("score") * F.col("p")).alias("inflow"),
-        )
-        carried = scores.select("node", "dangling", F.col("score").alias("old"), F.lit(0.0).alias("inflow"))
-        base = teleport + damping * jump / count
-        updated = (
-            carried.unionByName(inflow)
-            .groupBy("node")
-            .agg(F.max("dangling").alias("dangling"), F.max("old").alias("old"), F.sum("inflow").alias("inflow"))
-            .select("node", "dangling", "old", (F.lit(base) + damping * F.col("inflow")).alias("score"))
-        )
-        updated = updated.checkpoint(eager=True)
-        change, jump = updated.agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))),
-            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)),
-        ).first()
-        scores = updated.select("node", "dangling", "score")
-        if change <= tolerance:
-            break
-
+    scored = songs.join(values, "node", "left").select("key", F.coalesce("value", F.lit(1.0)).alias("value"))
+    total = scored.agg(F.sum("value")).first()[0]
     artist, track = decode_song_key("key")
-    named = scores.join(ids, "node").select(artist.alias(ARTIST), track.alias(TRACK), "score")
-    total = scores.agg(F.sum("score")).first()[0]
-    return named.select(ARTIST, TRACK, (F.col("score") / F.lit(total)).alias("score"))
+    return scored.select(artist.alias(ARTIST), track.alias(TRACK), (F.col("value") / F.lit(total)).alias("score"))

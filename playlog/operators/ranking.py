@@ -2,9 +2,7 @@
 
 The longest-sessions report ranks on session bounds alone -- cheap partial
 aggregates -- and only then fetches the songs of the ``n`` winners, so the
-song lists of all other sessions are never built. The winners are at most
-``n`` small rows; they are broadcast when ``n`` is below a fixed bound and
-joined by (user, session) otherwise.
+song lists of all other sessions are never built.
 """
 
 from __future__ import annotations
@@ -23,85 +21,45 @@ from playlog.operators.sessions import (
 )
 from playlog.operators.topk import check_n, top_n, top_n_per_group
 from playlog.schema import ARTIST, DEFAULT_BUCKET_US, PLAYED_ON, SESSION_GAP_US, TRACK, USER
-from playlog.session import checkpoint_dir
 
-# Largest number of ranked sessions whose bounds are broadcast to every task
-# to fetch their songs; above it the songs are fetched by a shuffle join.
-BROADCAST_SESSION_LIMIT = 100_000
+DAY_US = 86_400_000_000
+
 
 def longest_order() -> tuple:
     """Sessions by elapsed time descending, then user and start ascending."""
     return (F.col("duration_ms").desc(), F.col(USER).asc(), F.col("session_start").asc())
 
 
-def with_tracks(plays: DataFrame, ranked: DataFrame, n: int) -> DataFrame:
+def with_tracks(plays: DataFrame, ranked: DataFrame) -> DataFrame:
     """Attach to each ranked session (user_id, session_start, session_end,
     ...) the songs it holds, in play order, as ``tracks``.
 
     A user's plays inside a session's bounds are exactly that session's plays.
-    Up to the broadcast bound the ranked sessions are broadcast and matched
-    on the user plus the time range, and the plays are first narrowed to the
-    winners' users and time span by filters pushed into the scan; above it each session is listed under
-    every day bucket it spans and joined with the plays on (user, day), so a
-    heavy user's plays are spread over many tasks."""
+    Each session is listed under every day it touches and joined with the plays
+    on (user, day), so a heavy user's plays are spread over many tasks. The
+    sessions come from a top n, whose size Spark knows: it broadcasts them when
+    they are below its threshold and shuffles them otherwise."""
     keys = ranked.columns
-    timed = timed_plays(plays)
-    if n <= BROADCAST_SESSION_LIMIT:
-        # The ranked sessions -- at most n rows -- are saved once; their users
-        # and overall time range then become literal filters that reach the
-        # Parquet scan, so only row groups that can hold a winner's plays are
-        # read a second time.
-        checkpoint_dir(ranked.sparkSession)
-        winners = ranked.checkpoint(eager=True)
-        users, lo, hi = winners.agg(
-            F.collect_set(USER), F.min(F.unix_micros("session_start")), F.max(F.unix_micros("session_end"))
-        ).first()
-        if lo is not None:
-            timed = timed.where(
-                F.col(USER).isin(sorted(users))
-                & (F.col(PLAYED_ON) >= F.timestamp_micros(F.lit(lo)))
-                & (F.col(PLAYED_ON) <= F.timestamp_micros(F.lit(hi)))
-            )
-        timed = timed.alias("p")
-        top = F.broadcast(winners.alias("r"))
-        cond = F.col(f"p.{USER}") == F.col(f"r.{USER}")
-    else:
-        day = 86_400_000_000
-        spans = ranked.withColumn(
-            "_day",
-            F.explode(
-                F.sequence(
-                    time_bucket(F.unix_micros("session_start"), day), time_bucket(F.unix_micros("session_end"), day)
-                )
-            ),
-        )
-        top = spans.alias("r")
-        timed = timed.withColumn("_day", time_bucket(F.unix_micros(PLAYED_ON), day)).alias("p")
-        cond = (F.col(f"p.{USER}") == F.col(f"r.{USER}")) & (F.col("p._day") == F.col("r._day"))
+    days = F.sequence(
+        time_bucket(F.unix_micros("session_start"), DAY_US), time_bucket(F.unix_micros("session_end"), DAY_US)
+    )
+    top = ranked.withColumn("_day", F.explode(days)).alias("r")
+    timed = timed_plays(plays).withColumn("_day", time_bucket(F.unix_micros(PLAYED_ON), DAY_US)).alias("p")
     played = F.col(f"p.{PLAYED_ON}")
-    cond = cond & (played >= F.col("r.session_start")) & (played <= F.col("r.session_end"))
-    members = top.join(timed, cond).select(
+    same_day = (F.col(f"p.{USER}") == F.col(f"r.{USER}")) & (F.col("p._day") == F.col("r._day"))
+    inside = (played >= F.col("r.session_start")) & (played <= F.col("r.session_end"))
+    members = top.join(timed, same_day & inside).select(
         *[F.col(f"r.{c}").alias(c) for c in keys],
         *[F.col(f"p.{c}").alias(c) for c in (PLAYED_ON, ARTIST, TRACK)],
     )
     return members.groupBy(*keys).agg(ordered_tracks().alias("tracks"))
 
 
-def ordered_result(df: DataFrame, n: int, order: tuple) -> DataFrame:
-    """Sort a result of at most ``n`` rows. Below the broadcast bound the rows
-    are gathered into one partition and sorted there, which skips the sampling
-    pass of a range-partitioned global sort."""
-    if n <= BROADCAST_SESSION_LIMIT:
-        return df.repartition(1).sortWithinPartitions(*order)
-    return df.orderBy(*order)
-
-
 def _report(plays: DataFrame, sessions: DataFrame, n: int) -> DataFrame:
-    top = top_n(sessions, n, longest_order())
-    rendered = with_tracks(plays, top, n).select(
+    rendered = with_tracks(plays, top_n(sessions, n, longest_order())).select(
         USER, "session_start", "session_end", render_tracks("tracks").alias("tracks"), "duration_ms"
     )
-    return ordered_result(rendered, n, longest_order()).drop("duration_ms")
+    return rendered.orderBy(*longest_order()).drop("duration_ms")
 
 
 def longest_sessions(plays: DataFrame, n: int, gap_us: int = SESSION_GAP_US) -> DataFrame:
@@ -121,8 +79,7 @@ def longest_spanning_sessions(plays: DataFrame, n: int, gap_us: int = SESSION_GA
 def top_by_duration(sessions: DataFrame, n: int) -> DataFrame:
     """The ``n`` sessions with the longest elapsed time, ties by user and
     start, as the session rows themselves."""
-    check_n(n)
-    return ordered_result(top_n(sessions, n, longest_order()), n, longest_order())
+    return top_n(sessions, n, longest_order())
 
 
 def busiest_sessions(plays: DataFrame, n: int, gap_us: int = SESSION_GAP_US) -> DataFrame:

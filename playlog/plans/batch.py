@@ -1,8 +1,13 @@
 """Batch queries over a folder of tables.
 
 Every function takes a session and the folder holding ``play_log.parquet``,
-``play_lines.parquet`` and ``play_stream.parquet`` and returns a lazy
-DataFrame: nothing runs until the caller acts on it.
+``play_lines.parquet`` and ``play_stream.parquet`` and returns a DataFrame.
+
+Jobs and exports also write their answer as text files to ``output_path``, a
+folder that must not exist yet; without one they take a fresh folder below
+``spark.checkpoint.dir``. They, the ranking by transitions, the approximate
+song ranking, the recommendations and the load of raw lines run when called;
+all other queries run once the caller acts on the result.
 """
 
 from __future__ import annotations
@@ -12,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from playlog.functions.columns import render_tracks
 from playlog.operators import approx, calendar, graph, quality, ranking, recommend, sessions, songs
 from playlog.schema import DEFAULT_TOP_SESSIONS, DEFAULT_TOP_SONGS, PLAY_COLUMNS
-from playlog.session import checkpoint_dir
 from playlog.plans import ingest
+from playlog.plans.jobs import write_answer
+from playlog.session import checkpoint_dir, scratch_path
 from playlog.sources import lines as raw
 from playlog.sources import sinks
 from playlog.sources.tables import read_play_lines, read_play_log, read_play_stream
@@ -22,24 +28,36 @@ from playlog.sources.tables import read_play_lines, read_play_log, read_play_str
 # Jobs over the typed play log.
 
 
-def distinct_songs_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_songs_by_user(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Per user, the number of different songs played."""
-    return songs.distinct_songs_by_user(read_play_log(spark, tables_dir))
+    answer = songs.distinct_songs_by_user(read_play_log(spark, tables_dir))
+    return write_answer(answer, output_path or scratch_path(spark, "distinct_songs_by_user"), sinks.write_csv)
 
 
-def popular_songs(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SONGS) -> DataFrame:
+def popular_songs(
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SONGS, output_path: str | None = None
+) -> DataFrame:
     """The ``n`` most played songs with their play counts."""
-    return songs.popular_songs(read_play_log(spark, tables_dir), n)
+    answer = songs.popular_songs(read_play_log(spark, tables_dir), n)
+    return write_answer(answer, output_path or scratch_path(spark, "popular_songs"), sinks.write_csv)
 
 
-def longest_sessions(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SESSIONS) -> DataFrame:
+def longest_sessions(
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SESSIONS, output_path: str | None = None
+) -> DataFrame:
     """The ``n`` longest sessions with their songs in play order."""
-    return ranking.longest_sessions(read_play_log(spark, tables_dir), n)
+    answer = ranking.longest_sessions(read_play_log(spark, tables_dir), n)
+    return write_answer(answer, output_path or scratch_path(spark, "longest_sessions"), sinks.write_csv)
 
 
-def longest_spanning_sessions(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SESSIONS) -> DataFrame:
+def longest_spanning_sessions(
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SESSIONS, output_path: str | None = None
+) -> DataFrame:
     """The ``n`` longest sessions that span some time."""
-    return ranking.longest_spanning_sessions(read_play_log(spark, tables_dir), n)
+    answer = ranking.longest_spanning_sessions(read_play_log(spark, tables_dir), n)
+    return write_answer(answer, output_path or scratch_path(spark, "longest_spanning_sessions"), sinks.write_csv)
 
 
 # Session building blocks.
@@ -184,17 +202,21 @@ def play_log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.play_log_quality_report(read_play_log(spark, tables_dir))
 
 
-# Exports of the typed play log, as the lines the writers produce.
+# Exports of the typed play log; the lines written are returned.
 
 
-def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sink_csv(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The play log as headerless CSV lines."""
-    return sinks.csv_lines(read_play_log(spark, tables_dir))
+    lines = sinks.csv_lines(read_play_log(spark, tables_dir))
+    sinks.write_lines(lines, output_path or scratch_path(spark, "sink_csv"))
+    return lines
 
 
-def sink_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sink_text(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The play log as plain comma-joined lines."""
-    return sinks.text_lines(read_play_log(spark, tables_dir))
+    lines = sinks.text_lines(read_play_log(spark, tables_dir))
+    sinks.write_lines(lines, output_path or scratch_path(spark, "sink_text"))
+    return lines
 
 
 # Ingest of raw landed lines.
@@ -225,19 +247,28 @@ def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame
     return raw.quarantine_rejected_lines(read_play_lines(spark, tables_dir))
 
 
-def distinct_songs_by_user_validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_songs_by_user_validated(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None
+) -> DataFrame:
     """Distinct songs per user from raw lines through validating ingest."""
-    return songs.distinct_songs_by_user(raw.scan_tsv_validated(read_play_lines(spark, tables_dir)))
+    answer = songs.distinct_songs_by_user(raw.scan_tsv_validated(read_play_lines(spark, tables_dir)))
+    return write_answer(answer, output_path or scratch_path(spark, "distinct_songs_by_user_validated"), sinks.write_text)
 
 
-def popular_songs_validated(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SONGS) -> DataFrame:
+def popular_songs_validated(
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SONGS, output_path: str | None = None
+) -> DataFrame:
     """The ``n`` most played songs from raw lines through validating ingest."""
-    return songs.popular_songs(raw.scan_tsv_validated(read_play_lines(spark, tables_dir)), n)
+    answer = songs.popular_songs(raw.scan_tsv_validated(read_play_lines(spark, tables_dir)), n)
+    return write_answer(answer, output_path or scratch_path(spark, "popular_songs_validated"), sinks.write_text)
 
 
-def longest_sessions_validated(spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SESSIONS) -> DataFrame:
+def longest_sessions_validated(
+    spark: SparkSession, tables_dir: str, n: int = DEFAULT_TOP_SESSIONS, output_path: str | None = None
+) -> DataFrame:
     """The ``n`` longest sessions from raw lines through validating ingest."""
-    return ranking.longest_sessions(raw.scan_tsv_validated(read_play_lines(spark, tables_dir)), n)
+    answer = ranking.longest_sessions(raw.scan_tsv_validated(read_play_lines(spark, tables_dir)), n)
+    return write_answer(answer, output_path or scratch_path(spark, "longest_sessions_validated"), sinks.write_text)
 
 
 # Approximate answers with bounded memory.

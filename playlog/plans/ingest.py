@@ -1,79 +1,72 @@
-"""Landing of raw log files: validated plays to a typed table, rejects to a
-quarantine, per-file counts as the job's answer.
-
-Both tables are partitioned by the landed file and written with dynamic
-partition overwrite, so loading a file again replaces exactly that file's
-rows: a rerun after a failure, or of the same files, adds no duplicates.
-Each line is classified once; the classified lines are kept with
-``MEMORY_AND_DISK`` for the two writes and the counts, and recomputed from
-their source if an executor holding them is lost.
+"""Landing of raw log files: validated plays and rejected lines in one table,
+per-file counts as the job's answer.
+
+Each load writes its own ``load=N`` folder, whatever number of files it takes,
+in a single pass over the lines; valid and rejected lines lie apart below it. A
+file's rows are those of its newest load. So loading a file again replaces its
+plays and its rejects, and a load that failed counts for nothing: Spark moves
+its files into place only when it succeeds.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.schema import ARTIST, PLAYED_ON, TRACK, USER
-from playlog.session import checkpoint_dir, scratch_path
+from playlog.session import scratch_path
 from playlog.sources import lines as raw
 from playlog.sources.tables import read_play_lines
 
-ACCEPTED_COLUMNS = (raw.LINE_ID, USER, PLAYED_ON, ARTIST, TRACK)
-REJECTED_COLUMNS = (raw.LINE_ID, raw.LINE, "reason")
+LOADED_SCHEMA = (
+    f"{raw.LINE_ID} long, {raw.FILE_NAME} string, {USER} string, {PLAYED_ON} timestamp, {ARTIST} string, "
+    f"{TRACK} string, {raw.LINE} string, reason string, accepted boolean"
+)
 
 
-def _write_by_file(df: DataFrame, path: str) -> None:
-    # No shuffle by file before writing: a single landed file may hold a large
-    # share of the lines, and each task writes its own part of every file.
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(raw.FILE_NAME)
-        .parquet(path)
+def load_play_log(lines: DataFrame, table_path: str) -> DataFrame:
+    """Load raw lines (line_id, file_name, line) and return, per file, the
+    number of lines, accepted plays and rejected lines."""
+    accepted = F.col("reason").isNull()
+    fields = {USER: F.get("_fields", F.lit(0)), PLAYED_ON: F.col(PLAYED_ON), ARTIST: F.get("_fields", F.lit(3)), TRACK: F.get("_fields", F.lit(5))}
+    rows = raw.classify_lines(lines).select(
+        raw.LINE_ID,
+        raw.FILE_NAME,
+        *[F.when(accepted, value).alias(name) for name, value in fields.items()],
+        F.when(~accepted, F.col(raw.LINE)).alias(raw.LINE),
+        "reason",
+        accepted.alias("accepted"),
+    )
+    folder = f"{table_path}/load={time.time_ns()}"
+    rows.write.partitionBy("accepted").parquet(folder)
+    written = lines.sparkSession.read.schema(LOADED_SCHEMA).parquet(folder)
+    return written.groupBy(raw.FILE_NAME).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("accepted"), 1)).alias("accepted"),
+        F.count(F.when(~F.col("accepted"), 1)).alias("rejected"),
     )
 
 
-def load_play_log(lines: DataFrame, plays_path: str, quarantine_path: str) -> DataFrame:
-    """Load raw lines (line_id, file_name, line) and return, per file, the
-    number of lines, accepted plays and rejected lines."""
-    classified = raw.classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = classified.where(F.col("reason").isNull()).select(
-            raw.LINE_ID,
-            raw.FILE_NAME,
-            F.get(F.col("_fields"), 0).alias(USER),
-            PLAYED_ON,
-            F.get(F.col("_fields"), 3).alias(ARTIST),
-            F.get(F.col("_fields"), 5).alias(TRACK),
-        )
-        rejected = classified.where(F.col("reason").isNotNull()).select(raw.LINE_ID, raw.FILE_NAME, raw.LINE, "reason")
-        _write_by_file(accepted, plays_path)
-        _write_by_file(rejected, quarantine_path)
-        counts = classified.groupBy(raw.FILE_NAME).agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
-            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-        )
-        checkpoint_dir(lines.sparkSession)
-        return counts.checkpoint(eager=True)
-    finally:
-        classified.unpersist()
-
-
-def read_loaded_plays(spark: SparkSession, plays_path: str) -> DataFrame:
+def _newest(spark: SparkSession, table_path: str, accepted: bool) -> DataFrame:
+    table = spark.read.schema(f"{LOADED_SCHEMA}, load long").parquet(table_path)
+    newest = table.groupBy(F.col(raw.FILE_NAME).alias("_file")).agg(F.max("load").alias("_load"))
+    same = F.col(raw.FILE_NAME).eqNullSafe(F.col("_file")) & (F.col("load") == F.col("_load"))
+    return table.where(F.col("accepted") == accepted).join(newest, same, "left_semi")
+
+
+def read_loaded_plays(spark: SparkSession, table_path: str) -> DataFrame:
     """The typed plays written by :func:`load_play_log`."""
-    return spark.read.parquet(plays_path).select(raw.LINE_ID, raw.FILE_NAME, *ACCEPTED_COLUMNS[1:])
+    return _newest(spark, table_path, True).select(raw.LINE_ID, raw.FILE_NAME, USER, PLAYED_ON, ARTIST, TRACK)
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """The rejected lines written by :func:`load_play_log`."""
-    return spark.read.parquet(quarantine_path).select(raw.LINE_ID, raw.FILE_NAME, raw.LINE, "reason")
+def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """The rejected lines written by :func:`load_play_log`, with the reason."""
+    return _newest(spark, table_path, False).select(raw.LINE_ID, raw.FILE_NAME, raw.LINE, "reason")
 
 
 def load_play_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the ``play_lines`` table into fresh plays and quarantine tables
-    below the shared checkpoint folder and return the per-file counts."""
-    root = scratch_path(spark, "load_play_log")
-    return load_play_log(read_play_lines(spark, tables_dir), f"{root}/plays", f"{root}/quarantine")
+    """Load the ``play_lines`` table into a fresh table below the shared
+    checkpoint folder and return the per-file counts."""
+    return load_play_log(read_play_lines(spark, tables_dir), scratch_path(spark, "load_play_log"))

@@ -14,13 +14,17 @@ previous answer.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.operators import ranking, songs
 from playlog.schema import DEFAULT_TOP_SESSIONS, DEFAULT_TOP_SONGS
+from playlog.session import checkpoint_dir
 from playlog.sources import lines as raw
 from playlog.sources.sinks import write_csv, write_text
 from playlog.sources.tables import PLAY_LOG_SCHEMA, conform
+from playlog.streaming.tables import path_exists
 
 
 def read_typed_log(spark: SparkSession, path: str, input_format: str = "tsv") -> DataFrame:
@@ -39,12 +43,21 @@ def read_validated_plays(spark: SparkSession, path: str) -> DataFrame:
     return raw.scan_tsv_validated(lines, keep=())
 
 
+def write_answer(answer: DataFrame, output_path: str, write: Callable[[DataFrame, str], None]) -> DataFrame:
+    """Write ``answer`` to the new folder ``output_path`` and return the rows
+    written. They are computed once and saved in the shared checkpoint folder.
+    An existing output folder is refused before anything runs."""
+    spark = answer.sparkSession
+    if path_exists(spark, output_path):
+        raise FileExistsError(output_path)
+    checkpoint_dir(spark)
+    saved = answer.checkpoint()
+    write(saved, output_path)
+    return saved
+
+
 def _run(result: DataFrame, output_path: str, validated: bool) -> DataFrame:
-    if validated:
-        write_text(result, output_path)
-    else:
-        write_csv(result, output_path)
-    return result
+    return write_answer(result, output_path, write_text if validated else write_csv)
 
 
 def _plays(spark: SparkSession, input_path: str, validated: bool, input_format: str) -> DataFrame:

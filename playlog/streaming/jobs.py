@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from playlog.operators.sessions import SESSION_TABLE_COLUMNS, merge_sessions
 from playlog.schema import (
@@ -36,25 +37,24 @@ from playlog.streaming import tables
 SUBMISSION_COLUMNS = ("arrived_at", USER, PLAYED_ON, ARTIST_ID, ARTIST, TRACK_ID, TRACK)
 
 
-def read_submission_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Submissions landed as Parquet files below ``landing_dir``, oldest file
-    first."""
-    return (
-        spark.readStream.schema(PLAY_STREAM_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+def _landed_files(spark: SparkSession, schema: StructType, landing_dir: str, max_files: int | None) -> DataFrame:
+    """A micro-batch takes all files landed since the last one, or the
+    ``max_files`` oldest of them. A limit that splits what landed together makes
+    late plays of its first files: leave it out where a watermark drops those."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(landing_dir)
+
 
+def read_submission_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Submissions landed as Parquet files below ``landing_dir``."""
+    return _landed_files(spark, PLAY_STREAM_SCHEMA, landing_dir, max_files_per_trigger)
 
-def read_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+
+def read_line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed log lines (line_id, file_name, line) as Parquet files."""
-    return (
-        spark.readStream.schema(PLAY_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+    return _landed_files(spark, PLAY_LINES_SCHEMA, landing_dir, max_files_per_trigger)
 
 
 def unique_submissions(submissions: DataFrame, state_horizon: str | None = None) -> DataFrame:
@@ -68,6 +68,13 @@ def unique_submissions(submissions: DataFrame, state_horizon: str | None = None)
     return submissions.withWatermark("arrived_at", state_horizon).dropDuplicatesWithinWatermark(["event_id"])
 
 
+def _check_table(stream: DataFrame, table_path: str, checkpoint: str) -> None:
+    """A changelog's partitions are numbered by micro-batch: refuse to start
+    counting anew on one that has some, which would overwrite them."""
+    if tables.path_exists(stream.sparkSession, table_path):
+        tables.require_progress(stream.sparkSession, table_path, checkpoint)
+
+
 def _start(stream_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream_writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -101,6 +108,7 @@ def start_dedupe_submissions(
         fresh = batch.where(F.col("_set_at") == F.col("_touched_at"))
         return fresh.select("event_id", *[F.col(f"_row.{c}").alias(c) for c in SUBMISSION_COLUMNS])
 
+    _check_table(submissions, table_path, checkpoint)
     writer = per_event.writeStream.outputMode("update").foreachBatch(tables.changelog_writer(table_path, new_rows))
     return _start(writer, checkpoint, available_now)
 
@@ -127,6 +135,7 @@ def start_song_play_counts(
     counts = unique_submissions(submissions, state_horizon).groupBy(ARTIST, TRACK).agg(
         F.count(F.lit(1)).alias("play_count")
     )
+    _check_table(submissions, table_path, checkpoint)
     writer = counts.writeStream.outputMode("update").foreachBatch(tables.changelog_writer(table_path))
     return _start(writer, checkpoint, available_now)
 
@@ -142,6 +151,7 @@ def start_distinct_songs_by_user(
     counts = submissions.dropDuplicates([USER, ARTIST, TRACK]).groupBy(USER).agg(
         F.count(F.lit(1)).alias("distinct_songs")
     )
+    _check_table(submissions, table_path, checkpoint)
     writer = counts.writeStream.outputMode("update").foreachBatch(tables.changelog_writer(table_path))
     return _start(writer, checkpoint, available_now)
 
@@ -169,8 +179,13 @@ def session_merger(table_path: str, gap_us: int = SESSION_GAP_US):
         _, current = tables.latest_snapshot(spark, table_path, before=version)
         if current is None:
             raise RuntimeError(f"no base session table below {table_path}")
-        plays = batch.select(USER, PLAYED_ON, ARTIST, TRACK)
-        tables.write_snapshot(merge_sessions(current, plays, gap_us), table_path, version)
+        # The merge reads the plays several times; each reading of a batch that
+        # is not kept would run its deduplication again.
+        plays = batch.select(USER, PLAYED_ON, ARTIST, TRACK).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tables.write_snapshot(merge_sessions(current, plays, gap_us), table_path, version)
+        finally:
+            plays.unpersist()
         written.append(version)
         # Versions this run wrote and no longer needs are removed; the newest
         # two stay, so a replay of the last batch still finds its input.
@@ -200,7 +215,13 @@ def start_sessions(
     state_horizon: str | None = None,
 ) -> StreamingQuery:
     """Maintain the session table of the deduplicated submissions; a late play
-    may extend a session or join two, which then leaves the table."""
+    may extend a session or join two, which then leaves the table.
+
+    The table's versions are numbered by micro-batch. A new checkpoint counts
+    from zero again, so it is refused on a table that already took batches."""
+    spark = submissions.sparkSession
+    if any(tables.committed_versions(spark, table_path)):
+        tables.require_progress(spark, table_path, checkpoint)
     plays = unique_submissions(submissions, state_horizon)
     writer = plays.writeStream.outputMode("append").foreachBatch(session_merger(table_path, gap_us))
     return _start(writer, checkpoint, available_now)
@@ -265,6 +286,7 @@ def start_load_lines(
         tables.changelog_writer(quarantine_path)(rejected, batch_id)
         classified.unpersist()
 
+    _check_table(lines, plays_path, checkpoint)
     writer = lines.writeStream.outputMode("append").foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 

@@ -49,6 +49,12 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(status.getPath().getName()) for status in fs.listStatus(hadoop_path))
 
 
+def require_progress(spark: SparkSession, table_path: str, checkpoint: str) -> None:
+    """Raise an error unless the checkpoint holds the progress of a stream."""
+    if not list_children(spark, f"{checkpoint}/offsets"):
+        raise RuntimeError(f"{table_path} holds results of a stream whose progress is not in {checkpoint}")
+
+
 def changelog_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function appending each micro-batch's rows, after
     ``transform``, to the changelog at ``path``."""

@@ -81,13 +81,13 @@ def test_permissive_scan_nulls_what_does_not_fit(spark):
 
 def test_load_is_idempotent_and_counts_add_up(spark, tables, tmp_path):
     lines = read_play_lines(spark, tables["sf0.01"])
-    plays, quarantine = str(tmp_path / "plays"), str(tmp_path / "quarantine")
-    first = {r["file_name"]: tuple(r[1:]) for r in ingest.load_play_log(lines, plays, quarantine).collect()}
-    again = {r["file_name"]: tuple(r[1:]) for r in ingest.load_play_log(lines, plays, quarantine).collect()}
+    table = str(tmp_path / "table")
+    first = {r["file_name"]: tuple(r[1:]) for r in ingest.load_play_log(lines, table).collect()}
+    again = {r["file_name"]: tuple(r[1:]) for r in ingest.load_play_log(lines, table).collect()}
     assert first == again
     assert all(total == ok + bad for total, ok, bad in first.values())
-    loaded = ingest.read_loaded_plays(spark, plays)
-    rejected = ingest.read_quarantine(spark, quarantine)
+    loaded = ingest.read_loaded_plays(spark, table)
+    rejected = ingest.read_quarantine(spark, table)
     assert loaded.count() == sum(v[1] for v in first.values())
     assert rejected.count() == sum(v[2] for v in first.values())
     assert loaded.select("line_id").distinct().count() == loaded.count()
@@ -96,6 +96,18 @@ def test_load_is_idempotent_and_counts_add_up(spark, tables, tmp_path):
     assert loaded.join(raw.scan_tsv_validated(lines), ["line_id"], "left_anti").count() == 0
 
 
+def test_reloading_a_corrected_file_replaces_its_rejects(spark, tmp_path):
+    # Made-up lines: the bad line of f1 is corrected, f2 is not loaded again.
+    good, bad = "u1\t2009-05-04T13:42:11Z\t\tArtist\t\tTrack", "u1\tnever\t\tArtist\t\tTrack"
+    schema = "line_id long, file_name string, line string"
+    table = str(tmp_path / "table")
+    ingest.load_play_log(spark.createDataFrame([(1, "f1", bad), (2, "f1", good), (3, "f2", bad), (4, None, good)], schema), table)
+    ingest.load_play_log(spark.createDataFrame([(1, "f1", good), (2, "f1", good)], schema), table)
+    assert sorted(r["line_id"] for r in ingest.read_loaded_plays(spark, table).collect()) == [1, 2, 4]
+    assert [(r["line_id"], r["line"]) for r in ingest.read_quarantine(spark, table).collect()] == [(3, bad)]
+    assert ingest.load_play_log(spark.createDataFrame([], schema), table).collect() == []
+
+
 def tokenize(line):
     """The permissive field rules, written out by hand: tab-separated fields,
     a field wrapped in quotes (with no other quote) loses them, an opening

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playlog.functions.columns import render_tracks
 from playlog.operators import ranking, sessions, songs
 from playlog.plans import batch, jobs
-from playlog.sources.sinks import csv_lines
+from playlog.sources.sinks import csv_lines, text_lines
 
 # A log made up for these tests: one song under two users, a name with an accent
 # and brackets, and a play that is 84 minutes after the one before.
@@ -176,10 +176,32 @@ def test_negative_n_is_an_error(spark):
         songs.popular_songs(plays, -1)
 
 
-def test_longest_sessions_without_broadcast(spark, monkeypatch):
+def test_longest_sessions_without_broadcast(spark):
     plays = plays_of(spark, SESSION_ROWS)
-    monkeypatch.setattr(ranking, "BROADCAST_SESSION_LIMIT", 0)
-    assert as_millis(ranking.longest_sessions(plays, 5)) == ALL_SESSIONS[:5]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert as_millis(ranking.longest_sessions(plays, 5)) == ALL_SESSIONS[:5]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+WRITING_QUERIES = {
+    "distinct_songs_by_user": csv_lines, "popular_songs": csv_lines, "longest_sessions": csv_lines,
+    "longest_spanning_sessions": csv_lines, "distinct_songs_by_user_validated": text_lines,
+    "popular_songs_validated": text_lines, "longest_sessions_validated": text_lines,
+    "sink_csv": lambda lines: lines, "sink_text": lambda lines: lines,
+}
+
+
+@pytest.mark.parametrize("name", WRITING_QUERIES)
+def test_queries_write_the_rows_they_return(spark, tables, tmp_path, name):
+    query, out = getattr(batch, name), str(tmp_path / "out")
+    returned = query(spark, tables["sf0.001"], output_path=out)
+    lines = output_lines(out)
+    assert lines and lines == sorted(r["line"] for r in WRITING_QUERIES[name](returned).collect())
+    with pytest.raises(Exception):
+        query(spark, tables["sf0.001"], output_path=out)
+    assert output_lines(out) == lines
 
 
 def test_jobs_read_parquet_logs(spark, tables, tmp_path):

@@ -12,7 +12,10 @@ import re
 from pyspark.sql import functions as F
 
 from playlog.operators.sessions import DEFAULT_BUCKET_US, bucketed_plays, session_spans
+from playlog.operators import ranking, songs
 from playlog.plans import batch
+from playlog.sources.lines import scan_tsv_validated
+from playlog.sources.tables import read_play_lines, read_play_log
 
 
 def plan_of(df) -> str:
@@ -27,7 +30,7 @@ def read_schemas(plan: str) -> list[str]:
 
 
 def test_popular_songs_plan(spark, tables):
-    plan = plan_of(batch.popular_songs(spark, tables["sf0.01"]))
+    plan = plan_of(songs.popular_songs(read_play_log(spark, tables["sf0.01"]), 100))
     assert read_schemas(plan) == ["struct<artist_name:string,track_name:string>"]
     assert "TakeOrderedAndProject" in plan
     assert "partial_count" in plan
@@ -36,7 +39,7 @@ def test_popular_songs_plan(spark, tables):
 
 
 def test_distinct_songs_plan(spark, tables):
-    plan = plan_of(batch.distinct_songs_by_user(spark, tables["sf0.01"]))
+    plan = plan_of(songs.distinct_songs_by_user(read_play_log(spark, tables["sf0.01"])))
     assert read_schemas(plan) == ["struct<user_id:string,artist_name:string,track_name:string>"]
     assert "Exchange hashpartitioning(user_id#" in plan
     assert re.search(r"Exchange hashpartitioning\(user_id#\d+, artist_name#\d+, track_name#\d+", plan)
@@ -52,14 +55,10 @@ def test_sessions_shuffle_plays_by_user_and_bucket(spark, tables):
     assert read_schemas(plan) and all(schema == "struct<user_id:string,played_on:timestamp>" for schema in read_schemas(plan))
 
 
-def test_track_fetch_reads_only_the_winners(spark, tables):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    try:
-        plan = plan_of(batch.longest_sessions(spark, tables["sf0.01"]))
-    finally:
-        spark.conf.unset("spark.sql.maxMetadataStringLength")
-    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
-    assert any("user_id" in p and "GreaterThanOrEqual(played_on" in p for p in pushed)
+def test_track_fetch_broadcasts_few_winners(spark, tables):
+    plan = plan_of(ranking.longest_sessions(read_play_log(spark, tables["sf0.01"]), 10))
+    assert re.search(r"BroadcastHashJoin \[user_id#\d+, _day#\d+L\], \[user_id#\d+, _day#\d+L\]", plan)
+    assert "struct<user_id:string,played_on:timestamp,artist_name:string,track_name:string>" in read_schemas(plan)
     assert "EvalPython" not in plan
 
 
@@ -69,7 +68,7 @@ def test_time_filters_reach_the_scan(spark, tables):
 
 
 LAZY_QUERIES = [
-    "distinct_songs_by_user", "popular_songs", "longest_sessions", "longest_spanning_sessions", "assign_sessions",
+    "assign_sessions",
     "sessionize", "session_tracks", "session_report", "sessions_by_user", "explode_sessions", "lookahead_end",
     "drop_isolated_plays", "longest_session_per_user", "busiest_sessions", "session_length_histogram",
     "session_gap_sensitivity", "song_transitions", "song_play_counts", "user_song_play_counts",
@@ -77,15 +76,23 @@ LAZY_QUERIES = [
     "daily_play_counts", "hourly_listening_profile", "monthly_song_discovery", "song_name_collisions",
     "songs_with_several_ids", "dedupe_plays", "play_log_quality_report", "sink_csv", "sink_text", "scan_tsv",
     "scan_tsv_validated", "filter_malformed_lines", "filter_bad_timestamps", "quarantine_rejected_lines",
-    "distinct_songs_by_user_validated", "popular_songs_validated", "longest_sessions_validated",
     "approx_distinct_songs_by_user", "approx_session_duration_quantiles", "approx_daily_active_users",
     "late_arrival_report", "weekly_session_report", "artist_transitions", "session_start_hour_profile",
 ]
 
 
 def test_no_pairwise_joins_anywhere(spark, tables):
-    for name in LAZY_QUERIES:
-        plan = plan_of(getattr(batch, name)(spark, tables["sf0.01"]))
+    plans = {name: plan_of(getattr(batch, name)(spark, tables["sf0.01"])) for name in LAZY_QUERIES}
+    # The jobs run when called; these are the plans of their answers.
+    for source, plays in {
+        "log": read_play_log(spark, tables["sf0.01"]),
+        "lines": scan_tsv_validated(read_play_lines(spark, tables["sf0.01"])),
+    }.items():
+        plans[f"distinct songs of {source}"] = plan_of(songs.distinct_songs_by_user(plays))
+        plans[f"popular songs of {source}"] = plan_of(songs.popular_songs(plays, 100))
+        plans[f"longest sessions of {source}"] = plan_of(ranking.longest_sessions(plays, 10))
+        plans[f"longest spanning sessions of {source}"] = plan_of(ranking.longest_spanning_sessions(plays, 10))
+    for name, plan in plans.items():
         assert "CartesianProduct" not in plan, name
         assert "BroadcastNestedLoopJoin" not in plan, name
         if name != "song_name_collisions":

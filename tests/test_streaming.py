@@ -16,11 +16,15 @@ from playlog.streaming import jobs
 from playlog.streaming import tables as stored
 
 
-def land(df, folder, parts):
-    """Write ``df`` as consecutive slices of arrival time, oldest first."""
+def slices(df, parts):
+    """Consecutive slices of arrival time, oldest first."""
     ordered = df.withColumn("_slice", F.ntile(parts).over(Window.orderBy("arrived_at", "event_id")))
-    for k in range(1, parts + 1):
-        ordered.where(F.col("_slice") == k).drop("_slice").write.parquet(f"{folder}/part-{k:04d}")
+    return [ordered.where(F.col("_slice") == k).drop("_slice") for k in range(1, parts + 1)]
+
+
+def land(df, folder, parts):
+    for k, rows in enumerate(slices(df, parts)):
+        rows.write.parquet(f"{folder}/part-{k:04d}")
 
 
 def first_copies(stream):
@@ -94,18 +98,35 @@ def test_merge_equals_one_batch(spark, seed):
     assert_same_rows(rows_of_spark(merged), rows_of_spark(sessions.session_table(df)))
 
 
-def test_watermarked_sessions_are_batch_sessions(spark, tables, tmp_path):
+@pytest.mark.parametrize("files", [1, 40])
+def test_watermarked_sessions_are_batch_sessions(spark, tables, tmp_path, files):
     # Submissions re-timed to arrive exactly when played, so none is late.
     stream = read_play_stream(spark, tables["sf0.001"]).withColumn("arrived_at", F.col("played_on"))
     landing = str(tmp_path / "landing")
-    land(stream, landing, 4)
+    for k, rows in enumerate(slices(stream, 4)):
+        rows.repartition(files).write.parquet(f"{landing}/part-{k}")
+        source = jobs.read_submission_stream(spark, landing)
+        query = jobs.start_sessions_with_watermark(source, str(tmp_path / "out"), str(tmp_path / "p"), lateness="1 hour")
+        query.awaitTermination()
+    closed = spark.read.parquet(str(tmp_path / "out"))
+    # A session closes once the newest play is the gap and an hour past its end.
+    newest = stream.agg(F.max("played_on")).first()[0]
+    ended = F.col("session_end") < F.lit(newest) - F.expr("INTERVAL 80 MINUTES")
+    expected = sessions.session_table(first_copies(stream)).where(ended)
+    assert_same_rows(rows_of_spark(closed.select(expected.columns)), rows_of_spark(expected))
+
+
+def test_new_checkpoint_on_a_used_table_is_refused(spark, tables, tmp_path):
+    landing, table, counts = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "counts")
+    land(read_play_stream(spark, tables["sf0.001"]).limit(50), landing, 1)
     source = jobs.read_submission_stream(spark, landing)
-    query = jobs.start_sessions_with_watermark(source, str(tmp_path / "out"), str(tmp_path / "p"), lateness="1 hour")
-    query.awaitTermination()
-    closed = rows_of_spark(spark.read.parquet(str(tmp_path / "out")))
-    every = set(rows_of_spark(sessions.session_table(first_copies(stream))))
-    assert closed
-    assert set(closed) <= every
+    jobs.create_session_table(spark, table)
+    jobs.start_sessions(source, table, str(tmp_path / "p1")).awaitTermination()
+    jobs.start_song_play_counts(source, counts, str(tmp_path / "p2")).awaitTermination()
+    with pytest.raises(RuntimeError):
+        jobs.start_sessions(source, table, str(tmp_path / "new1"))
+    with pytest.raises(RuntimeError):
+        jobs.start_song_play_counts(source, counts, str(tmp_path / "new2"))
 
 
 def test_counts_with_bounded_state(spark, tables, tmp_path):
