@@ -95,7 +95,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A suffix equal to its predecessor all around is ``settled``: its windows
     stand in ``other_id`` as well. Of each run of equal suffixes the first one
-    stays open if the neighbourhood has different suffixes of the same gram.
+    and its equals in the same document stay open if the neighbourhood has
+    different suffixes of the same gram: what these share with another document
+    is repeated in each of them.
     The suffixes at either end of a partition stay open too, as their
     neighbours may be in another one."""
     names = ["doc_id", "first", "last", "other_id"]
@@ -119,8 +121,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several = np.bincount(block, weights=new) > 1
         several[0] |= at_edge or continued
         several[-1] |= final
-        open_ = new & several[block]
         covered = ~new & (other != ids)
+        open_ = ~covered & several[block]
         owner_key, owner, at_edge = (gram[-1], around[-1]), owners[-1], False
         keep = open_ | covered
         return pa.RecordBatch.from_arrays(

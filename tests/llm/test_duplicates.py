@@ -79,6 +79,10 @@ def test_repeated_passages_equal_brute_force(spark):
             words += shared[passage][cut] + random_words(rng, int(rng.integers(0, 9)))
         texts.append("  ".join(words) + ("\n" if i % 2 else ""))
     texts += ["again " * 200, "again " * 120]
+    for _ in range(10):  # a passage of one text, twice within a longer paragraph of the next
+        passage = random_words(rng, 60)
+        paragraph = random_words(rng, 40) + passage + random_words(rng, 40)
+        texts += [" ".join(passage), " ".join(paragraph * 2)]
     owner, expected = {}, {}
     for i, text in enumerate(texts):
         words = (text or "").split()
