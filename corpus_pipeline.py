@@ -5,8 +5,8 @@ Each stage works on everything its predecessor kept:
 1. toxic documents go;
 2. of each group of near copies one document stays;
 3. passages that repeat across the remaining documents stay in one of them;
-4. documents are chosen so that domains, languages and sources meet their
-   target weights;
+4. documents are chosen, and those of scarce kinds repeated, so that domains,
+   languages and sources meet their target weights;
 5. the texts are encoded with a byte-level BPE vocabulary.
 """
 
@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from playlog.llm import bpe, mixing, queries, repeats, setsketch, toxicity
 from playlog.llm.storage import saved
 
-# Without repeated epochs the mix is reached by leaving text out; this share of
-# the tokens is kept.
-MIXED_SHARE = 0.8
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold."""
@@ -42,11 +38,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents chosen to match the target weights, each at most once."""
-    chosen = mixing.mix_sources(
-        queries.with_domain(docs), queries.MIX_LEVELS, queries.MIX_WEIGHTS, total_share=MIXED_SHARE, max_epochs=1
-    )
-    return docs.join(chosen, "doc_id", "left_semi").select(docs.columns)
+    """Documents chosen to match the target weights, one row for each epoch
+    that a document takes part in."""
+    chosen = mixing.mix_sources(queries.with_domain(docs), queries.MIX_LEVELS, queries.MIX_WEIGHTS)
+    return docs.join(chosen.select("doc_id"), "doc_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import corpus_pipeline
 import numpy as np
 
 from playlog.llm import chat, html_text, lm_scores, mixing, toxicity
@@ -123,3 +124,17 @@ def test_mixing_meets_weights_and_repeats_small_sources(spark):
     assert chosen.groupBy("doc_id", "epoch").count().where("count > 1").count() == 0
     assert chosen.where("source = 'small'").agg(F.max("epoch")).first()[0] == 3
     assert mixing.mix_sources(documents.limit(0), ["source"], {}).count() == 0
+
+
+def test_pipeline_mix_repeats_scarce_kinds_up_to_their_weights(spark):
+    sizes = {"note": (100, 60), "article": (400, 120), "long read": (4000, 4)}
+    rows = [(kind, "word " * n) for kind, (n, count) in sizes.items() for _ in range(count)]
+    documents = spark.createDataFrame([(i, text, "en", "s") for i, (_, text) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    mixed = corpus_pipeline.mix(spark, documents, "")
+    assert mixed.columns == documents.columns
+    words = {kind: 0 for kind in sizes}
+    for r in mixed.select("doc_id").collect():
+        words[rows[r["doc_id"]][0]] += sizes[rows[r["doc_id"]][0]][0]
+    total = sum(n * count for n, count in sizes.values())
+    for kind, share in (("note", 0.1), ("article", 0.6), ("long read", 0.3)):
+        assert total * share - sizes[kind][0] <= words[kind] <= total * share
