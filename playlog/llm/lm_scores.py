@@ -4,6 +4,11 @@ Two bigram models, one of target texts and one of all others, share a
 vocabulary and their smoothing, and the background's counts are brought to the
 size of the target's. A document's score is the difference of the two models'
 losses per token: the lower, the more it reads like the target.
+
+Every word and every pair of words is counted as itself. Pairs of the most
+frequent words are counted in a matrix. All others are dealt out by a rare word
+in them, so that one task has all there is to know about the words it is given,
+and no task has a word that is everywhere.
 """
 
 from __future__ import annotations
@@ -15,33 +20,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.llm.storage import saved
 from playlog.llm.words import slices, word_fingerprints
 
-# The most frequent words of the corpus have a place of their own, all others
-# share the remaining ones by fingerprint. So every word counts, and the models
-# are matrices of fixed size.
-FREQUENT, SHARED = 768, 256
-VOCABULARY = FREQUENT + SHARED
+# Frequent words are numbered from 0; any other word is RARE in the matrix, and
+# a text's first word follows START.
+FREQUENT = 1023
+RARE, START = FREQUENT, FREQUENT + 1
 # Weight of the unigram model in a bigram's probability, in tokens.
 PRIOR = 50.0
+# Tokens of the corpus for each part of the rare words.
+PART_TOKENS = 1 << 22
+# Marks the neighbour of a rare word as the fingerprint of the word before it.
+_BEFORE = np.uint64(1 << 31)
+
+
+def _shifted(values: np.ndarray, bounds: np.ndarray, start: int) -> np.ndarray:
+    """The value before each one, ``start`` at the beginning of a text."""
+    before = np.empty_like(values)
+    before[1:] = values[:-1]
+    before[bounds[:-1][np.diff(bounds) > 0]] = start
+    return before
 
 
 def _ids(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    shared = (FREQUENT + words % np.uint64(SHARED)).astype(np.int64)
     if not len(frequent):
-        return shared
+        return np.full(len(words), RARE)
     at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[at] == words, at, shared)
-
-
-def _tokens(texts: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Previous and current token of each word, and the texts' bounds. A text's
-    first word follows the token VOCABULARY."""
-    words, bounds, _, _ = word_fingerprints(texts)
-    ids = _ids(words, frequent)
-    before = np.append(VOCABULARY, ids[:-1])[: len(ids)]
-    before[bounds[:-1][np.diff(bounds) > 0]] = VOCABULARY
-    return before, ids, bounds
+    return np.where(frequent[at] == words, at, RARE)
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,30 +56,25 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
 
 
-def frequent_words(documents: DataFrame) -> np.ndarray:
-    """Sorted fingerprints of the FREQUENT most frequent words of all texts."""
-    top = (
-        documents.select("text")
-        .mapInArrow(_word_counts, "word long, n long")
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(FREQUENT)
-        .toPandas()
-    )
-    return np.sort(top["word"].to_numpy(dtype=np.int64).view(np.uint64))
+def word_counts(documents: DataFrame) -> DataFrame:
+    """``word`` (a fingerprint) and ``n`` of the whole vocabulary."""
+    counts = documents.select("text").mapInArrow(_word_counts, "word long, n long")
+    return saved(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
 
 
 def bigram_counts(documents: DataFrame, frequent: np.ndarray) -> np.ndarray:
-    """Counts of all bigrams: of the background and of texts where ``target``."""
+    """Counts of the frequent words' bigrams, with all other words as one: of
+    the background and of texts where ``target``."""
+    shape = (2, START + 1, RARE + 1)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, (VOCABULARY + 1) * VOCABULARY), dtype=np.int64)
+        counts = np.zeros((2, shape[1] * shape[2]), dtype=np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                before, ids, bounds = _tokens(part.column("text"), frequent)
+                words, bounds, _, _ = word_fingerprints(part.column("text"))
+                ids = _ids(words, frequent)
                 target = np.repeat(part.column("target").to_numpy(zero_copy_only=False).astype(bool), np.diff(bounds))
-                cells = before * VOCABULARY + ids
+                cells = _shifted(ids, bounds, START) * shape[2] + ids
                 for side in (0, 1):
                     counts[side] += np.bincount(cells[target == bool(side)], minlength=counts.shape[1])
         for side in (0, 1):
@@ -82,16 +83,103 @@ def bigram_counts(documents: DataFrame, frequent: np.ndarray) -> np.ndarray:
             yield pa.RecordBatch.from_arrays(columns, names=["cell", "n"])
 
     summed = documents.select("text", "target").mapInArrow(work, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * (VOCABULARY + 1) * VOCABULARY)
-    counts[summed.column("cell").to_numpy()] = summed.column("n").to_numpy()
-    return counts.reshape(2, VOCABULARY + 1, VOCABULARY)
+    counts = np.zeros(shape)
+    counts.reshape(-1)[summed.column("cell").to_numpy()] = summed.column("n").to_numpy()
+    return counts
+
+
+class _Model:
+    """One side's model as far as the frequent words tell; its counts are
+    multiplied by ``scale``."""
+
+    def __init__(self, counts: np.ndarray, scale: float, vocabulary: int) -> None:
+        self.scale, self.total = scale, scale * counts.sum() + vocabulary
+        self.single = self.unigram(counts.sum(axis=0))
+        context = np.log(scale * counts.sum(axis=1) + PRIOR)
+        # What a rare word contributes is left to its own part.
+        self.losses = context[:, None] - np.log(scale * counts + PRIOR * self.single)
+        self.losses[:, RARE] = context
+        self.losses[RARE] = 0.0
 
+    def unigram(self, counts: np.ndarray) -> np.ndarray:
+        return (self.scale * counts + 1.0) / self.total
 
-def losses(counts: np.ndarray) -> np.ndarray:
-    """Negative log probability of each token after each other one."""
-    single = counts.sum(axis=0) + 1.0
-    single /= single.sum()
-    return -np.log((counts + PRIOR * single) / (counts.sum(axis=1, keepdims=True) + PRIOR)).astype(np.float32)
+
+def _rare_pairs(frequent: np.ndarray, parts: int):
+    """Every bigram with a rare word in it, and every rare word that ends a
+    text, packed by the part of the rare word: the second one if both are."""
+    names = ["part", "words", "others", "texts", "sizes", "targets"]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch, "text"):
+                words, bounds, _, _ = word_fingerprints(rows.column("text"))
+                ids = _ids(words, frequent)
+                before = _shifted(words, bounds, 0)
+                rare = np.flatnonzero(ids == RARE)
+                after = np.flatnonzero((ids != RARE) & (_shifted(ids, bounds, START) == RARE))
+                last = bounds[1:][np.diff(bounds) > 0] - 1
+                last = last[ids[last] == RARE]
+                word = np.concatenate([words[rare], before[after], words[last]])
+                if not len(word):
+                    continue
+                other = np.concatenate([before[rare] >> np.uint64(33) | _BEFORE, ids[after].astype(np.uint64), np.full(len(last), RARE, np.uint64)])
+                text = np.repeat(np.arange(rows.num_rows), np.diff(bounds))[np.concatenate([rare, after, last])]
+                place = (word % np.uint64(parts)).astype(np.int64) * rows.num_rows + text
+                order = np.argsort(place, kind="stable")
+                word, other, place = word[order], other[order].astype(np.uint32), place[order]
+                first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+                size = np.diff(np.append(first, len(place))).astype(np.int32)
+                part, text = np.divmod(place[first], rows.num_rows)
+                key = rows.column("key").to_numpy()[text]
+                target = rows.column("target").to_numpy(zero_copy_only=False).astype(bool)[text]
+                cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
+                ends = np.append(first, len(place))[cuts]
+                packed = [[x[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)] for x, at in ((word, ends), (other, ends), (key, cuts), (size, cuts), (target, cuts))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(part[cuts[:-1]].astype(np.int32)), *(pa.array(x, pa.binary()) for x in packed)], names=names
+                )
+
+    return work
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Number of the run of equal values that each row of sorted columns is in."""
+    new = np.zeros(len(columns[0]), dtype=np.int64)
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.cumsum(new)
+
+
+def _rare_losses(models: tuple[_Model, _Model]):
+    """What the rare words of one part add to the losses of each text."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [batch for batch in batches if batch.num_rows]
+        if not held:
+            return
+        types = {"words": np.uint64, "others": np.uint32, "texts": np.int64, "sizes": np.int32, "targets": bool}
+        word, other, texts, sizes, targets = (
+            np.concatenate([np.frombuffer(x.as_buffer(), dtype=t) for batch in held for x in batch.column(name)]) for name, t in types.items()
+        )
+        held.clear()
+        keys, text = np.unique(texts, return_inverse=True)
+        order = np.lexsort((other, word))
+        word, other = word[order], other[order]
+        text, target = np.repeat(text, sizes)[order], np.repeat(targets, sizes)[order]
+        pair, word = _changes(word, other), _changes(word)
+        own, end = other >= _BEFORE, other == RARE
+        columns = [pa.array(keys)]
+        for model, side in zip(models, (target, ~target), strict=True):
+            count = np.bincount(word[own & side], minlength=word[-1] + 1)
+            context = np.log(model.scale * (count - np.bincount(word[end & side], minlength=len(count))) + PRIOR)[word]
+            single = np.where(own, model.unigram(count)[word], model.single[np.where(own, RARE, other)])
+            both = np.bincount(pair[side], minlength=pair[-1] + 1)[pair]
+            loss = np.where(end, -context, np.where(own, context, 0.0) - np.log(model.scale * both + PRIOR * single))
+            columns.append(pa.array(np.bincount(text, weights=loss, minlength=len(keys)).astype(np.float32)))
+        yield pa.RecordBatch.from_arrays(columns, names=["key", "target_loss", "background_loss"])
+
+    return work
 
 
 def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -103,30 +191,52 @@ def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     ``background_loss``, and their ``difference``. A text without words has
     losses of null, and a model without texts gives every token the same loss.
 
-    Counting covers all documents. Only the two count matrices, whose size is
-    fixed by the vocabulary, reach the driver and the workers.
+    Counting covers all documents and the whole vocabulary. Only the counts of
+    frequent words, a matrix of fixed size, reach the driver and all workers.
     """
-    texts = documents.select("doc_id", "text")
     chosen = target_ids.select("doc_id").distinct().withColumn("target", F.lit(True))
-    marked = texts.join(chosen, "doc_id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    frequent = frequent_words(texts)
-    background, target = bigram_counts(marked, frequent)
-    if target.sum() and background.sum():
-        background *= target.sum() / background.sum()
-    shared = documents.sparkSession.sparkContext.broadcast((losses(target), losses(background)))
+    marked = documents.select("doc_id", "text").join(chosen, "doc_id", "left")
+    # Written once, as every pass needs the texts; a row's key holds from then on.
+    texts = saved(
+        marked.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"), F.monotonically_increasing_id().alias("key")),
+        "marked",
+        compression="zstd",
+    )
+    words = word_counts(texts)
+    vocabulary, tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    frequent = np.sort(top["word"].to_numpy(dtype=np.int64).view(np.uint64))
+    background, target = bigram_counts(texts, frequent)
+    scale = target.sum() / background.sum() if target.sum() and background.sum() else 1.0
+    models = _Model(target, 1.0, max(vocabulary, 1)), _Model(background, scale, max(vocabulary, 1))
+    shared = documents.sparkSession.sparkContext.broadcast([m.losses.astype(np.float32) for m in models])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_target, of_background = shared.value
         for batch in batches:
             for part in slices(batch, "text"):
-                before, ids, bounds = _tokens(part.column("text"), frequent)
-                n = np.diff(bounds)
-                columns = [part.column("doc_id"), pa.array(n)]
-                for table in (of_target, of_background):
+                found, bounds, _, _ = word_fingerprints(part.column("text"))
+                ids = _ids(found, frequent)
+                before = _shifted(ids, bounds, START)
+                columns = [part.column("key"), part.column("doc_id"), pa.array(np.diff(bounds))]
+                for table in shared.value:
                     sums = np.append(0.0, np.cumsum(table[before, ids], dtype=np.float64))
-                    columns.append(pa.array((sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(n, 1), mask=n == 0))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "target_loss", "background_loss"])
-
-    return texts.mapInArrow(work, "doc_id long, n_tokens long, target_loss double, background_loss double").withColumn(
-        "difference", F.col("target_loss") - F.col("background_loss")
+                    columns.append(pa.array(sums[bounds[1:]] - sums[bounds[:-1]]))
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "doc_id", "n_tokens", "target_loss", "background_loss"])
+
+    for model in models:
+        del model.losses
+    parts = max(8, tokens // PART_TOKENS + 1)
+    rare = (
+        texts.select("key", "text", "target").mapInArrow(_rare_pairs(frequent, parts), "part int, words binary, others binary, texts binary, sizes binary, targets binary")
+        .repartitionById(parts, F.col("part"))
+        .mapInArrow(_rare_losses(models), "key long, target_loss float, background_loss float")
+    )
+    of_frequent = texts.select("key", "doc_id", "text").mapInArrow(work, "key long, doc_id long, n_tokens long, target_loss double, background_loss double")
+    summed = (
+        of_frequent.unionByName(rare, allowMissingColumns=True)
+        .groupBy("key")
+        .agg(F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), *(F.sum(c).alias(c) for c in ("target_loss", "background_loss")))
     )
+    return summed.select(
+        "doc_id", "n_tokens", *((F.col(c) / F.nullif("n_tokens", F.lit(0))).alias(c) for c in ("target_loss", "background_loss"))
+    ).withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import corpus_pipeline
 import numpy as np
 
@@ -62,6 +64,35 @@ def test_likeness_tells_held_out_texts_apart(spark):
     assert lm_scores.score_difference(documents.limit(0), targets).count() == 0
 
 
+def test_likeness_counts_every_word_as_itself(spark):
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{int(k)}" for k in rng.zipf(1.3, n) % 5000) for n in rng.integers(0, 120, 600)]
+    rows = [*enumerate(texts), (7, texts[7]), (8, "another text of one id")]
+    words = [text.split() for _, text in rows]
+    vocabulary = len({w for ws in words for w in ws})
+    assert vocabulary > 2000
+    pairs, single, context = ([Counter(), Counter()] for _ in range(3))
+    for (i, _), ws in zip(rows, words, strict=True):
+        pairs[i % 3 == 0].update(zip([None, *ws], ws))
+        single[i % 3 == 0].update(ws)
+        context[i % 3 == 0].update([None, *ws][:-1] if ws else [])
+    n = [sum(c.values()) for c in single]
+    expected = []
+    for (i, _), ws in zip(rows, words, strict=True):
+        losses = []
+        for side, scale in ((1, 1.0), (0, n[1] / n[0])):
+            loss = 0.0
+            for a, b in zip([None, *ws], ws):
+                prior = lm_scores.PRIOR * (scale * single[side][b] + 1) / (scale * n[side] + vocabulary)
+                loss -= np.log((scale * pairs[side][a, b] + prior) / (scale * context[side][a] + lm_scores.PRIOR))
+            losses.append(loss / len(ws) if ws else -1.0)
+        expected.append((i, len(ws), *losses))
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    targets = spark.range(0, 600, 3).withColumnRenamed("id", "doc_id")
+    found = lm_scores.score_difference(documents, targets).drop("difference").fillna(-1.0).collect()
+    assert np.allclose(sorted(map(tuple, found)), sorted(expected), atol=1e-5)
+
+
 PAGE = """<html><head><title>T</title><script>var a="<p>no</p>";</script></head><body><nav><ul><li><a href="/">Home</a><li><a href=x>News
 </a></ul></nav><div class="ad">Buy now, it is cheap.</div><article><h1>A &amp; B</h1><p>First   line<br>goes <b>on</i> here.
 <p>Second, caf&eacute; &lt;3.</p></article><section class="comments"><p>Nice article, thank you!</p></section><footer>&copy; me</footer>"""
