@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlog.llm import bpe, chat, html_text, lm_scores, mixing, repeats, setsketch, toxicity, vectors
+from playlog.llm import alignment, bpe, chat, html_text, lm_scores, mixing, packing, repeats, setsketch, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,6 +19,11 @@ def byte_bpe_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_bpe_file() -> str:
+    """The sentence-piece model below the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies by its two-word shingles."""
     return setsketch.near_duplicates(_table(spark, folder, "documents"), shingle_words=2, percent=80)
@@ -109,3 +114,17 @@ def quality_likeness(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every page."""
     return html_text.extract_text(_table(spark, folder, "pages"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers answer to each other in every document."""
+    return alignment.align_tokens(_table(spark, folder, "documents"), byte_bpe_file(), piece_bpe_file())
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens that hold the sources
+    in their shares; each piece with a checksum of its ids."""
+    packed = packing.pack_sources(_table(spark, folder, "documents"), byte_bpe_file())
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source"
+    )
