@@ -7,22 +7,22 @@ from, so ids can be measured in bytes and joined back to the text.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
-import regex
 import sentencepiece
 import tiktoken
 
 from playlog.llm.bpe import Vocabulary
 
-# The split of text into words that byte-level BPE vocabularies are made for.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Longer runs of white space are more than the pattern's matcher can take and
-# are cut out first.
-LONGEST_SPACE = 100_000
-# Up to and without the last character of such a run: where the pattern cuts.
-_SPACES = regex.compile(r"\p{White_Space}{%d,}(?=\p{White_Space}\P{White_Space})|\p{White_Space}{%d,}$" % (LONGEST_SPACE, LONGEST_SPACE))
+# The split of text into words that byte-level BPE vocabularies are made for,
+# but for white space: there, the last character before a word belongs to it.
+# Texts are cut at these places first, as looking ahead slows the matcher down.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+# Unicode's white space.
+_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_BEFORE_LAST_SPACE = re.compile(f"(?<=[{_SPACE}])(?=[{_SPACE}][^{_SPACE}])")
 
 
 class ByteLevelTokens:
@@ -42,9 +42,8 @@ class ByteLevelTokens:
         self.ids = np.array(ids, dtype=np.int64)
         self.token_bytes, self.token_bounds = vocabulary.token_bytes, bounds
         self.words = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.one_word = tiktoken.Encoding("one word", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self.special = vocabulary.special if specials else {}
-        self.split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
+        self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
 
     def encode(self, text: str) -> np.ndarray:
         if self.split and any(s in text for s in self.special):
@@ -53,13 +52,8 @@ class ByteLevelTokens:
         return self._ordinary(text)
 
     def _ordinary(self, text: str) -> np.ndarray:
-        if len(text) > LONGEST_SPACE:
-            ranks, at = [], 0
-            for run in _SPACES.finditer(text):
-                ranks += [self.words.encode_to_numpy(text[at : run.start()]), self.one_word.encode_to_numpy(run.group())]
-                at = run.end()
-            return self.ids[np.concatenate([*ranks, self.words.encode_to_numpy(text[at:])])]
-        return self.ids[self.words.encode_to_numpy(text)]
+        ranks = [np.array(self.words.encode_ordinary(part), dtype=np.int64) for part in _BEFORE_LAST_SPACE.split(text)]
+        return self.ids[ranks[0] if len(ranks) == 1 else np.concatenate(ranks)]
 
     def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         return [self.encode(t) for t in texts]
