@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from playlog.functions.columns import duration_ms, render_tracks, utc_hour, utc_month, utc_week_start
 from playlog.operators.sessions import (
     drop_isolated_plays,
+    keyed_user,
+    named_user,
     number_sessions,
     ordered_tracks,
     session_spans,
@@ -43,8 +45,8 @@ def with_tracks(plays: DataFrame, ranked: DataFrame) -> DataFrame:
     days = F.sequence(
         time_bucket(F.unix_micros("session_start"), DAY_US), time_bucket(F.unix_micros("session_end"), DAY_US)
     )
-    top = ranked.withColumn("_day", F.explode(days)).alias("r")
-    timed = timed_plays(plays).withColumn("_day", time_bucket(F.unix_micros(PLAYED_ON), DAY_US)).alias("p")
+    top = ranked.withColumn(USER, keyed_user()).withColumn("_day", F.explode(days)).alias("r")
+    timed = timed_plays(plays).withColumn(USER, keyed_user()).withColumn("_day", time_bucket(F.unix_micros(PLAYED_ON), DAY_US)).alias("p")
     played = F.col(f"p.{PLAYED_ON}")
     same_day = (F.col(f"p.{USER}") == F.col(f"r.{USER}")) & (F.col("p._day") == F.col("r._day"))
     inside = (played >= F.col("r.session_start")) & (played <= F.col("r.session_end"))
@@ -52,7 +54,7 @@ def with_tracks(plays: DataFrame, ranked: DataFrame) -> DataFrame:
         *[F.col(f"r.{c}").alias(c) for c in keys],
         *[F.col(f"p.{c}").alias(c) for c in (PLAYED_ON, ARTIST, TRACK)],
     )
-    return members.groupBy(*keys).agg(ordered_tracks().alias("tracks"))
+    return members.groupBy(*keys).agg(ordered_tracks().alias("tracks")).withColumn(USER, named_user())
 
 
 def _report(plays: DataFrame, sessions: DataFrame, n: int) -> DataFrame:

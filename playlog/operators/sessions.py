@@ -11,12 +11,10 @@ history to one task, which fails on an account holding a large share of the
 log. Plays are therefore shuffled and sorted per (user, time bucket) only:
 
 * :func:`session_spans` splits each bucket's plays into fragments at gaps
-  above the limit. Fragments strictly inside a bucket are whole sessions;
-  only the first and last fragment of a bucket can continue into a
-  neighbouring bucket, and stitching those -- at most two rows per active
-  bucket of a user -- along the user's time line gives the remaining
-  sessions. :func:`number_spans` numbers sessions 1, 2, 3 per user from
-  per-bucket counts and running offsets.
+  above the limit and chains the fragments along the user's time line, which
+  gives the sessions and their numbers. :func:`session_plays` also counts the
+  plays in front of each fragment, which gives every play its place in its
+  session.
 * :func:`number_sessions` labels every play: one summary row per non-empty
   (user, bucket) -- first and last play time and the number of sessions
   opened inside -- decides whether a bucket's first play opens a session and
@@ -49,7 +47,9 @@ from playlog.schema import (
 _US = "_us"
 _BUCKET = "_bucket"
 
-SESSION_COLUMNS = ("user_id", "session_no", "session_start", "session_end", "play_count", "duration_ms")
+# Stands for a missing user while plays are joined and sorted, so that these
+# plays count as one user's.
+NO_USER = "\0"
 
 
 def timed_plays(plays: DataFrame) -> DataFrame:
@@ -65,15 +65,26 @@ def time_bucket(micros: Column, bucket_us: int) -> Column:
     return (floored.cast("decimal(20,0)") / width).cast("long")
 
 
+def keyed_user() -> Column:
+    """The user as a value that is never null, see ``NO_USER``."""
+    return F.coalesce(F.col(USER), F.lit(NO_USER)).alias(USER)
+
+
+def named_user() -> Column:
+    """The user again as the log has it."""
+    return F.nullif(F.col(USER), F.lit(NO_USER)).alias(USER)
+
+
 def bucketed_plays(plays: DataFrame, bucket_us: int) -> DataFrame:
-    """Timed plays with their epoch microseconds and time bucket.
+    """Timed plays with their epoch microseconds and time bucket, and with
+    :func:`keyed_user` for the user.
 
-    The explicit not-null filters are the ones Spark would infer for a join on
-    (user, bucket); stating them up front gives every branch that starts here
-    the same scan, so branches reading the same columns share one shuffle."""
-    timed = timed_plays(plays).withColumn(_US, epoch_micros(PLAYED_ON))
+    The explicit not-null filter is the one Spark would infer for a join on
+    the bucket; stating it up front gives every branch that starts here the
+    same scan, so branches reading the same columns share one shuffle."""
+    timed = timed_plays(plays).withColumn(USER, keyed_user()).withColumn(_US, epoch_micros(PLAYED_ON))
     timed = timed.withColumn(_BUCKET, time_bucket(F.col(_US), bucket_us))
-    return timed.where(F.col(_BUCKET).isNotNull() & F.col(USER).isNotNull())
+    return timed.where(F.col(_BUCKET).isNotNull())
 
 
 def _check_widths(gaps: Mapping[str, int], bucket_us: int) -> None:
@@ -130,7 +141,7 @@ def number_sessions(
     out = labelled
     for name in gaps:
         out = out.withColumn(name, (F.col(f"_base_{name}") + F.col(f"_local_{name}")).cast("long"))
-    return out.select(*PLAY_COLUMNS, *gaps.keys())
+    return out.withColumn(USER, named_user()).select(*PLAY_COLUMNS, *gaps.keys())
 
 
 def assign_sessions(
@@ -156,89 +167,90 @@ def session_bounds(labelled: DataFrame, session_col: str = "session_no") -> Data
     return sessions.withColumn("duration_ms", duration_ms("session_start", "session_end"))
 
 
-def session_spans(
-    plays: DataFrame,
-    gap_us: int = SESSION_GAP_US,
-    bucket_us: int = DEFAULT_BUCKET_US,
-) -> DataFrame:
-    """Every session's bounds and plays without labelling the plays:
-    user_id, session_start, session_end, play_count, duration_ms.
-
-    Inside each (user, bucket) the sorted plays fall into fragments separated
-    by gaps above the limit. A fragment that is neither the first nor the
-    last of its bucket is a whole session. Only the first and last fragment
-    of each bucket can continue into a neighbouring bucket, so just those --
-    at most two rows per active bucket of a user -- are stitched along the
-    user's time line. The plays are shuffled and sorted once, on (user,
-    bucket).
-    """
-    _check_widths({"gap": gap_us}, bucket_us)
-    timed = bucketed_plays(plays, bucket_us).select(USER, _BUCKET, _US)
-    in_bucket = Window.partitionBy(USER, _BUCKET).orderBy(_US)
+def _fragments(timed: DataFrame, gap_us: int, *order: Column) -> tuple[DataFrame, DataFrame]:
+    """Plays with ``_frag``, the number of their fragment in its (user, bucket),
+    and ``_row``, their number there; and one row per fragment with the number
+    of the session that it belongs to.
+
+    A fragment is a stretch of plays without a gap above the limit. A user has
+    few of them in a bucket, so chaining them along the user's time line is
+    bounded by the active time span, not by the number of plays."""
+    in_bucket = Window.partitionBy(USER, _BUCKET).orderBy(_US, *order)
     prev_us = F.lag(_US).over(in_bucket)
     opens = (prev_us.isNull() | (F.col(_US) - prev_us > F.lit(gap_us))).cast("long")
-    marked = timed.withColumn("_opens", opens).withColumn("_frag", F.sum("_opens").over(in_bucket))
+    marked = timed.withColumn("_opens", opens).withColumn("_row", F.row_number().over(in_bucket))
+    marked = marked.withColumn("_frag", F.sum("_opens").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
     fragments = marked.groupBy(USER, _BUCKET, "_frag").agg(
         F.min(_US).alias("_first"),
         F.max(_US).alias("_last"),
         F.count(F.lit(1)).alias("_plays"),
+        F.min("_row").alias("_first_row"),
     )
-    whole_bucket = Window.partitionBy(USER, _BUCKET)
-    fragments = fragments.withColumn("_frags", F.max("_frag").over(whole_bucket))
-    # Fragments feed both the finished sessions and the stitching. They are not
-    # cached: a cache would outlive the query and hide plays that land later.
-    edge = (F.col("_frag") == 1) | (F.col("_frag") == F.col("_frags"))
-
-    inner = fragments.where(~edge).select(USER, "_first", "_last", "_plays")
-    boundary = fragments.where(edge)
     along = Window.partitionBy(USER).orderBy("_first")
     prev_last = F.lag("_last").over(along)
     starts = (prev_last.isNull() | (F.col("_first") - prev_last > F.lit(gap_us))).cast("long")
-    chained = boundary.withColumn("_starts", starts).withColumn(
-        "_chain", F.sum("_starts").over(along.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    stitched = chained.groupBy(USER, "_chain").agg(
-        F.min("_first").alias("_first"),
-        F.max("_last").alias("_last"),
-        F.sum("_plays").cast("long").alias("_plays"),
+    chained = fragments.withColumn("_starts", starts)
+    number = F.sum("_starts").over(along.rowsBetween(Window.unboundedPreceding, 0))
+    return marked, chained.withColumn("session_no", number)
+
+
+def session_spans(
+    plays: DataFrame,
+    gap_us: int = SESSION_GAP_US,
+    bucket_us: int = DEFAULT_BUCKET_US,
+) -> DataFrame:
+    """One row per session: user_id, session_no, session_start, session_end,
+    play_count, duration_ms. A user's sessions are numbered 1, 2, 3 in time
+    order.
+
+    The plays are shuffled and sorted once, on (user, bucket), and reduced to
+    fragments before anything is done per user."""
+    _check_widths({"gap": gap_us}, bucket_us)
+    timed = bucketed_plays(plays, bucket_us).select(USER, _BUCKET, _US)
+    _, fragments = _fragments(timed, gap_us)
+    spans = fragments.groupBy(USER, "session_no").agg(
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"), F.sum("_plays").cast("long").alias("play_count")
     )
-    spans = inner.unionByName(stitched.select(USER, "_first", "_last", "_plays"))
     return spans.select(
-        USER,
+        named_user(),
+        "session_no",
         F.timestamp_micros("_first").alias("session_start"),
         F.timestamp_micros("_last").alias("session_end"),
-        F.col("_plays").alias("play_count"),
+        "play_count",
         (F.floor(F.col("_last") / 1000) - F.floor(F.col("_first") / 1000)).cast("long").alias("duration_ms"),
     )
 
 
-def number_spans(spans: DataFrame, bucket_us: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Number each user's sessions 1, 2, 3 in time order.
-
-    Sessions are counted per (user, bucket of their start); running sums of
-    those counts, one row per active bucket, give each bucket's offset, and a
-    session's number is that offset plus its rank among the few sessions
-    starting in its bucket."""
-    keyed = spans.withColumn(_BUCKET, time_bucket(F.unix_micros("session_start"), bucket_us))
-    counts = keyed.groupBy(USER, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(USER).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(USER, _BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    in_bucket = Window.partitionBy(USER, _BUCKET).orderBy("session_start")
-    ranked = keyed.withColumn("_rank", F.row_number().over(in_bucket))
-    numbered = ranked.join(offsets, [USER, _BUCKET])
-    return numbered.withColumn("session_no", (F.col("_offset") + F.col("_rank")).cast("long")).select(
-        *SESSION_COLUMNS
-    )
+sessionize = session_spans
 
 
-def sessionize(
+def session_plays(
     plays: DataFrame,
     gap_us: int = SESSION_GAP_US,
     bucket_us: int = DEFAULT_BUCKET_US,
 ) -> DataFrame:
-    """One row per session: user_id, session_no, session_start, session_end,
-    play_count, duration_ms."""
-    return number_spans(session_spans(plays, gap_us, bucket_us), bucket_us)
+    """Every timed play with its place in its session: user_id, session_no,
+    position, played_on, artist_name, track_name.
+
+    ``position`` counts 1, 2, 3 in time order, plays at one instant by artist
+    then track name, nulls first. It is a play's number in its (user, bucket)
+    shifted by the plays of the session in earlier buckets, so neither a
+    session nor a user has to fit in a task."""
+    _check_widths({"gap": gap_us}, bucket_us)
+    # Both branches below read these columns and so share one shuffle.
+    timed = bucketed_plays(plays, bucket_us).select(USER, _BUCKET, _US, ARTIST, TRACK)
+    marked, fragments = _fragments(timed, gap_us, F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first())
+    earlier = Window.partitionBy(USER, "session_no").orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_plays").over(earlier), F.lit(0)) - F.col("_first_row") + 1
+    placed = fragments.select(USER, _BUCKET, "_frag", "session_no", shift.alias("_shift"))
+    return marked.join(placed, [USER, _BUCKET, "_frag"]).select(
+        named_user(),
+        "session_no",
+        (F.col("_row") + F.col("_shift")).cast("long").alias("position"),
+        F.timestamp_micros(_US).alias(PLAYED_ON),
+        ARTIST,
+        TRACK,
+    )
 
 
 def drop_isolated_plays(sessions: DataFrame) -> DataFrame:
@@ -327,15 +339,20 @@ def lookahead_end(
     )
     ahead = Window.partitionBy(USER, _BUCKET).orderBy(_US).rangeBetween(0, gap_us)
     ends = own.unionByName(spill).withColumn("window_end", F.max(PLAYED_ON).over(ahead))
-    return ends.where(F.col("_own")).select(*PLAY_COLUMNS, "window_end")
+    return ends.where(F.col("_own")).withColumn(USER, named_user()).select(*PLAY_COLUMNS, "window_end")
 
 
-def song_transitions(
+FROM_SONG = ("from_artist", "from_track")
+TO_SONG = ("to_artist", "to_track")
+
+
+def song_steps(
     plays: DataFrame,
     gap_us: int = SESSION_GAP_US,
     bucket_us: int = DEFAULT_BUCKET_US,
 ) -> DataFrame:
-    """Counts of consecutive song pairs inside sessions.
+    """Every step from one play to the next of its session: both songs, and
+    ``at_us``, the second play's time in microseconds.
 
     Two consecutive plays of a user are in one session exactly when their gap
     is within the limit, so no session numbers are needed: pairs inside a
@@ -346,34 +363,41 @@ def song_transitions(
     timed = bucketed_plays(plays, bucket_us)
     order = (F.col(_US), F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first())
     in_bucket = Window.partitionBy(USER, _BUCKET).orderBy(*order)
-    nxt = timed.select(
+    inner = timed.select(
         F.col(_US),
         F.col(ARTIST).alias("from_artist"),
         F.col(TRACK).alias("from_track"),
-        F.lead(_US).over(in_bucket).alias("_next_us"),
         F.lead(ARTIST).over(in_bucket).alias("to_artist"),
         F.lead(TRACK).over(in_bucket).alias("to_track"),
-    )
-    inner = nxt.where(F.col("_next_us").isNotNull() & (F.col("_next_us") - F.col(_US) <= F.lit(gap_us))).select(
-        "from_artist", "from_track", "to_artist", "to_track"
-    )
+        F.lead(_US).over(in_bucket).alias("at_us"),
+    ).where(F.col("at_us") - F.col(_US) <= F.lit(gap_us))
 
     ends = timed.groupBy(USER, _BUCKET).agg(
         F.min(F.struct(F.col(_US).alias("t"), ARTIST, TRACK)).alias("_first"),
         F.max(F.struct(F.col(_US).alias("t"), ARTIST, TRACK)).alias("_last"),
     )
     by_bucket = Window.partitionBy(USER).orderBy(_BUCKET)
-    cross = ends.withColumn("_prev", F.lag("_last").over(by_bucket)).where(
-        F.col("_prev").isNotNull() & (F.col("_first.t") - F.col("_prev.t") <= F.lit(gap_us))
+    across = ends.withColumn("_prev", F.lag("_last").over(by_bucket)).where(
+        F.col("_first.t") - F.col("_prev.t") <= F.lit(gap_us)
     )
-    across = cross.select(
-        F.col(f"_prev.{ARTIST}").alias("from_artist"),
-        F.col(f"_prev.{TRACK}").alias("from_track"),
-        F.col(f"_first.{ARTIST}").alias("to_artist"),
-        F.col(f"_first.{TRACK}").alias("to_track"),
+    return inner.drop(_US).unionByName(
+        across.select(
+            F.col(f"_prev.{ARTIST}").alias("from_artist"),
+            F.col(f"_prev.{TRACK}").alias("from_track"),
+            F.col(f"_first.{ARTIST}").alias("to_artist"),
+            F.col(f"_first.{TRACK}").alias("to_track"),
+            F.col("_first.t").alias("at_us"),
+        )
     )
-    keys = ["from_artist", "from_track", "to_artist", "to_track"]
-    return inner.unionByName(across).groupBy(*keys).agg(F.count(F.lit(1)).alias("transitions"))
+
+
+def song_transitions(
+    plays: DataFrame,
+    gap_us: int = SESSION_GAP_US,
+    bucket_us: int = DEFAULT_BUCKET_US,
+) -> DataFrame:
+    """Counts of consecutive song pairs inside sessions."""
+    return song_steps(plays, gap_us, bucket_us).groupBy(*FROM_SONG, *TO_SONG).agg(F.count(F.lit(1)).alias("transitions"))
 
 
 SESSION_TABLE_COLUMNS = ("user_id", "session_start", "session_end", "play_count", "duration_ms")
@@ -394,8 +418,8 @@ def merge_sessions(
     sessionized together: a new play may extend a session, start one or join
     several into one.
 
-    The new plays are first reduced to their own sessions (spans), skew-safe
-    as in :func:`session_spans`. Only old sessions within ``gap_us`` of a new
+    The new plays are first reduced to their own sessions by
+    :func:`session_spans`. Only old sessions within ``gap_us`` of a new
     span can change; they are found with an equi-join on (user, day bucket),
     each side listed under every day its reach touches, followed by the exact
     overlap test. The touched sessions and the new spans are merged as

@@ -6,8 +6,9 @@ Every function takes a session and the folder holding ``play_log.parquet``,
 Jobs and exports also write their answer as text files to ``output_path``, a
 folder that must not exist yet; without one they take a fresh folder below
 ``spark.checkpoint.dir``. They, the ranking by transitions, the approximate
-song ranking, the recommendations and the load of raw lines run when called;
-all other queries run once the caller acts on the result.
+song ranking, the recommendations, similar and canonical songs, the test of
+suggestions, the taste groups, the load of raw lines and the merge of submissions
+run when called; all other queries run once the caller acts on the result.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlog.functions.columns import render_tracks
-from playlog.operators import approx, calendar, graph, quality, ranking, recommend, sessions, songs
+from playlog.operators import approx, audience, calendar, canonical, graph, quality, ranking, recommend, sessions, similar, songs, suggestions, taste
 from playlog.schema import DEFAULT_TOP_SESSIONS, DEFAULT_TOP_SONGS, PLAY_COLUMNS
-from playlog.plans import ingest
+from playlog.plans import ingest, merge
 from playlog.plans.jobs import write_answer
 from playlog.session import checkpoint_dir, scratch_path
 from playlog.sources import lines as raw
@@ -90,8 +91,15 @@ def sessions_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The nested sessions unnested to one row per session."""
-    return sessions.explode_sessions(sessions.sessions_by_user(read_play_log(spark, tables_dir)))
+    """Every session as user, bounds and songs: what unnesting the rows of
+    :func:`sessions_by_user` gives, without ever building a row per user."""
+    full = sessions.sessions_with_tracks(read_play_log(spark, tables_dir))
+    return full.select("user_id", "session_start", "session_end", "tracks")
+
+
+def session_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every play of every session with its place in the session."""
+    return sessions.session_plays(read_play_log(spark, tables_dir))
 
 
 def lookahead_end(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,15 +216,13 @@ def play_log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_csv(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The play log as headerless CSV lines."""
     lines = sinks.csv_lines(read_play_log(spark, tables_dir))
-    sinks.write_lines(lines, output_path or scratch_path(spark, "sink_csv"))
-    return lines
+    return write_answer(lines, output_path or scratch_path(spark, "sink_csv"), sinks.write_lines)
 
 
 def sink_text(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The play log as plain comma-joined lines."""
     lines = sinks.text_lines(read_play_log(spark, tables_dir))
-    sinks.write_lines(lines, output_path or scratch_path(spark, "sink_text"))
-    return lines
+    return write_answer(lines, output_path or scratch_path(spark, "sink_text"), sinks.write_lines)
 
 
 # Ingest of raw landed lines.
@@ -366,3 +372,48 @@ def artist_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_start_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions, plays and median session length per UTC hour of session start."""
     return ranking.session_start_hour_profile(read_play_log(spark, tables_dir))
+
+
+# The audience.
+
+
+def peak_concurrent_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, the most users listening at one instant, and when."""
+    return audience.peak_concurrent_listeners(read_play_log(spark, tables_dir))
+
+
+def listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For the users who started in each month, the share still playing later."""
+    return audience.listener_retention(read_play_log(spark, tables_dir))
+
+
+def listener_taste_groups(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """Every user's group of listeners with the same taste in artists."""
+    return taste.listener_taste_groups(read_play_log(spark, tables_dir), k)
+
+
+# Relations between songs.
+
+
+def similar_songs_approx(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """For each song about the ``n`` songs whose listeners overlap most with its own."""
+    return similar.similar_songs(read_play_log(spark, tables_dir), n)
+
+
+def canonical_songs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every song with the spelling that stands for it, and that song's plays in all spellings."""
+    return canonical.canonical_songs(read_play_log(spark, tables_dir))
+
+
+def next_song_accuracy(spark: SparkSession, tables_dir: str, split: str = suggestions.SPLIT) -> DataFrame:
+    """How often suggestions learned before ``split`` name the song played next."""
+    return suggestions.next_song_accuracy(read_play_log(spark, tables_dir), split)
+
+
+def merge_stream_into_log(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """The play log with the streamed plays that it lacks, kept as a table at
+    ``table_path``; a table that exists takes what is new to it."""
+    path = table_path or scratch_path(spark, "merged_log")
+    merge.create_play_table(read_play_log(spark, tables_dir), path)
+    merge.merge_submissions(spark, path, read_play_stream(spark, tables_dir))
+    return merge.read_play_table(spark, path)
