@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.llm import lexicon
+from playlog.llm.frequent import most_frequent
 from playlog.llm.words import slices
-from playlog.session import scratch_path
+from playlog.session import saved, scratch_path
 
 # The split of text into words that byte-level BPE vocabularies are made for.
 WORD = regex.compile(
@@ -221,18 +222,13 @@ def _count_words(vocabulary: Vocabulary):
 
 
 def compile_lexicon(documents: DataFrame, vocabulary: Vocabulary, size: int = LEXICON_WORDS) -> str:
-    """Count the words of all texts, compile the ``size`` most frequent ones
-    and hand the file to every executor; returns its name."""
+    """Count the words of all texts, compile the most frequent ones, up to
+    ``size``, and hand the file to every executor; returns its name."""
     spark = documents.sparkSession
     counted = documents.select("text").mapInArrow(_count_words(vocabulary), "word string, n long")
-    top = (
-        counted.where(F.length("word") <= LONG_WORD // 4)
-        .groupBy("word")
-        .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "word")
-        .limit(size)
-        .collect()
-    )
+    short = counted.where(F.length("word") <= LONG_WORD // 4)
+    counts = saved(short.groupBy("word").agg(F.sum("n").alias("n")), "word-counts", compression="zstd")
+    top = most_frequent(counts, size).collect()
     words = [row["word"] for row in top if row["word"] not in vocabulary.special]
     encoded = [np.frombuffer(ids, dtype="<i4").tolist() for ids in Encoder(vocabulary).encode_words(words)]
     path = scratch_path(spark, "lexicon")

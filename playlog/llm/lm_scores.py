@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.storage import saved
+from playlog.llm.groups import by_key, runs
 from playlog.llm.words import slices, word_fingerprints
+from playlog.session import saved
 
 # Frequent words are numbered from 0; any other word is RARE in the matrix, and
 # a text's first word follows START.
@@ -108,7 +109,7 @@ class _Model:
 def _rare_pairs(frequent: np.ndarray, parts: int):
     """Every bigram with a rare word in it, and every rare word that ends a
     text, packed by the part of the rare word: the second one if both are."""
-    names = ["part", "words", "others", "texts", "sizes", "targets"]
+    names = ["slice", "part", "words", "others", "texts", "sizes", "targets"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,9 +137,8 @@ def _rare_pairs(frequent: np.ndarray, parts: int):
                 cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
                 ends = np.append(first, len(place))[cuts]
                 packed = [[x[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)] for x, at in ((word, ends), (other, ends), (key, cuts), (size, cuts), (target, cuts))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[cuts[:-1]].astype(np.int32)), *(pa.array(x, pa.binary()) for x in packed)], names=names
-                )
+                numbers = np.full(len(cuts) - 1, rows.column("key")[0].as_py()), part[cuts[:-1]].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, numbers), *(pa.array(x, pa.binary()) for x in packed)], names=names)
 
     return work
 
@@ -152,7 +152,8 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def _rare_losses(models: tuple[_Model, _Model]):
-    """What the rare words of one part add to the losses of each text."""
+    """What the rare words of one part add to the losses of each text, packed
+    by the slice that the texts came in."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if batch.num_rows]
@@ -162,26 +163,40 @@ def _rare_losses(models: tuple[_Model, _Model]):
         word, other, texts, sizes, targets = (
             np.concatenate([np.frombuffer(x.as_buffer(), dtype=t) for batch in held for x in batch.column(name)]) for name, t in types.items()
         )
-        held.clear()
-        keys, text = np.unique(texts, return_inverse=True)
         order = np.lexsort((other, word))
         word, other = word[order], other[order]
-        text, target = np.repeat(text, sizes)[order], np.repeat(targets, sizes)[order]
+        text, target = np.repeat(np.arange(len(texts)), sizes)[order], np.repeat(targets, sizes)[order]
         pair, word = _changes(word, other), _changes(word)
         own, end = other >= _BEFORE, other == RARE
-        columns = [pa.array(keys)]
+        # The texts of each slice lie side by side.
+        lengths = [len(x.as_buffer()) // 8 for batch in held for x in batch.column("texts")]
+        cuts = np.cumsum([0, *lengths]).tolist()
+        columns = [pa.concat_arrays([batch.column(n) for batch in held]) for n in ("slice", "texts")]
         for model, side in zip(models, (target, ~target), strict=True):
             count = np.bincount(word[own & side], minlength=word[-1] + 1)
             context = np.log(model.scale * (count - np.bincount(word[end & side], minlength=len(count))) + PRIOR)[word]
             single = np.where(own, model.unigram(count)[word], model.single[np.where(own, RARE, other)])
             both = np.bincount(pair[side], minlength=pair[-1] + 1)[pair]
             loss = np.where(end, -context, np.where(own, context, 0.0) - np.log(model.scale * both + PRIOR * single))
-            columns.append(pa.array(np.bincount(text, weights=loss, minlength=len(keys)).astype(np.float32)))
-        yield pa.RecordBatch.from_arrays(columns, names=["key", "target_loss", "background_loss"])
+            losses = np.bincount(text, weights=loss, minlength=len(texts)).astype(np.float32)
+            columns.append(pa.array([losses[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()))
+        yield pa.RecordBatch.from_arrays(columns, names=["slice", "texts", "target_loss", "background_loss"])
 
     return work
 
 
+def _summed_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text from the packed losses of its slice."""
+    for table, _ in runs(batches, "slice"):
+        keys, *losses = (
+            np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=t)
+            for name, t in (("texts", np.int64), ("target_loss", np.float32), ("background_loss", np.float32))
+        )
+        keys, text = np.unique(keys, return_inverse=True)
+        sums = [pa.array(np.bincount(text, weights=loss, minlength=len(keys))) for loss in losses]
+        yield pa.RecordBatch.from_arrays([pa.array(keys), *sums], names=["key", "target_loss", "background_loss"])
+
+
 def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     """Cross-entropy difference of every whole document.
 
@@ -227,10 +242,12 @@ def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
         del model.losses
     parts = max(8, tokens // PART_TOKENS + 1)
     rare = (
-        texts.select("key", "text", "target").mapInArrow(_rare_pairs(frequent, parts), "part int, words binary, others binary, texts binary, sizes binary, targets binary")
+        texts.select("key", "text", "target")
+        .mapInArrow(_rare_pairs(frequent, parts), "slice long, part int, words binary, others binary, texts binary, sizes binary, targets binary")
         .repartitionById(parts, F.col("part"))
-        .mapInArrow(_rare_losses(models), "key long, target_loss float, background_loss float")
+        .mapInArrow(_rare_losses(models), "slice long, texts binary, target_loss binary, background_loss binary")
     )
+    rare = by_key(rare, "slice").mapInArrow(_summed_by_text, "key long, target_loss double, background_loss double")
     of_frequent = texts.select("key", "doc_id", "text").mapInArrow(work, "key long, doc_id long, n_tokens long, target_loss double, background_loss double")
     summed = (
         of_frequent.unionByName(rare, allowMissingColumns=True)

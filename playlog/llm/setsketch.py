@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlog.llm.components import connected_components
+from playlog.operators.components import connected_components
 from playlog.llm.groups import by_key, crowded_buckets, runs
-from playlog.llm.storage import saved
+from playlog.session import saved
 from playlog.llm.words import mix, slices, word_fingerprints
 
 REGISTERS = 252
@@ -39,9 +39,13 @@ REACH = np.log(REGISTERS) + 6.0
 MARGIN = 3.0
 # Sketches of one bucket that are compared in one task.
 CHUNK = 1024
-# Possible links of a document in one bucket that are confirmed first. What
-# they leave open is settled where the bucket's texts are brought together.
+# In buckets of up to this many sets and one, all pairs that may be linked are
+# confirmed. What larger ones leave open is settled where a bucket's texts are
+# brought together.
 FIRST = 3
+# Bands whose buckets are searched first. Most groups of copies are found there
+# and needn't be searched in the other bands.
+FIRST_BANDS = 4
 HEAD = 48
 
 
@@ -135,14 +139,17 @@ def _compare(sketch_a: np.ndarray, sketch_b: np.ndarray, size_a: np.ndarray, siz
     return estimate
 
 
-def _choose(sizes: np.ndarray, prints: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def _choose(sizes: np.ndarray, prints: np.ndarray, group: np.ndarray, threshold: float) -> tuple[list[int], list[int]]:
     """Pairs of one bucket that settle its links once confirmed.
 
-    A document is paired with the first two it is surely linked to and with
-    the FIRST most similar ones it may be linked to and isn't joined with."""
+    ``group`` tells which documents are linked already. A document is paired
+    with one document of each further group that it is surely linked to. In a
+    large bucket it is paired with the most similar document that it may be
+    linked to only if there is no sure one; in a small one with all."""
     spread = _SPREAD_FACTOR * np.sqrt(threshold * (1 - threshold))
-    group = np.arange(len(sizes))
-    first, second, maybe_first, maybe_second = [], [], [], []
+    small = len(sizes) <= FIRST + 1
+    group = group.copy()
+    sure_pairs, maybe_pairs = [], []
     for i in range(1, len(sizes)):
         # The bucket's first documents join most others, which then needn't be
         # compared one by one.
@@ -152,17 +159,16 @@ def _choose(sizes: np.ndarray, prints: np.ndarray, threshold: float) -> tuple[np
                 continue
             j = _compare(prints[others], prints[i], sizes[others], np.full(len(others), sizes[i]), threshold - spread)
             sure = others[j >= threshold + spread]
-            first.extend(sure[:2])
-            second.extend([i] * len(sure[:2]))
-            maybe = (j >= threshold - spread) & (j < threshold + spread)
-            best = others[maybe][np.argsort(-j[maybe], kind="stable")[:FIRST]]
-            maybe_first.extend(best)
-            maybe_second.extend([i] * len(best))
-            for g in np.unique(group[sure]):
-                group[group == g] = group[i]
-    a, b = np.array(maybe_first, dtype=np.int64), np.array(maybe_second, dtype=np.int64)
-    apart = group[a] != group[b]
-    return np.concatenate([np.array(first, dtype=np.int64), a[apart]]), np.concatenate([np.array(second, dtype=np.int64), b[apart]])
+            groups, places = np.unique(group[sure], return_index=True)
+            sure_pairs += [(k, i) for k in sure[places].tolist()]
+            maybe = np.flatnonzero((j >= threshold - spread) & (j < threshold + spread))
+            if small:
+                maybe_pairs += [(k, i) for k in others[maybe].tolist()]
+            elif len(maybe) and not len(sure):
+                maybe_pairs.append((int(others[maybe[j[maybe].argmax()]]), i))
+            group[np.isin(group, groups)] = group[i]
+    pairs = sure_pairs + [(a, b) for a, b in maybe_pairs if group[a] != group[b]]
+    return [a for a, _ in pairs], [b for _, b in pairs]
 
 
 def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
@@ -221,11 +227,12 @@ def _candidates(threshold: float):
             lengths = np.diff(bounds)
             pairs = bounds[:-1][lengths == 2]
             least = threshold - _SPREAD_FACTOR * np.sqrt(threshold * (1 - threshold))
+            group = np.unique(table.column("component_id").to_numpy(), return_inverse=True)[1]
             near = _compare(prints[pairs], prints[pairs + 1], sizes[pairs], sizes[pairs + 1], least) >= least
             first, second = [ids[pairs[near]]], [ids[pairs[near] + 1]]
             for at, n in zip(bounds[:-1][lengths > 2], lengths[lengths > 2], strict=True):
                 order = at + np.argsort(ids[at : at + n], kind="stable")
-                a, b = _choose(sizes[order], prints[order], threshold)
+                a, b = _choose(sizes[order], prints[order], group[order], threshold)
                 first.append(ids[order[a]])
                 second.append(ids[order[b]])
             a, b = np.concatenate(first), np.concatenate(second)
@@ -320,32 +327,36 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     whole = F.sequence(F.lit(0), F.col("chunks") - 1)
 
     own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
-    dealt = crowded.withColumn("chunk", F.explode(F.when(F.col("place") <= 16, whole).otherwise(F.array(own))))
-    pairs = saved(
-        by_key(dealt.join(prints, "doc_id").select("bucket", "chunk", "doc_id", "n_shingles", "sketch"), "bucket", "chunk")
-        .mapInArrow(_candidates(threshold), "a long, b long")
-        .distinct(),
-        "pairs",
-    )
-    with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    links = saved(with_texts.mapInArrow(_confirmed(shingle_words, percent), "a long, b long"), "confirmed")
+
+    def labelled(buckets: DataFrame, links: DataFrame) -> DataFrame:
+        """The buckets that aren't one group yet, with each document's group."""
+        groups = connected_components(links).withColumnRenamed("node", "doc_id")
+        found = saved(buckets.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")), "labelled")
+        is_open = F.min("component_id") != F.max("component_id")
+        return found.join(found.groupBy("bucket").agg(is_open.alias("open")).where("open").drop("open"), "bucket")
+
+    def confirmed(buckets: DataFrame) -> DataFrame:
+        """Links among the documents of ``buckets`` that join its groups."""
+        dealt = buckets.withColumn("chunk", F.explode(F.when(F.col("place") <= 16, whole).otherwise(F.array(own))))
+        members = dealt.join(prints, "doc_id").select("bucket", "chunk", "doc_id", "component_id", "n_shingles", "sketch")
+        pairs = saved(by_key(members, "bucket", "chunk").mapInArrow(_candidates(threshold), "a long, b long").distinct(), "pairs")
+        with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        return saved(with_texts.mapInArrow(_confirmed(shingle_words, percent), "a long, b long"), "confirmed")
+
+    band = F.shiftright("bucket", BAND_SHIFT)
+    links = confirmed(crowded.where(band < FIRST_BANDS).withColumn("component_id", F.col("doc_id")))
+    links = links.unionByName(confirmed(labelled(crowded.where(band >= FIRST_BANDS), links)))
 
     # Buckets too large for every pair to have been considered, and not yet one group.
-    labelled = saved(
-        crowded.where(F.col("n") > FIRST + 1)
-        .join(connected_components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id")),
-        "labelled",
-    )
+    unsettled = labelled(crowded.where(F.col("n") > FIRST + 1), links)
     main = (
-        labelled.groupBy("bucket", "component_id")
+        unsettled.groupBy("bucket", "component_id")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("component_id", F.struct("count", "component_id")).alias("main"), F.count("*").alias("groups"))
-        .where("groups > 1")
+        .agg(F.max_by("component_id", F.struct("count", "component_id")).alias("main"))
     )
     rest = (
-        labelled.join(main, "bucket")
+        unsettled.join(main, "bucket")
         .withColumn("outside", F.col("component_id") != F.col("main"))
         .withColumn("chunk", F.explode(F.when(F.col("outside"), whole).otherwise(F.array(own))))
         .join(prints, "doc_id")
