@@ -18,7 +18,7 @@ CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"},
 }
 HOLDS = frozenset("ul ol dl table select div section article main body".split())
-# A block is cut off from the tags of deeper nesting than this.
+# Tags of deeper nesting than this aren't told apart, but for silent ones.
 MOST_TAGS = 512
 
 
@@ -46,6 +46,8 @@ class _Blocks(HTMLParser):
         self.parts: list[str] = []
         self.linked = 0
         self.path: tuple[str, ...] = ()
+        # How many open elements are silent, and how many are links.
+        self.silent = self.links = 0
 
     def finish_block(self) -> None:
         text = " ".join("".join(self.parts).split())
@@ -56,6 +58,8 @@ class _Blocks(HTMLParser):
     def close_to(self, depth: int) -> None:
         if any(e.tag not in INLINE for e in self.open[depth:]):
             self.finish_block()
+        self.silent -= sum(e.tag in SILENT for e in self.open[depth:])
+        self.links -= sum(e.tag == "a" for e in self.open[depth:])
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -70,10 +74,12 @@ class _Blocks(HTMLParser):
                     break
         elif tag in ("br", "wbr", "img"):
             self.parts.append(" " if tag != "wbr" else "")
-        if tag in VOID or len(self.open) >= MOST_TAGS:
+        if tag in VOID or (len(self.open) >= MOST_TAGS and tag not in SILENT):
             return
+        self.silent += tag in SILENT
+        self.links += tag == "a"
         named = [(k[0], v) for k, v in attrs if k in ("class", "id", "role") and v]
-        self.open.append(_Open(tag, (tag, *(f"{k}={w}" for k, v in named for w in v.lower().replace("_", "-").split()[:8]))))
+        self.open.append(_Open(tag, (tag, *(f"{k}={w}" for k, v in named for w in v.lower().replace("_", "-").split()))))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -89,12 +95,12 @@ class _Blocks(HTMLParser):
             self.finish_block()
 
     def handle_data(self, data: str) -> None:
-        if any(e.tag in SILENT for e in self.open[-3:]):
+        if self.silent:
             return
         if not self.parts:
             self.path = tuple(name for e in self.open if e.tag not in INLINE for name in e.names)
         self.parts.append(data)
-        if any(e.tag == "a" for e in self.open[-4:]):
+        if self.links:
             self.linked += len(data)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +30,21 @@ SEARCH_TABLES, SEARCH_PROBES = 16, 8
 SHARED_AXIS, MISSED = 0.8, 1e-3
 
 
-def usable(vectors: DataFrame) -> tuple[DataFrame, int, int]:
-    """``vec_id, embedding`` of the vectors that can be compared, their number
-    and their length: not null, no null or non-finite component, not zero, and
-    of the greatest length that occurs."""
+def usable(vectors: DataFrame) -> DataFrame:
+    """``vec_id, embedding`` of the vectors that can be compared: not null, no
+    null or non-finite component, not zero."""
     e: Column = F.col("embedding")
     finite = F.forall(e, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    good = vectors.select("vec_id", "embedding").where(e.isNotNull() & finite & F.exists(e, lambda x: x != 0))
-    count, length = good.agg(F.count("*"), F.max(F.size(e))).first()
-    return good.where(F.size(e) == (length or 0)), count, length or 1
+    return vectors.select("vec_id", "embedding").where(e.isNotNull() & finite & F.exists(e, lambda x: x != 0))
+
+
+def _by_length(vectors: DataFrame, work: Callable[[DataFrame, int, int], DataFrame]) -> DataFrame:
+    """Apply ``work`` to the vectors of each length, with their number and
+    length: only vectors with equally many components can be compared."""
+    size = F.size("embedding")
+    counts = vectors.groupBy(size.alias("length")).count().orderBy("length").collect()
+    parts = [work(vectors.where(size == r["length"]), r["count"], r["length"]) for r in counts]
+    return reduce(DataFrame.unionByName, parts) if parts else work(vectors, 0, 1)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -63,15 +70,20 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, seed: i
     double); ``queries`` is the condition that picks the queries among them. A
     vector is no neighbour of itself. Hashing looks at directions, so recall is
     meant for vectors of about equal length. A query that finds fewer than
-    ``k`` is compared with all vectors. Returns ``query_id, rank, vec_id,
+    ``k`` is compared with all vectors of its length. Returns ``query_id, rank, vec_id,
     score``, nearest first and ties to the smaller vec_id; vectors that can't be
-    compared (see ``usable``) take no part.
+    compared (see ``usable``) take no part, and vectors of different lengths
+    aren't compared with each other.
 
     Buckets of any size are compared in parts; what leaves a part is the k best
     of each query.
     """
-    good, count, length = usable(vectors)
-    good = saved(good, "vectors")
+    good = saved(usable(vectors), "vectors")
+    return _by_length(good, lambda part, count, length: _nearest(part, count, length, queries, k, seed))
+
+
+def _nearest(good: DataFrame, count: int, length: int, queries: Column, k: int, seed: int) -> DataFrame:
+    """The neighbours among ``count`` vectors of one length."""
     signs = rotations(length, SEARCH_TABLES, seed)
     axes = 2 * padded(length)
     parts = max(1, math.ceil(count / axes / CHUNK * 2))
@@ -115,7 +127,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, seed: i
         return found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
     asked = good.where(queries)
-    found = saved(search(asked, SEARCH_TABLES, SEARCH_PROBES), "found")
+    found = saved(search(asked, SEARCH_TABLES, min(SEARCH_PROBES, axes)), "found")
     enough = found.groupBy("query_id").count().where(F.col("count") >= min(k, count - 1))
     short = saved(asked.join(enough, F.col("vec_id") == F.col("query_id"), "left_anti"), "short")
     if not short.isEmpty():
@@ -150,8 +162,23 @@ def near_copies(vectors: DataFrame, cosine: float = 0.9, seed: int = 5) -> DataF
     of vectors, so that buckets stay small; the number of tables follows from
     the share of links that may be missed. Links are counted exactly within
     each group; large groups are compared in pieces, and only sums leave them.
+    Vectors of different lengths aren't linked.
     """
-    good, count, length = usable(vectors)
+    labels = _by_length(usable(vectors), lambda part, count, length: _labelled(part, count, length, cosine, seed))
+    return (
+        vectors.select("vec_id")
+        .join(labels, "vec_id", "left")
+        .select(
+            "vec_id",
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
+        )
+        .withColumn("kept", F.col("component_id") == F.col("vec_id"))
+    )
+
+
+def _labelled(good: DataFrame, count: int, length: int, cosine: float, seed: int) -> DataFrame:
+    """``vec_id, n_links, component_id`` of ``count`` vectors of one length."""
     owners = good.groupBy("embedding").agg(F.min("vec_id").alias("owner"), F.count("*").alias("copies"))
     distinct = saved(owners.select(F.col("owner").alias("doc_id"), "copies", "embedding"), "vectors")
     members = good.join(owners, "embedding").select("vec_id", "owner")
@@ -218,9 +245,8 @@ def near_copies(vectors: DataFrame, cosine: float = 0.9, seed: int = 5) -> DataF
         .join(counts, "owner", "left")
         .join(groups.withColumnRenamed("doc_id", "owner"), "owner", "left")
     )
-    result = vectors.select("vec_id").join(members, "vec_id", "left").join(labels, "owner", "left")
-    return result.select(
+    return members.join(labels, "owner").select(
         "vec_id",
-        (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-        F.coalesce("component_id", "owner", "vec_id").alias("component_id"),
-    ).withColumn("kept", F.col("component_id") == F.col("vec_id"))
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component_id", "owner").alias("component_id"),
+    )

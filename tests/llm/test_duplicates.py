@@ -153,3 +153,15 @@ def test_few_vectors_are_all_found(spark):
     table = spark.createDataFrame([(i, [float(i + 1), 1.0, -float(i)]) for i in range(6)], "vec_id long, embedding array<float>")
     found = nearest_neighbours(table, F.col("vec_id") == 0, k=20).collect()
     assert sorted(r["vec_id"] for r in found) == [1, 2, 3, 4, 5]
+
+
+def test_vectors_are_compared_with_those_of_their_length(spark):
+    rng = np.random.default_rng(6)
+    rows = [[1.0], [-2.0], [3.0], [1.0, 0.0], [0.9, 0.1], [0.0, 1.0], *rng.normal(size=(20, 5)).tolist(), [1.0] * 70]
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") >= 0, k=30).collect()
+    mates = {i: {j for j, other in enumerate(rows) if j != i and len(other) == len(v)} for i, v in enumerate(rows)}
+    assert {i: {r["vec_id"] for r in found if r["query_id"] == i} for i in mates} == mates
+    copies = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_copies(table).collect()}
+    assert [copies[i] for i in range(6)] == [(1, 0), (0, 1), (1, 0), (1, 3), (1, 3), (0, 5)]
+    assert len(copies) == len(rows) and copies[26] == (0, 26)

@@ -118,6 +118,13 @@ def test_blocks_of_broken_markup():
     assert blocks("<style>p{}</style><!-- x -->") == []
 
 
+def test_silent_elements_stay_silent_at_any_depth():
+    # Made-up markup: texts that are no part of the page.
+    nested = "<noscript><div><ul><li>no</li></ul></div></noscript><svg><g><g><g><g><text>no</text></g></g></g></g></svg>"
+    deep = "<div>" * 600 + "<script>no()</script><b>yes</b>" + "</div>" * 600
+    assert [b.text for b in blocks(f"<p>one</p>{nested}<p>two</p>{deep}<p>three</p>")] == ["one", "two", "yes", "three"]
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     # A made-up dialogue of three speakers.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", "Hello"), (1, 3, "cid", None), (1, 3, "cid", None), (2, 0, None, "?"), (None, 0, "ann", "x")]
