@@ -6,34 +6,22 @@
   across days and sources with ``hll_union_agg``.
 * Quantiles of session length use ``percentile_approx``, whose answer is
   always one of the input values, with rank error 1/accuracy.
-* Heavy hitters use Misra-Gries summaries: each task keeps at most ``k``
-  counters per batch of rows; summaries are merged by adding counters and
-  cutting again, with the total amount cut tracked exactly, so every estimate
-  lies in [true count, true count + cut] and the cut is at most T/(k+1).
+* Heavy hitters use the DataSketches frequent-items sketch (``approx_top_k``),
+  which holds a bounded number of songs and merges across tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlog.functions.columns import utc_date
 from playlog.session import checkpoint_dir
 from playlog.operators.sessions import session_spans
+from playlog.operators.songs import song_play_counts
 from playlog.operators.topk import check_n
 from playlog.schema import ARTIST, PLAYED_ON, SESSION_GAP_US, TRACK, USER
 
-# Ship the per-task summariser to the Python workers by value, so executors
-# need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # log2 of the number of HLL buckets; 2^14 buckets give about 0.8% relative
 # standard error, so a 5% bound holds with a wide margin.
 HLL_LG_K = 14
@@ -99,38 +87,6 @@ def approx_session_duration_quantiles(
     )
 
 
-def _misra_gries(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Cut a counter table to at most ``k`` counters: subtract the (k+1)-th
-    largest count from all and keep the positive ones. Returns the table and
-    the amount cut from each counter."""
-    if len(counts) <= k:
-        return counts, 0
-    cut = int(np.partition(counts.to_numpy(), len(counts) - k - 1)[len(counts) - k - 1])
-    kept = counts - cut
-    return kept[kept > 0], cut
-
-
-def _partition_summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        cut_total = 0
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            local = batch["key"].value_counts()
-            counters = counters.add(local, fill_value=0).astype("int64")
-            counters, cut = _misra_gries(counters, k)
-            cut_total += cut
-        out = pd.DataFrame({"key": counters.index.astype(object), "counter": counters.to_numpy(dtype="int64")})
-        out["cut"] = cut_total
-        out["rows"] = rows
-        out["is_total"] = False
-        yield out
-        yield pd.DataFrame({"key": [None], "counter": [0], "cut": [cut_total], "rows": [rows], "is_total": [True]})
-
-    return summarise
-
-
 def decode_song_key(key: str = "key") -> tuple[Column, Column]:
     """Invert :func:`song_key` into (artist_name, track_name)."""
     parts = F.split(F.col(key), ":", 3)
@@ -143,37 +99,25 @@ def decode_song_key(key: str = "key") -> tuple[Column, Column]:
     return artist, track
 
 
-def approx_popular_songs(plays: DataFrame, n: int, k: int | None = None) -> DataFrame:
-    """The ``n`` songs with the largest Misra-Gries estimates.
+def approx_popular_songs(plays: DataFrame, n: int, tracked: int | None = None) -> DataFrame:
+    """The ``n`` songs with the largest estimated play counts.
+
+    Spark's frequent-items sketch keeps at most ``tracked`` songs per task,
+    whatever their number, and the sketches merge. An estimate is never below the
+    true count and above it by at most 3.5/``tracked`` of all plays: 0.02% with
+    the default of 16,384 (more for a very large ``n``).
 
-    Each task summarises its rows in at most ``k`` counters, cutting after
-    every Arrow batch, and reports the total it cut. Merged counters M(s)
-    plus the sum D of all cuts give e(s) = M(s) + D with c(s) <= e(s) <=
-    c(s) + D and D <= T/(k+1) for T plays; ``k`` defaults to max(1000, 4n),
-    keeping the error within 0.1% of T. Every song with c(s) > D survives in
-    some task's summary, so the heaviest songs are never lost.
+    The sketch names only songs that are surely more frequent than its error. If
+    these are fewer than ``n``, as when all songs are played about equally often,
+    no summary of bounded size can tell the songs apart, and they are counted.
     """
     check_n(n)
-    k = k or max(1000, 4 * n)
-    keyed = plays.select(song_key().alias("key"))
-    summaries = keyed.mapInPandas(
-        _partition_summaries(k), "key string, counter long, cut long, rows long, is_total boolean"
-    )
-    # The summaries hold at most k rows per task; saving them once to the
-    # shared checkpoint folder lets the cut total and the counters be read
-    # without scanning the plays twice.
+    tracked = tracked or min(max(16_384, 4 * n), 1_000_000)
+    sketch = plays.select(song_key().alias("key")).agg(F.expr(f"approx_top_k(key, {n}, {tracked})").alias("top"))
+    # At most n rows, saved so that looking at their number costs no second pass.
     checkpoint_dir(plays.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    cut = summaries.where("is_total").agg(F.coalesce(F.sum("cut"), F.lit(0)).alias("cut")).first()["cut"]
-    merged = summaries.where(~F.col("is_total")).groupBy("key").agg(F.sum("counter").alias("counter"))
-    estimated = merged.select("key", (F.col("counter") + F.lit(int(cut))).alias("estimated_count"))
-    top = estimated.orderBy(F.col("estimated_count").desc(), "key").limit(n)
-    missing = n - top.count()
-    if missing > 0 and cut > 0:
-        # Cuts emptied the summaries below n songs (near-uniform counts).
-        # Every song outside them was played at most `cut` times, so `cut`
-        # is a valid estimate for any of them; fill up with such songs.
-        others = keyed.select("key").distinct().join(merged.select("key"), "key", "left_anti").limit(missing)
-        top = top.unionByName(others.select("key", F.lit(int(cut)).cast("long").alias("estimated_count")))
-    artist, track = decode_song_key("key")
-    return top.select(artist.alias(ARTIST), track.alias(TRACK), F.col("estimated_count").cast("long"))
+    top = sketch.select(F.inline("top")).checkpoint(eager=True)
+    if top.count() < n:
+        return song_play_counts(plays).orderBy(F.desc("play_count"), ARTIST, TRACK).limit(n).withColumnRenamed("play_count", "estimated_count")
+    artist, track = decode_song_key("item")
+    return top.select(artist.alias(ARTIST), track.alias(TRACK), F.col("count").alias("estimated_count"))

@@ -42,15 +42,15 @@ def test_daily_active_users_within_five_percent(log):
         assert within(got[day][0], users)
 
 
-@pytest.mark.parametrize("k", [None, 40])
-def test_popular_songs_bounds(log, k):
+@pytest.mark.parametrize("tracked", [None, 256])
+def test_popular_songs_bounds(log, tracked):
     n = 20
     counts = {(r[0], r[1]): r[2] for r in songs.song_play_counts(log).collect()}
     total = sum(counts.values())
-    slack = total / ((k or 1000) + 1)
+    slack = total * 3.5 / (tracked or 16_384)
     ranked = sorted(counts.values(), reverse=True)
     nth = ranked[min(n, len(ranked)) - 1]
-    got = approx.approx_popular_songs(log, n, k=k).collect()
+    got = approx.approx_popular_songs(log, n, tracked=tracked).collect()
     assert len(got) == min(n, len(counts))
     assert len({(r[0], r[1]) for r in got}) == len(got)
     returned = set()
@@ -92,15 +92,15 @@ def test_song_key_round_trip(spark):
 
 
 def test_popular_songs_with_near_uniform_counts(spark):
-    # Made-up log: 3000 songs played once or twice, so every summary is cut.
+    # Made-up log: 3000 songs played once or twice, more than the sketch tells apart.
     rows = [("u", f"artist {i % 7}", f"song {i}") for i in range(3000)] + [("u", "artist 0", "song 0")] * 3
     plays = spark.createDataFrame(rows, "user_id string, artist_name string, track_name string").repartition(4)
     counts = {(r[1], r[2]): 0 for r in rows}
     for r in rows:
         counts[(r[1], r[2])] += 1
-    k, n = 50, 20
-    slack = len(rows) / (k + 1)
-    got = approx.approx_popular_songs(plays, n, k=k).collect()
+    tracked, n = 128, 20
+    slack = len(rows) * 3.5 / tracked
+    got = approx.approx_popular_songs(plays, n, tracked=tracked).collect()
     assert len(got) == n
     assert len({(r[0], r[1]) for r in got}) == n
     for artist, track, estimate in got:
