@@ -432,8 +432,10 @@ def merge_sessions(
         F.unix_micros("session_end").alias("_end"),
         F.col("play_count").alias("_plays"),
     )
-    users = new.select(USER).distinct()
-    candidates = sessions.join(users, USER, "left_semi").select(
+    # Plays without a user are one listener's, so users are compared null-safely.
+    same_user = F.col(USER).eqNullSafe(F.col("_user"))
+    users = new.select(F.col(USER).alias("_user")).distinct()
+    candidates = sessions.join(users, same_user, "left_semi").select(
         USER,
         "session_start",
         (F.unix_micros("session_start") - F.lit(gap_us)).alias("_lo"),
@@ -444,16 +446,16 @@ def merge_sessions(
         return F.explode(F.sequence(time_bucket(F.col(lo), bucket_us), time_bucket(F.col(hi), bucket_us)))
 
     reach = candidates.withColumn(_BUCKET, days("_lo", "_hi"))
-    spread = new.select(USER, "_start", "_end").withColumn(_BUCKET, days("_start", "_end"))
+    spread = new.select(F.col(USER).alias("_user"), "_start", "_end").withColumn("_day", days("_start", "_end"))
     touched = (
-        reach.join(spread, [USER, _BUCKET])
+        reach.join(spread, same_user & (F.col(_BUCKET) == F.col("_day")))
         .where((F.col("_start") <= F.col("_hi")) & (F.col("_end") >= F.col("_lo")))
-        .select(USER, "session_start")
+        .select("_user", F.col("session_start").alias("_touched"))
         .distinct()
     )
-    keys = [USER, "session_start"]
-    kept = sessions.join(touched, keys, "left_anti")
-    changed = sessions.join(touched, keys, "left_semi")
+    is_touched = same_user & (F.col("session_start") == F.col("_touched"))
+    kept = sessions.join(touched, is_touched, "left_anti")
+    changed = sessions.join(touched, is_touched, "left_semi")
 
     intervals = changed.select(
         USER,

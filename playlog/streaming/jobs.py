@@ -13,13 +13,15 @@ and the query stops. Each ``read_*`` function returns the current table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from playlog.operators.sessions import SESSION_TABLE_COLUMNS, merge_sessions
+from playlog.operators.sessions import SESSION_TABLE_COLUMNS, merge_sessions, time_bucket
 from playlog.schema import (
     ARTIST,
     ARTIST_ID,
@@ -163,34 +165,76 @@ def read_distinct_songs_by_user(spark: SparkSession, table_path: str) -> DataFra
 # Sessions.
 
 
+SESSION_SCHEMA = "user_id string, session_start timestamp, session_end timestamp, play_count long, duration_ms long"
+# The session table is kept in parts by session start, each this long.
+PART_US = 30 * 86_400_000_000
+
+
+def _part(micros: Column) -> Column:
+    return time_bucket(micros, PART_US)
+
+
+def _stored_sessions(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    folders = list(folders)
+    if not folders:
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    return spark.read.schema(SESSION_SCHEMA).parquet(*folders).where(F.col("play_count").isNotNull())
+
+
+def _write_sessions(sessions: DataFrame, table_path: str, version: int, parts: Iterable[int] = ()) -> None:
+    """Write a version; ``parts`` are replaced even if no session is left in
+    them, so each has a row without a session."""
+    rows = sessions.select(*SESSION_TABLE_COLUMNS, _part(F.unix_micros("session_start")).alias(tables.PART))
+    marks = sessions.sparkSession.createDataFrame([(part,) for part in sorted(parts)], f"{tables.PART} long")
+    tables.write_parts(rows.unionByName(marks, allowMissingColumns=True), table_path, version)
+
+
+def _changing_parts(spark: SparkSession, stored: dict[int, str], plays: DataFrame, gap_us: int) -> set[int]:
+    """Parts whose sessions new plays can change: those within the gap of a
+    play, and earlier ones with a session that lasts into one of these. One row
+    per part reaches the driver."""
+    at = F.unix_micros(PLAYED_ON)
+    near = F.explode(F.sequence(_part(at - gap_us), _part(at + gap_us))).alias(tables.PART)
+    reached = {row[0] for row in plays.where(F.col(PLAYED_ON).isNotNull()).select(near).distinct().collect()}
+    if not reached:
+        return set()
+    earlier = _stored_sessions(spark, (folder for part, folder in stored.items() if part < max(reached) and part not in reached))
+    first, last = _part(F.unix_micros("session_start")), _part(F.unix_micros("session_end"))
+    lasting = earlier.where(first < last).groupBy(first.alias("first")).agg(F.max(last).alias("last")).collect()
+    return reached | {row["first"] for row in lasting if any(row["first"] < part <= row["last"] for part in reached)}
+
+
 def session_merger(table_path: str, gap_us: int = SESSION_GAP_US):
-    """A ``foreachBatch`` function folding each batch of plays into the
-    versioned session table at ``table_path``: micro-batch N turns the newest
-    version at or below N into version N + 1. Versions written by this
-    merger are removed once two newer ones exist."""
+    """A ``foreachBatch`` function folding each batch of plays into the session
+    table at ``table_path``: micro-batch N writes version N + 1, which holds the
+    30-day parts that its plays can change, and now and then all of them.
+    Versions written by this merger are removed once a whole version and one
+    more are newer; for those of earlier runs see
+    :func:`playlog.streaming.tables.superseded_versions`."""
 
-    written: list[int] = []
+    written: set[str] = set()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         version = batch_id + 1
         if version in tables.committed_versions(spark, table_path):
             return
-        _, current = tables.latest_snapshot(spark, table_path, before=version)
-        if current is None:
-            raise RuntimeError(f"no base session table below {table_path}")
+        stored = tables.current_parts(spark, table_path, before=version)
         # The merge reads the plays several times; each reading of a batch that
         # is not kept would run its deduplication again.
         plays = batch.select(USER, PLAYED_ON, ARTIST, TRACK).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            tables.write_snapshot(merge_sessions(current, plays, gap_us), table_path, version)
+            changing = _changing_parts(spark, stored, plays, gap_us)
+            if version % tables.WHOLE_EVERY == 0:
+                changing |= stored.keys()
+            current = _stored_sessions(spark, (folder for part, folder in stored.items() if part in changing))
+            _write_sessions(merge_sessions(current, plays, gap_us), table_path, version, changing)
         finally:
             plays.unpersist()
-        written.append(version)
-        # Versions this run wrote and no longer needs are removed; the newest
-        # two stay, so a replay of the last batch still finds its input.
-        while len(written) > 2:
-            tables.delete_path(spark, tables.version_path(table_path, written.pop(0)))
+        written.add(tables.version_path(table_path, version))
+        for folder in written.intersection(tables.superseded_versions(spark, table_path)):
+            tables.delete_path(spark, folder)
+            written.remove(folder)
 
     return merge
 
@@ -198,12 +242,8 @@ def session_merger(table_path: str, gap_us: int = SESSION_GAP_US):
 def create_session_table(spark: SparkSession, table_path: str, base: DataFrame | None = None) -> None:
     """Write the starting version of a session table: ``base`` sessions
     (user_id, session_start, session_end, play_count, duration_ms) or none."""
-    if tables.committed_versions(spark, table_path):
-        return
-    if base is None:
-        schema = "user_id string, session_start timestamp, session_end timestamp, play_count long, duration_ms long"
-        base = spark.createDataFrame([], schema)
-    tables.write_snapshot(base.select(*SESSION_TABLE_COLUMNS), table_path, 0)
+    if not tables.committed_versions(spark, table_path):
+        _write_sessions(spark.createDataFrame([], SESSION_SCHEMA) if base is None else base, table_path, 0)
 
 
 def start_sessions(
@@ -228,10 +268,7 @@ def start_sessions(
 
 
 def read_sessions(spark: SparkSession, table_path: str) -> DataFrame:
-    _, current = tables.latest_snapshot(spark, table_path)
-    if current is None:
-        raise FileNotFoundError(table_path)
-    return current.select(*SESSION_TABLE_COLUMNS)
+    return _stored_sessions(spark, tables.current_parts(spark, table_path).values())
 
 
 def start_sessions_with_watermark(

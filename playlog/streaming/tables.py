@@ -12,7 +12,9 @@ replay safely:
 * a **versioned snapshot**: batch N reads the newest committed version older
   than N and writes version N next to it; a version counts once Spark's
   committer has written its ``_SUCCESS`` marker. Replaying batch N rebuilds
-  version N from the same input.
+  version N from the same input. A table **in parts** is such a snapshot of
+  which a version holds only the parts that changed; every ``WHOLE_EVERY``-th
+  version holds all of them, so a reader looks no further back than that.
 """
 
 from __future__ import annotations
@@ -96,14 +98,46 @@ def version_path(path: str, version: int) -> str:
     return f"{path}/{VERSION_PREFIX}{version:012d}"
 
 
-def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -> tuple[int | None, DataFrame | None]:
-    """The newest committed version (below ``before`` when given) and its rows."""
-    versions = [v for v in committed_versions(spark, path) if before is None or v < before]
-    if not versions:
-        return None, None
-    version = versions[-1]
-    return version, spark.read.parquet(version_path(path, version))
-
-
 def write_snapshot(df: DataFrame, path: str, version: int) -> None:
     df.write.mode("overwrite").parquet(version_path(path, version))
+
+
+WHOLE_EVERY = 50
+PART = "part"
+
+
+def current_parts(spark: SparkSession, path: str, before: int | None = None) -> dict[int, str]:
+    """The folder with the newest rows of each part of a table in parts, as of
+    the versions below ``before`` when given."""
+    versions = [v for v in committed_versions(spark, path) if before is None or v < before]
+    if not versions:
+        raise FileNotFoundError(f"no committed version below {path}")
+    whole = max((v for v in versions if v % WHOLE_EVERY == 0), default=0)
+    newest = {}
+    for version in versions:
+        if version >= whole:
+            folder = version_path(path, version)
+            names = [n for n in list_children(spark, folder) if n.startswith(f"{PART}=")]
+            newest |= {int(n[len(PART) + 1 :]): f"{folder}/{n}" for n in names}
+    return newest
+
+
+def write_parts(df: DataFrame, path: str, version: int) -> None:
+    """Write the rows of every changed part, numbered by the column ``part``.
+    Rows of one part are brought together first, in several tasks if many."""
+    (
+        df.hint("rebalance", PART)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(PART)
+        .parquet(version_path(path, version))
+    )
+
+
+def superseded_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of a table in parts that no reader needs any more: the versions
+    before the last whole one, once a newer version follows it. Whoever runs the
+    table can remove them; jobs remove only what they wrote themselves."""
+    versions = committed_versions(spark, path)
+    whole = max((v for v in versions[:-1] if v % WHOLE_EVERY == 0), default=0)
+    return [version_path(path, v) for v in versions if v < whole]

@@ -60,6 +60,39 @@ def test_replayed_batch_changes_nothing(spark, tables, tmp_path):
     assert_same_rows(rows_of_spark(jobs.read_sessions(spark, table)), once)
 
 
+def test_sessions_in_parts(spark, tmp_path, monkeypatch):
+    """Batches write only the parts they change, sessions may last from one part
+    into others, and a part can lose its only session."""
+    monkeypatch.setattr(stored, "WHOLE_EVERY", 4)
+    minute, day = 60_000_000, 86_400_000_000
+    edge = 10 * jobs.PART_US
+    # Made-up plays around the edge between two parts, and one far from it.
+    batches = [
+        [("u1", edge - 25 * minute), ("u1", edge + 5 * minute), (None, edge - minute), ("u2", edge + 50 * day)],
+        [("u1", edge - 10 * minute), (None, edge + minute)],
+        [("u1", edge + 20 * minute)],
+        [("u2", edge + 50 * day + minute), ("u3", None)],
+        [("u3", None)],
+        [("u1", edge - 40 * minute)],
+    ]
+    table = str(tmp_path / "table")
+    jobs.create_session_table(spark, table)
+    merge, seen, parts = jobs.session_merger(table), [], []
+    for k, rows in enumerate(batches):
+        seen += rows
+        frames = [
+            spark.createDataFrame([(*row, "a", "t") for row in r], "user_id string, us long, artist_name string, track_name string")
+            .withColumn("played_on", F.timestamp_micros("us"))
+            for r in (rows, seen)
+        ]
+        merge(frames[0], k)
+        assert_same_rows(rows_of_spark(jobs.read_sessions(spark, table)), rows_of_spark(sessions.session_table(frames[1])))
+        parts.append([n for n in stored.list_children(spark, stored.version_path(table, k + 1)) if n.startswith("part=")])
+    assert parts == [["part=10", "part=11", "part=9"], ["part=10", "part=9"], ["part=10", "part=9"], ["part=10", "part=11", "part=9"], [], ["part=9"]]
+    assert stored.committed_versions(spark, table) == [0, 4, 5, 6]
+    assert stored.superseded_versions(spark, table) == [stored.version_path(table, 0)]
+
+
 def test_dedupe_and_counts_restart(spark, tables, tmp_path):
     stream = read_play_stream(spark, tables["sf0.001"])
     landing = str(tmp_path / "landing")
@@ -85,7 +118,7 @@ def test_merge_equals_one_batch(spark, seed):
     minute = 60_000_000
     # Made-up plays: three users, gaps around the 20-minute limit, repeats of one instant.
     rows = []
-    for user in ("u1", "u2", "u3"):
+    for user in ("u1", "u2", None):
         t = 0
         for _ in range(40):
             t += rng.choice([0, 5 * minute, 20 * minute, 20 * minute + 1, 45 * minute, 26 * 60 * minute])
