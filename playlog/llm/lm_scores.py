@@ -17,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlog.llm.groups import by_key, runs
+from playlog.llm.groups import runs
 from playlog.llm.words import slices, word_fingerprints
 from playlog.session import saved
 
@@ -106,10 +107,39 @@ class _Model:
         return (self.scale * counts + 1.0) / self.total
 
 
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Number of the run of equal values that each row of sorted columns is in."""
+    new = np.zeros(len(columns[0]), dtype=np.int64)
+    for column in columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.cumsum(new)
+
+
+def _bounds(*columns: np.ndarray) -> np.ndarray:
+    """Where the runs of equal values of sorted columns begin, and the end."""
+    return np.append(np.flatnonzero(np.diff(_changes(*columns), prepend=-1)), len(columns[0]))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The values compressed byte by byte: all first bytes, then all second ones
+    and so on, as the higher bytes of small numbers are alike."""
+    width = values.itemsize
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, width).T).tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, dtype: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    width = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).reshape(-1).view(dtype)
+
+
 def _rare_pairs(frequent: np.ndarray, parts: int):
     """Every bigram with a rare word in it, and every rare word that ends a
-    text, packed by the part of the rare word: the second one if both are."""
-    names = ["slice", "part", "words", "others", "texts", "sizes", "targets"]
+    text, counted over a slice of texts and packed by the part of the rare word:
+    the second one if both are. One more row per slice has its texts' keys and
+    tells how often each pair occurs and in which texts."""
+    names = ["slice", "part", "words", "sizes", "others", "targets", "backgrounds", "keys", "times", "texts"]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,75 +156,85 @@ def _rare_pairs(frequent: np.ndarray, parts: int):
                     continue
                 other = np.concatenate([before[rare] >> np.uint64(33) | _BEFORE, ids[after].astype(np.uint64), np.full(len(last), RARE, np.uint64)])
                 text = np.repeat(np.arange(rows.num_rows), np.diff(bounds))[np.concatenate([rare, after, last])]
-                place = (word % np.uint64(parts)).astype(np.int64) * rows.num_rows + text
-                order = np.argsort(place, kind="stable")
-                word, other, place = word[order], other[order].astype(np.uint32), place[order]
-                first = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-                size = np.diff(np.append(first, len(place))).astype(np.int32)
-                part, text = np.divmod(place[first], rows.num_rows)
-                key = rows.column("key").to_numpy()[text]
+                part = (word % np.uint64(parts)).astype(np.int32)
+                order = np.lexsort((other, word, part))
+                word, other, part, text = word[order], other[order].astype(np.uint32), part[order], text[order]
+
+                pair, first = _changes(word, other), _bounds(word, other)[:-1]
                 target = rows.column("target").to_numpy(zero_copy_only=False).astype(bool)[text]
-                cuts = np.append(np.flatnonzero(np.append(True, part[1:] != part[:-1])), len(part))
-                ends = np.append(first, len(place))[cuts]
-                packed = [[x[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)] for x, at in ((word, ends), (other, ends), (key, cuts), (size, cuts), (target, cuts))]
-                numbers = np.full(len(cuts) - 1, rows.column("key")[0].as_py()), part[cuts[:-1]].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, numbers), *(pa.array(x, pa.binary()) for x in packed)], names=names)
+                seen = [np.bincount(pair[side], minlength=len(first)).astype(np.int32) for side in (target, ~target)]
+                of_word = _bounds(word[first])
+                cuts = _bounds(part[first][of_word[:-1]])
+                columns = (word[first][of_word[:-1]], cuts), (np.diff(of_word).astype(np.int32), cuts), *((x, of_word[cuts]) for x in (other[first], *seen))
+                packed = [[_packed(x[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)] for x, at in columns]
+
+                key = rows.column("key").to_numpy()
+                of_slice = [_packed(x) for x in (key, seen[0] + seen[1], text.astype(np.int32))]
+                numbers = np.full(len(cuts), key[0]), np.append(part[first][of_word[cuts[:-1]]], key[0] % parts).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, numbers), *(pa.array([*x, None], pa.binary()) for x in packed), *(pa.array([None] * (len(cuts) - 1) + [x], pa.binary()) for x in of_slice)],
+                    names=names,
+                )
 
     return work
 
 
-def _changes(*columns: np.ndarray) -> np.ndarray:
-    """Number of the run of equal values that each row of sorted columns is in."""
-    new = np.zeros(len(columns[0]), dtype=np.int64)
-    for column in columns:
-        new[1:] |= column[1:] != column[:-1]
-    return np.cumsum(new)
-
-
 def _rare_losses(models: tuple[_Model, _Model]):
-    """What the rare words of one part add to the losses of each text, packed
-    by the slice that the texts came in."""
+    """The losses of the pairs of one part, in the order in which each slice
+    lists them: the different ones and each pair's place among them. What is
+    known of a slice's texts is passed on."""
+    of_slice, answer = ["keys", "times", "texts"], ["losses", "places"]
+    names = ["slice", "part", *answer, *of_slice]
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [batch for batch in batches if batch.num_rows]
+        numbers, held = [], []
+        types = {"words": np.uint64, "sizes": np.int32, "others": np.uint32, "targets": np.int32, "backgrounds": np.int32}
+        for batch in batches:
+            asks = batch.column("texts").is_null()
+            passed, batch = batch.filter(pc.invert(asks)), batch.filter(asks)
+            nothing = [pa.nulls(passed.num_rows, pa.binary())] * 2
+            yield pa.RecordBatch.from_arrays([passed.column("slice"), passed.column("part"), *nothing, *map(passed.column, of_slice)], names=names)
+            numbers.append(batch.select(["slice", "part"]))
+            held.extend(zip(*([_unpacked(x, t) for x in batch.column(name).to_pylist()] for name, t in types.items()), strict=True))
         if not held:
             return
-        types = {"words": np.uint64, "others": np.uint32, "texts": np.int64, "sizes": np.int32, "targets": bool}
-        word, other, texts, sizes, targets = (
-            np.concatenate([np.frombuffer(x.as_buffer(), dtype=t) for batch in held for x in batch.column(name)]) for name, t in types.items()
-        )
+        # The pairs of each slice lie side by side.
+        cuts = np.cumsum([0, *(len(others) for _, _, others, _, _ in held)]).tolist()
+        word, sizes, other, *seen = map(np.concatenate, zip(*held, strict=True))
+        del held
+        word = np.repeat(word, sizes)
         order = np.lexsort((other, word))
         word, other = word[order], other[order]
-        text, target = np.repeat(np.arange(len(texts)), sizes)[order], np.repeat(targets, sizes)[order]
         pair, word = _changes(word, other), _changes(word)
         own, end = other >= _BEFORE, other == RARE
-        # The texts of each slice lie side by side.
-        lengths = [len(x.as_buffer()) // 8 for batch in held for x in batch.column("texts")]
-        cuts = np.cumsum([0, *lengths]).tolist()
-        columns = [pa.concat_arrays([batch.column(n) for batch in held]) for n in ("slice", "texts")]
-        for model, side in zip(models, (target, ~target), strict=True):
-            count = np.bincount(word[own & side], minlength=word[-1] + 1)
-            context = np.log(model.scale * (count - np.bincount(word[end & side], minlength=len(count))) + PRIOR)[word]
+        losses = np.empty((len(order), 2), dtype=np.float32)
+        for side, (model, times) in enumerate(zip(models, seen, strict=True)):
+            times = times[order]
+            count = np.bincount(word, weights=times * own)
+            context = np.log(model.scale * (count - np.bincount(word, weights=times * end)) + PRIOR)[word]
             single = np.where(own, model.unigram(count)[word], model.single[np.where(own, RARE, other)])
-            both = np.bincount(pair[side], minlength=pair[-1] + 1)[pair]
-            loss = np.where(end, -context, np.where(own, context, 0.0) - np.log(model.scale * both + PRIOR * single))
-            losses = np.bincount(text, weights=loss, minlength=len(texts)).astype(np.float32)
-            columns.append(pa.array([losses[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary()))
-        yield pa.RecordBatch.from_arrays(columns, names=["slice", "texts", "target_loss", "background_loss"])
+            both = np.bincount(pair, weights=times)[pair]
+            losses[order, side] = np.where(end, -context, np.where(own, context, 0.0) - np.log(model.scale * both + PRIOR * single))
+        found = [np.unique(losses[a:b].view(np.int64)[:, 0], return_inverse=True) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        columns = [pa.array([_packed(x) for x in column], pa.binary()) for column in ([f[0] for f in found], [f[1].astype(np.int32) for f in found])]
+        rows = pa.Table.from_batches(numbers).combine_chunks().to_batches()[0]
+        yield pa.RecordBatch.from_arrays([*rows.columns, *columns, *[pa.nulls(len(found), pa.binary())] * 3], names=names)
 
     return work
 
 
 def _summed_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text from the packed losses of its slice."""
-    for table, _ in runs(batches, "slice"):
-        keys, *losses = (
-            np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=t)
-            for name, t in (("texts", np.int64), ("target_loss", np.float32), ("background_loss", np.float32))
-        )
-        keys, text = np.unique(keys, return_inverse=True)
-        sums = [pa.array(np.bincount(text, weights=loss, minlength=len(keys))) for loss in losses]
-        yield pa.RecordBatch.from_arrays([pa.array(keys), *sums], names=["key", "target_loss", "background_loss"])
+    """One row per text from the losses of its slice's pairs, which come in the
+    order of their parts."""
+    for table, bounds in runs(batches, "slice"):
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            rows = table.slice(a, b - a).to_pylist()
+            of_slice = next(row for row in rows if row["texts"] is not None)
+            keys, times, text = (_unpacked(of_slice[n], t) for n, t in (("keys", np.int64), ("times", np.int32), ("texts", np.int32)))
+            losses = [_unpacked(row["losses"], np.int64)[_unpacked(row["places"], np.int32)] for row in rows if row["losses"] is not None]
+            each = np.repeat(np.concatenate(losses).view(np.float32).reshape(-1, 2), times, axis=0)
+            sums = [pa.array(np.bincount(text, weights=each[:, side], minlength=len(keys))) for side in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys), *sums], names=["key", "target_loss", "background_loss"])
 
 
 def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -241,13 +281,16 @@ def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     for model in models:
         del model.losses
     parts = max(8, tokens // PART_TOKENS + 1)
+    of_slice = "keys binary, times binary, texts binary"
     rare = (
         texts.select("key", "text", "target")
-        .mapInArrow(_rare_pairs(frequent, parts), "slice long, part int, words binary, others binary, texts binary, sizes binary, targets binary")
+        .mapInArrow(_rare_pairs(frequent, parts), f"slice long, part int, words binary, sizes binary, others binary, targets binary, backgrounds binary, {of_slice}")
         .repartitionById(parts, F.col("part"))
-        .mapInArrow(_rare_losses(models), "slice long, texts binary, target_loss binary, background_loss binary")
+        .mapInArrow(_rare_losses(models), f"slice long, part int, losses binary, places binary, {of_slice}")
+        .repartition("slice")
+        .sortWithinPartitions("slice", "part")
+        .mapInArrow(_summed_by_text, "key long, target_loss double, background_loss double")
     )
-    rare = by_key(rare, "slice").mapInArrow(_summed_by_text, "key long, target_loss double, background_loss double")
     of_frequent = texts.select("key", "doc_id", "text").mapInArrow(work, "key long, doc_id long, n_tokens long, target_loss double, background_loss double")
     summed = (
         of_frequent.unionByName(rare, allowMissingColumns=True)
