@@ -250,7 +250,8 @@ def score_difference(documents: DataFrame, target_ids: DataFrame) -> DataFrame:
     frequent words, a matrix of fixed size, reach the driver and all workers.
     """
     chosen = target_ids.select("doc_id").distinct().withColumn("target", F.lit(True))
-    marked = documents.select("doc_id", "text").join(chosen, "doc_id", "left")
+    # The number of targets grows with the corpus: joined in the same way at every size.
+    marked = documents.select("doc_id", "text").join(chosen.hint("merge"), "doc_id", "left")
     # Written once, as every pass needs the texts; a row's key holds from then on.
     texts = saved(
         marked.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"), F.monotonically_increasing_id().alias("key")),
