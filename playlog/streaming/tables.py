@@ -117,7 +117,10 @@ def current_parts(spark: SparkSession, path: str, before: int | None = None) ->
     for version in versions:
         if version >= whole:
             folder = version_path(path, version)
-            names = [n for n in list_children(spark, folder) if n.startswith(f"{PART}=")]
+            children = list_children(spark, folder)
+            if any(n.endswith(".parquet") for n in children):
+                raise RuntimeError(f"{folder} isn't in parts: create the table anew from its rows")
+            names = [n for n in children if n.startswith(f"{PART}=")]
             newest |= {int(n[len(PART) + 1 :]): f"{folder}/{n}" for n in names}
     return newest
 

@@ -93,6 +93,13 @@ def test_sessions_in_parts(spark, tmp_path, monkeypatch):
     assert stored.superseded_versions(spark, table) == [stored.version_path(table, 0)]
 
 
+def test_session_table_that_is_not_in_parts_is_refused(spark, tmp_path):
+    table = str(tmp_path / "table")
+    stored.write_snapshot(spark.createDataFrame([], jobs.SESSION_SCHEMA), table, 0)
+    with pytest.raises(RuntimeError):
+        jobs.read_sessions(spark, table)
+
+
 def test_dedupe_and_counts_restart(spark, tables, tmp_path):
     stream = read_play_stream(spark, tables["sf0.001"])
     landing = str(tmp_path / "landing")
