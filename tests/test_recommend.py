@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from playlog.operators import recommend
 from playlog.operators.recommend import dense_ids, song_recommendations
 from playlog.sources.tables import read_play_log
 
@@ -52,3 +54,25 @@ def test_dense_ids_are_contiguous(spark):
     df = spark.range(0, 5000, 1, 7).select((F.col("id") % 1234).cast("string").alias("key"))
     ids = sorted(r["uid"] for r in dense_ids(df, "uid").collect())
     assert ids == list(range(1234))
+
+
+def test_each_part_passes_on_few_songs_and_the_best_are_found(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "CHUNK", 7)
+    monkeypatch.setattr(recommend, "BLOCK", 40)
+    passed_on = []
+    ranked = recommend.top_n_per_group
+    monkeypatch.setattr(recommend, "top_n_per_group", lambda best, *rest: passed_on.append(best.count()) or ranked(best, *rest))
+    rng = np.random.default_rng(4)
+    # Small whole numbers, so that many scores are equal.
+    users, songs = rng.integers(-2, 3, (20, 3)), rng.integers(-2, 3, (150, 3))
+    heard = {(u, s) for u in range(20) for s in rng.choice(150, 8 * u - (u == 19) * 4, replace=False).tolist()}
+    factors = [
+        spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x.astype(float))], f"{name} int, features array<float>")
+        for name, x in (("uid", users), ("sid", songs))
+    ]
+    found = recommend._best_unplayed(*factors, spark.createDataFrame(sorted(heard), "uid int, sid int"), 5).collect()
+    scores = users @ songs.T
+    for u in range(20):
+        expected = sorted((-int(scores[u, s]), s) for s in range(150) if (u, s) not in heard)[:5]
+        assert [(-r["score"], r["sid"]) for r in sorted(found, key=lambda r: r["rank"]) if r["uid"] == u] == expected
+    assert passed_on[0] <= 20 * 4 * 5
