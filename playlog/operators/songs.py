@@ -105,9 +105,17 @@ def song_name_collisions(plays: DataFrame) -> DataFrame:
     return folded.withColumn("_songs", F.count(F.lit(1)).over(alike)).where(F.col("_songs") >= 2).drop("_songs")
 
 
+def dealt_by_row(log: DataFrame) -> DataFrame:
+    """The log with equal rows in one partition, for grouping by whole rows.
+
+    Few rows repeat, so grouping before the shuffle hardly saves any and would
+    hold all rows of a compressed file split in memory at once."""
+    return log.repartition(*log.columns)
+
+
 def dedupe_plays(log: DataFrame) -> DataFrame:
     """One copy of every distinct log row, all six columns compared, nulls equal."""
-    return log.distinct()
+    return dealt_by_row(log).distinct()
 
 
 def count_by_user(plays: DataFrame) -> DataFrame:

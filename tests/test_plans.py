@@ -113,3 +113,11 @@ def test_heavy_user_is_spread_over_tasks(spark):
     sizes = [r["n"] for r in spread.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
     assert max(sizes) < 10_000 / 4
     assert session_spans(plays).agg(F.sum("play_count")).first()[0] == 30_000
+
+
+def test_whole_rows_are_grouped_after_the_shuffle_only(spark, tables):
+    for query in (batch.dedupe_plays,):
+        plan = plan_of(query(spark, tables["sf0.01"]))
+        before_shuffle = plan.split("Exchange hashpartitioning(user_id#")[-1]
+        assert "Exchange hashpartitioning(user_id#" in plan
+        assert "Aggregate" not in before_shuffle, before_shuffle
