@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.songs import dealt_by_row
 from playlog.schema import ARTIST, ARTIST_ID, PLAYED_ON, TRACK, TRACK_ID, USER
 
 # Plays before this instant are implausible for the service.
@@ -24,11 +25,11 @@ QUALITY_CHECKS = (
 def play_log_quality_report(log: DataFrame) -> DataFrame:
     """One row per check with the number and share of failing rows.
 
-    Rows are first reduced to groups of identical rows (a partial aggregate
-    on all six columns, nulls equal); every check is then one weighted sum
-    over the groups, so the log is read and shuffled once."""
+    Rows are first reduced to groups of identical rows (all six columns, nulls
+    equal); every check is then one weighted sum over the groups, so the log is
+    read and shuffled once."""
     earliest = F.to_timestamp(F.lit(EARLIEST_PLAUSIBLE), "yyyy-MM-dd'T'HH:mm:ssX")
-    groups = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = dealt_by_row(log).groupBy(*log.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
     def weighted(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("_copies")).otherwise(F.lit(0))), F.lit(0)).cast("long")

@@ -116,7 +116,7 @@ def test_heavy_user_is_spread_over_tasks(spark):
 
 
 def test_whole_rows_are_grouped_after_the_shuffle_only(spark, tables):
-    for query in (batch.dedupe_plays,):
+    for query in (batch.dedupe_plays, batch.play_log_quality_report):
         plan = plan_of(query(spark, tables["sf0.01"]))
         before_shuffle = plan.split("Exchange hashpartitioning(user_id#")[-1]
         assert "Exchange hashpartitioning(user_id#" in plan
