@@ -7,6 +7,11 @@ from songs without successors raise all scores alike. So one step is a join of
 the edges with the current values and one aggregate by song, and needs no number
 from the step before. A song nothing flows into keeps the value 1 and has no row.
 
+What a step adds to the values is the damped flow of what the step before added.
+Once every song's addition shrinks at nearly the same rate from step to step, all
+later ones sum up to a geometric series between two known bounds. Its middle is
+taken as soon as the bounds are close enough, which halves the steps or better.
+
 The edges are partitioned by source once and kept that way. Several steps run
 as one job, whose result -- one row per song -- is saved to the shared
 checkpoint folder, so that the plan stays short and a lost executor costs those
@@ -27,28 +32,42 @@ STEPS_PER_JOB = 10
 
 
 def _step(edges: DataFrame, values: DataFrame, damping: float) -> DataFrame:
-    """One more step of ``x = 1 + damping * inflow(x)``."""
-    inflow = F.sum(F.col("p") * F.coalesce("value", F.lit(1.0)))
-    at_source = values.withColumnRenamed("node", "src")
+    """One more step of ``x = 1 + damping * inflow(x)``: node, value, added.
+
+    The values, one row per song, are hashed; the edges needn't be sorted."""
+    at_source = values.select(F.col("node").alias("src"), "value", "added").hint("shuffle_hash")
     return edges.join(at_source, "src", "left").groupBy(F.col("dst").alias("node")).agg(
-        (1.0 + damping * inflow).alias("value")
+        (1.0 + damping * F.sum(F.col("p") * F.coalesce("value", F.lit(1.0)))).alias("value"),
+        (damping * F.sum(F.col("p") * F.coalesce("added", F.lit(0.0)))).alias("added"),
     )
 
 
 def _solve(edges: DataFrame, damping: float, rel_tol: float) -> DataFrame:
-    """Values (node, value) of all songs with inflow. Values only grow. When none
-    grows by more than ``rel_tol`` over a job's steps, each is within about that
-    share of its limit, because limits are at least 1."""
-    values = edges.select(F.col("dst").alias("node")).distinct().withColumn("value", F.lit(1.0))
+    """Values (node, value) of all songs with inflow, each within ``rel_tol`` of
+    its limit.
+
+    If a step's additions are between ``low`` and ``high`` times those before,
+    so are all later ones, because a step only sums up products of positive
+    numbers. Apart from that, a value lacks at most the share of its limit that
+    the largest addition is, because a limit is the answer to an addition of 1
+    everywhere."""
+    first = edges.groupBy(F.col("dst").alias("node")).agg((damping * F.sum("p")).alias("added"))
+    values = first.select("node", (1.0 + F.col("added")).alias("value"), "added")
     while True:
-        before = values
-        for _ in range(STEPS_PER_JOB):
+        for _ in range(STEPS_PER_JOB - 1):
             values = _step(edges, values, damping)
         values = values.checkpoint()
-        growth = F.max(F.col("value") - F.col("_before"))
-        grown = values.join(before.withColumnRenamed("value", "_before"), "node").agg(growth).first()[0]
-        if grown is None or grown <= rel_tol:
-            return values
+        before = values.select("node", F.col("added").alias("before")).hint("shuffle_hash")
+        values = _step(edges, values, damping).join(before, "node").checkpoint()
+        # Additions this small change no value by more than that share.
+        rate = F.when(F.greatest("added", "before") > 1e-12, F.try_divide("added", "before"))
+        low, high, share, most = values.agg(F.min(rate), F.max(rate), F.max(F.col("added") / F.col("value")), F.max("added")).first()
+        if most is None or most <= rel_tol:
+            return values.select("node", "value")
+        if high < 1:
+            least, largest = low / (1 - low), high / (1 - high)
+            if share * (largest - least) / 2 <= rel_tol:
+                return values.select("node", (F.col("value") + F.col("added") * (least + largest) / 2).alias("value"))
 
 
 def transition_rank(transitions: DataFrame, damping: float = 0.85, rel_tol: float = 5e-5) -> DataFrame:

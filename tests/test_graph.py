@@ -56,3 +56,16 @@ def test_rank_of_real_transitions(spark, tables):
     transitions = sessions.song_transitions(plays)
     edges = [((r[0], r[1]), (r[2], r[3]), r[4]) for r in transitions.collect()]
     check(graph.transition_rank(transitions), edges)
+
+
+def test_few_steps_settle_a_song_with_a_high_score(spark, monkeypatch):
+    # Made-up songs: 300 lead to one hub, which leads back to all of them.
+    edges = [((f"A{i}", "x"), ("hub", "x"), 1) for i in range(300)] + [(("hub", "x"), (f"A{i}", "x"), 1 + i % 3) for i in range(300)]
+    edges += [((f"A{i}", "x"), (f"A{(i * 7 + 1) % 300}", "x"), 1) for i in range(300)]
+    steps = []
+    step = graph._step
+    monkeypatch.setattr(graph, "_step", lambda *args: steps.append(1) or step(*args))
+    rows = [(*a, *b, w) for a, b, w in edges]
+    df = spark.createDataFrame(rows, "from_artist string, from_track string, to_artist string, to_track string, transitions long")
+    check(graph.transition_rank(df), edges)
+    assert len(steps) <= 60
