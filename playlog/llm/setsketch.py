@@ -37,14 +37,14 @@ REACH = np.log(REGISTERS) + 6.0
 # threshold and still be compared on its full sets, or exceed it to be taken
 # as a sure link when choosing which links to confirm.
 MARGIN = 3.0
-# Sketches of one bucket that are compared in one task.
+# Sketches that are compared with as many others in one task.
 CHUNK = 1024
 # In buckets of up to this many sets and one, all pairs that may be linked are
-# confirmed. What larger ones leave open is settled where a bucket's texts are
-# brought together.
+# confirmed. What larger ones leave open is settled where the texts around a
+# group are brought together.
 FIRST = 3
-# Bands whose buckets are searched first. Most groups of copies are found there
-# and needn't be searched in the other bands.
+# Bands whose buckets are searched first. Most groups of copies are found there;
+# the other bands only tell which groups are still to be compared.
 FIRST_BANDS = 4
 HEAD = 48
 
@@ -139,16 +139,16 @@ def _compare(sketch_a: np.ndarray, sketch_b: np.ndarray, size_a: np.ndarray, siz
     return estimate
 
 
-def _choose(sizes: np.ndarray, prints: np.ndarray, group: np.ndarray, threshold: float) -> tuple[list[int], list[int]]:
+def _choose(sizes: np.ndarray, prints: np.ndarray, threshold: float) -> tuple[list[int], list[int]]:
     """Pairs of one bucket that settle its links once confirmed.
 
-    ``group`` tells which documents are linked already. A document is paired
-    with one document of each further group that it is surely linked to. In a
-    large bucket it is paired with the most similar document that it may be
-    linked to only if there is no sure one; in a small one with all."""
+    A document is paired with one document of each further group that it is
+    surely linked to. In a large bucket it is paired with the most similar
+    document that it may be linked to only if there is no sure one; in a small
+    one with all."""
     spread = _SPREAD_FACTOR * np.sqrt(threshold * (1 - threshold))
     small = len(sizes) <= FIRST + 1
-    group = group.copy()
+    group = np.arange(len(sizes))
     sure_pairs, maybe_pairs = [], []
     for i in range(1, len(sizes)):
         # The bucket's first documents join most others, which then needn't be
@@ -179,28 +179,27 @@ def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
 
 
 def _settled(width: int, percent: int):
-    """Links between documents of a bucket that aren't in one group yet, found
-    by comparing the full sets of all that the sketches don't rule out."""
+    """Links between the visitors and the residents of a cell that aren't in one
+    group yet, found by comparing the full sets of all that the sketches don't
+    rule out."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     threshold = percent / 100
     least = threshold - _SPREAD_FACTOR * np.sqrt(threshold * (1 - threshold))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, bounds in runs(batches, "bucket", "chunk"):
+        for table, bounds in runs(batches, "main", "cell"):
             ids = table.column("doc_id").to_numpy()
             sizes = table.column("n_shingles").to_numpy()
             group = table.column("component_id").to_numpy().copy()
-            outside = table.column("outside").to_numpy()
+            outside, resident, visitor = (table.column(c).to_numpy() for c in ("outside", "resident", "visitor"))
             prints = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, REGISTERS)
             found = []
             for at, end in zip(bounds[:-1], bounds[1:], strict=True):
                 sets: list[np.ndarray] = []
-                earlier = (table.column("bucket")[at].as_py() >> BAND_SHIFT) * BAND
-                for i in at + np.flatnonzero(outside[at:end]):
-                    others = at + np.flatnonzero(group[at:end] != group[i])
-                    # Documents that meet in an earlier band are compared there.
-                    met = (prints[others, :earlier] == prints[i, :earlier]).reshape(len(others), -1, BAND).all(axis=2).any(axis=1) if earlier else np.zeros(len(others), dtype=bool)
-                    others = others[~met]
+                here = at + np.flatnonzero(resident[at:end])
+                for i in at + np.flatnonzero(visitor[at:end]):
+                    # Two documents outside the main group visit each other; one visit is enough.
+                    others = here[(group[here] != group[i]) & (~outside[here] | (ids[here] < ids[i]))]
                     near = _compare(prints[others], prints[i], sizes[others], np.full(len(others), sizes[i]), least) >= least
                     others = others[near]
                     if not len(others):
@@ -227,12 +226,11 @@ def _candidates(threshold: float):
             lengths = np.diff(bounds)
             pairs = bounds[:-1][lengths == 2]
             least = threshold - _SPREAD_FACTOR * np.sqrt(threshold * (1 - threshold))
-            group = np.unique(table.column("component_id").to_numpy(), return_inverse=True)[1]
             near = _compare(prints[pairs], prints[pairs + 1], sizes[pairs], sizes[pairs + 1], least) >= least
             first, second = [ids[pairs[near]]], [ids[pairs[near] + 1]]
             for at, n in zip(bounds[:-1][lengths > 2], lengths[lengths > 2], strict=True):
                 order = at + np.argsort(ids[at : at + n], kind="stable")
-                a, b = _choose(sizes[order], prints[order], group[order], threshold)
+                a, b = _choose(sizes[order], prints[order], threshold)
                 first.append(ids[order[a]])
                 second.append(ids[order[b]])
             a, b = np.concatenate(first), np.concatenate(second)
@@ -280,6 +278,56 @@ def _confirmed(width: int, percent: int):
     return work
 
 
+def _meetings(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """Documents to be compared around each group that meets others in a bucket.
+
+    The group with most documents in a bucket is its main one. Returns a row per
+    document of a ``main`` group and per document ``outside`` it that shares a
+    bucket with it, however many buckets they share."""
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    labelled = saved(
+        buckets.select("bucket", "doc_id").join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")),
+        "labelled",
+    )
+    # One row per group in a bucket: a large group of copies is summed up before
+    # anything is joined.
+    shares = labelled.groupBy("bucket", "component_id").agg(F.count("*").alias("n"))
+    main = (
+        shares.groupBy("bucket")
+        .agg(F.max_by("component_id", F.struct("n", F.bitwise_not("component_id"))).alias("main"), F.count("*").alias("groups"))
+        .where("groups > 1")
+        .drop("groups")
+    )
+    others = shares.join(main, "bucket").where("component_id != main").drop("n")
+    outside = saved(labelled.join(others, ["bucket", "component_id"]).select("main", "doc_id", "component_id").distinct(), "outside")
+    inside = (
+        labelled.select("doc_id", "component_id")
+        .distinct()
+        .join(outside.select(F.col("main").alias("component_id")).distinct(), "component_id")
+        .select(F.col("component_id").alias("main"), "doc_id", "component_id")
+    )
+    return inside.withColumn("outside", F.lit(False)).unionByName(outside.withColumn("outside", F.lit(True)))
+
+
+def _cells(meetings: DataFrame) -> DataFrame:
+    """Deal the documents around each main group into cells of about CHUNK
+    residents and as many visitors, so that each document outside the group
+    visits every other one in some cell."""
+    counts = meetings.groupBy("main").agg(
+        F.ceil(F.count("*") / CHUNK).alias("chunks"), F.ceil(F.count_if("outside") / CHUNK).alias("parts")
+    )
+    chunk, part = F.pmod(F.xxhash64("doc_id"), "chunks"), F.pmod(F.xxhash64("doc_id", F.lit(1)), "parts")
+    lives = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: F.col("chunk") * F.col("parts") + p)
+    visits = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda c: c * F.col("parts") + F.col("part"))
+    return (
+        meetings.join(counts, "main")
+        .withColumns({"chunk": chunk, "part": part})
+        .withColumn("cell", F.explode(F.when(F.col("outside"), F.array_union(lives, visits)).otherwise(lives)))
+        .withColumn("resident", F.floor(F.col("cell") / F.col("parts")) == F.col("chunk"))
+        .withColumn("visitor", F.col("outside") & (F.col("cell") % F.col("parts") == F.col("part")))
+    )
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at
     least ``percent`` / 100.
@@ -294,11 +342,12 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
 
     Equal sets are grouped by digest first, so exact copies cost one
     comparison however many there are. The sets that remain are dealt into
-    buckets by groups of registers. Buckets of more than CHUNK sets are worked
-    through in parts that share the bucket's smallest documents. After a first
-    round of links, the documents outside a bucket's main group are compared
-    with all of its parts on their full sets. So the work follows the size of a group of copies,
-    not its square, and no part of it falls to a single task.
+    buckets by groups of registers. A first round links documents in the buckets
+    of a few bands, in parts of at most about CHUNK sets that share the bucket's
+    smallest documents. The other buckets only tell which documents meet a group
+    that they aren't linked with. These are compared with that group's documents
+    on their full sets, once for all buckets they share. So a group of copies
+    costs in proportion to its size, and no part of it falls to a single task.
     """
     threshold = percent / 100
     texts = documents.select("doc_id", "text")
@@ -327,43 +376,22 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     whole = F.sequence(F.lit(0), F.col("chunks") - 1)
 
     own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
-
-    def labelled(buckets: DataFrame, links: DataFrame) -> DataFrame:
-        """The buckets that aren't one group yet, with each document's group."""
-        groups = connected_components(links).withColumnRenamed("node", "doc_id")
-        found = saved(buckets.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id")), "labelled")
-        is_open = F.min("component_id") != F.max("component_id")
-        return found.join(found.groupBy("bucket").agg(is_open.alias("open")).where("open").drop("open"), "bucket")
-
-    def confirmed(buckets: DataFrame) -> DataFrame:
-        """Links among the documents of ``buckets`` that join its groups."""
-        dealt = buckets.withColumn("chunk", F.explode(F.when(F.col("place") <= 16, whole).otherwise(F.array(own))))
-        members = dealt.join(prints, "doc_id").select("bucket", "chunk", "doc_id", "component_id", "n_shingles", "sketch")
-        pairs = saved(by_key(members, "bucket", "chunk").mapInArrow(_candidates(threshold), "a long, b long").distinct(), "pairs")
-        with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        return saved(with_texts.mapInArrow(_confirmed(shingle_words, percent), "a long, b long"), "confirmed")
-
     band = F.shiftright("bucket", BAND_SHIFT)
-    links = confirmed(crowded.where(band < FIRST_BANDS).withColumn("component_id", F.col("doc_id")))
-    links = links.unionByName(confirmed(labelled(crowded.where(band >= FIRST_BANDS), links)))
 
-    # Buckets too large for every pair to have been considered, and not yet one group.
-    unsettled = labelled(crowded.where(F.col("n") > FIRST + 1), links)
-    main = (
-        unsettled.groupBy("bucket", "component_id")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max_by("component_id", F.struct("count", "component_id")).alias("main"))
-    )
+    dealt = crowded.where(band < FIRST_BANDS).withColumn("chunk", F.explode(F.when(F.col("place") <= 16, whole).otherwise(F.array(own))))
+    sketched = dealt.join(prints, "doc_id").select("bucket", "chunk", "doc_id", "n_shingles", "sketch")
+    pairs = saved(by_key(sketched, "bucket", "chunk").mapInArrow(_candidates(threshold), "a long, b long").distinct(), "pairs")
+    with_texts = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    links = saved(with_texts.mapInArrow(_confirmed(shingle_words, percent), "a long, b long"), "confirmed")
+
+    meetings = _meetings(crowded.where((band >= FIRST_BANDS) | (F.col("n") > FIRST + 1)), links)
     rest = (
-        unsettled.join(main, "bucket")
-        .withColumn("outside", F.col("component_id") != F.col("main"))
-        .withColumn("chunk", F.explode(F.when(F.col("outside"), whole).otherwise(F.array(own))))
+        _cells(meetings)
         .join(prints, "doc_id")
         .join(texts, "doc_id")
-        .select("bucket", "chunk", "doc_id", "component_id", "outside", "n_shingles", "sketch", "text")
+        .select("main", "cell", "doc_id", "component_id", "outside", "resident", "visitor", "n_shingles", "sketch", "text")
     )
-    more = by_key(rest, "bucket", "chunk").mapInArrow(_settled(shingle_words, percent), "a long, b long")
+    more = by_key(rest, "main", "cell").mapInArrow(_settled(shingle_words, percent), "a long, b long")
     groups = connected_components(links.unionByName(more))
 
     labels = members.join(groups.withColumnRenamed("node", "owner"), "owner", "left").select(

@@ -8,6 +8,7 @@ import pytest
 
 from playlog.operators.components import connected_components
 from playlog.llm.repeats import remove_repeated_passages, repeated_passages
+from playlog.llm import setsketch
 from playlog.llm.setsketch import near_duplicates
 from playlog.llm.vectors import near_copies, nearest_neighbours
 from pyspark.sql import functions as F
@@ -68,6 +69,38 @@ def test_near_duplicates_equal_brute_force(spark, width):
         assert row["kept"] == (row["doc_id"] == row["component_id"])
 
 
+@pytest.mark.parametrize("chunk", [16, 1024])
+def test_a_group_of_near_copies_is_compared_once_for_all_buckets(spark, monkeypatch, chunk):
+    """Texts similar to a large group, but not linked with it, leave many of its
+    buckets open. The group's texts must not be read again for each of them."""
+    rng = np.random.default_rng(3)
+    base = random_words(rng, 150)
+    texts = [edited(rng, base, 0.005) for _ in range(150)] + [edited(rng, base, share) for share in [0.04] * 15 + [0.08] * 15]
+    sets = [set(zip(t, t[1:])) for t in texts]
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+
+    compared, largest = [], []
+    deal = setsketch.by_key
+
+    def counted(rows, *keys):
+        if "text" in rows.columns:
+            sizes = [r["count"] for r in rows.groupBy(*keys).count().collect()]
+            compared.append(sum(sizes))
+            largest.append(max(sizes))
+        return deal(rows, *keys)
+
+    monkeypatch.setattr(setsketch, "by_key", counted)
+    monkeypatch.setattr(setsketch, "CHUNK", chunk)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(roots(len(texts), links)))
+    assert len(set(roots(len(texts), links))) > 1
+    if chunk > len(texts):
+        assert 0 < sum(compared) <= 2 * len(texts)
+    else:
+        assert max(largest) <= 4 * chunk
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rng = np.random.default_rng(8)
     shared = [random_words(rng, n) for n in (49, 50, 51, 80, 300)]
