@@ -24,11 +24,15 @@ Windows over per-bucket rows hold, per user, at most a few rows per active
 bucket: their size is bounded by the user's active time span, not by the
 number of plays. The bucket width only changes how the work is cut, never
 the result.
+
+Results that hold a session's songs would move every play twice this way: to
+its bucket, then to its session. :func:`by_load` therefore cuts only the
+histories of busy users; all other users' plays move once, to one task per user.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -87,23 +91,60 @@ def bucketed_plays(plays: DataFrame, bucket_us: int) -> DataFrame:
     return timed.where(F.col(_BUCKET).isNotNull())
 
 
-def _check_widths(gaps: Mapping[str, int], bucket_us: int) -> None:
-    if bucket_us <= 0:
+def busy_users(plays: DataFrame) -> DataFrame:
+    """The users with more plays than an average shuffle partition holds, as
+    ``_busy``. There are fewer of them than partitions, whatever the log's size."""
+    partitions = int(plays.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = plays.groupBy(keyed_user().alias("_busy")).agg(F.count(F.lit(1)).alias("_plays"))
+    average = counts.agg(F.sum("_plays") / partitions).scalar()
+    return counts.where(F.col("_plays") > average).select("_busy")
+
+
+def by_load(
+    plays: DataFrame,
+    bucket_us: int,
+    build: Callable[[DataFrame, int | None], DataFrame],
+) -> DataFrame:
+    """What ``build`` makes of the plays of ordinary users, not cut by time, and
+    of the plays of :func:`busy_users`, cut into buckets. It gets the plays and
+    the bucket width, None for uncut, and must treat every user on their own."""
+    busy = F.broadcast(busy_users(plays))
+    is_busy = keyed_user() == F.col("_busy")
+    ordinary = build(plays.join(busy, is_busy, "left_anti"), None)
+    return ordinary.unionByName(build(plays.join(busy, is_busy, "left_semi"), bucket_us))
+
+
+def _check_widths(gaps: Mapping[str, int], bucket_us: int | None) -> None:
+    if bucket_us is not None and bucket_us <= 0:
         raise ValueError("bucket_us must be positive")
     for name, gap in gaps.items():
         if gap < 0:
             raise ValueError(f"gap {name} must not be negative")
 
 
+def _number_uncut(plays: DataFrame, gaps: Mapping[str, int]) -> DataFrame:
+    """:func:`number_sessions` with each user's plays in one task. They stay
+    there by user, so grouping them by user and session moves nothing."""
+    along = Window.partitionBy(USER).orderBy(PLAYED_ON)
+    marked = timed_plays(plays).withColumn(USER, named_user()).withColumn("_prev", F.lag(PLAYED_ON).over(along))
+    for name, gap in gaps.items():
+        opens = F.col("_prev").isNull() | (epoch_micros(PLAYED_ON) - epoch_micros("_prev") > F.lit(gap))
+        marked = marked.withColumn(name, F.sum(opens.cast("long")).over(along))
+    return marked.select(*PLAY_COLUMNS, *gaps.keys())
+
+
 def number_sessions(
     plays: DataFrame,
     gaps: Mapping[str, int],
-    bucket_us: int = DEFAULT_BUCKET_US,
+    bucket_us: int | None = DEFAULT_BUCKET_US,
 ) -> DataFrame:
     """Add one session-number column per entry of ``gaps`` (column -> gap in
     microseconds) to the timed plays; plays of a user at one instant always
-    share a number. All gaps share one sort of the plays."""
+    share a number. All gaps share one sort of the plays. Without a bucket
+    width, each user's plays are kept in one task."""
     _check_widths(gaps, bucket_us)
+    if bucket_us is None:
+        return _number_uncut(plays, gaps)
     timed = bucketed_plays(plays, bucket_us)
 
     in_bucket = Window.partitionBy(USER, _BUCKET).orderBy(_US)
@@ -147,7 +188,7 @@ def number_sessions(
 def assign_sessions(
     plays: DataFrame,
     gap_us: int = SESSION_GAP_US,
-    bucket_us: int = DEFAULT_BUCKET_US,
+    bucket_us: int | None = DEFAULT_BUCKET_US,
 ) -> DataFrame:
     """Every timed play with ``session_no``: 1 for the user's first session,
     one more at each new session."""
@@ -284,7 +325,7 @@ def session_tracks(
 def sessions_with_tracks(
     plays: DataFrame,
     gap_us: int = SESSION_GAP_US,
-    bucket_us: int = DEFAULT_BUCKET_US,
+    bucket_us: int | None = DEFAULT_BUCKET_US,
 ) -> DataFrame:
     """Every session with its bounds, plays and ordered songs."""
     labelled = assign_sessions(plays, gap_us, bucket_us)
@@ -304,9 +345,13 @@ def sessions_by_user(
 ) -> DataFrame:
     """One row per user holding the user's sessions in time order, each with
     its bounds and songs."""
-    sessions = sessions_with_tracks(plays, gap_us, bucket_us)
     element = F.struct("session_start", "session_end", "tracks")
-    return sessions.groupBy(USER).agg(F.array_sort(F.collect_list(element)).alias("sessions"))
+
+    def nested(part: DataFrame, width: int | None) -> DataFrame:
+        sessions = sessions_with_tracks(part, gap_us, width)
+        return sessions.groupBy(USER).agg(F.array_sort(F.collect_list(element)).alias("sessions"))
+
+    return by_load(plays, bucket_us, nested)
 
 
 def explode_sessions(nested: DataFrame) -> DataFrame:

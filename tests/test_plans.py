@@ -1,6 +1,6 @@
 """Physical plans of the core jobs: columns pruned at the scan, partial
 aggregation before every shuffle, top-n without a global sort, no Python in
-the hot path, and no shuffle that sends a whole user to one task when
+the hot path, and no shuffle that sends a busy user's plays to one task when
 numbering sessions."""
 
 from __future__ import annotations
@@ -55,6 +55,12 @@ def test_sessions_shuffle_plays_by_user_and_bucket(spark, tables):
     assert read_schemas(plan) and all(schema == "struct<user_id:string,played_on:timestamp>" for schema in read_schemas(plan))
 
 
+def test_songs_of_ordinary_users_are_shuffled_once(spark, tables):
+    for query in (batch.sessions_by_user,):
+        ordinary = plan_of(query(spark, tables["sf0.01"])).split("LeftAnti")[0]
+        assert ordinary.count("Exchange hashpartitioning") == 1, ordinary
+
+
 def test_track_fetch_broadcasts_few_winners(spark, tables):
     plan = plan_of(ranking.longest_sessions(read_play_log(spark, tables["sf0.01"]), 10))
     assert re.search(r"BroadcastHashJoin \[user_id#\d+, _day#\d+L\], \[user_id#\d+, _day#\d+L\]", plan)

@@ -1,0 +1,58 @@
+"""Sessions with their songs: the same rows for a busy user, whose history is
+cut by time, as for ordinary users, whose plays stay together."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from playlog.operators import sessions
+
+HOUR = 3_600_000_000
+START = 1_230_000_000_000_000
+
+
+@pytest.fixture(scope="module")
+def plays(spark):
+    """A made-up log: one user holds most plays, some plays have no user, no
+    time or no names, one row comes twice, and one user marks a missing one."""
+    rows = [("busy", START + i * HOUR // 5, f"a{i % 7}", f"t{i % 11}") for i in range(300)]
+    rows += [("busy", START + 900 * HOUR + i * HOUR // 2, "a", None) for i in range(40)]
+    for user in (None, sessions.NO_USER, "u1", "u2", "u3", "u4"):
+        rows += [(user, START + i * i * 60_000_000, None if i % 5 == 0 else "b", f"t{i % 3}") for i in range(30)]
+        rows += [(user, START, "b", None), (user, START, "b", None), (user, None, "c", "t")]
+    rows += [("untimed", None, "a", "t")]
+    df = spark.createDataFrame(rows, "user_id string, us long, artist_name string, track_name string")
+    return df.select("user_id", F.timestamp_micros("us").alias("played_on"), "artist_name", "track_name")
+
+
+def plain_sessions(plays):
+    """Songs of each (user, session number) by walking the sorted plays."""
+    by_user = {}
+    for r in plays.select("user_id", F.unix_micros("played_on"), "artist_name", "track_name").where("played_on IS NOT NULL").collect():
+        by_user.setdefault(None if r[0] == sessions.NO_USER else r[0], []).append(tuple(r)[1:])
+    out = {}
+    for user, own in by_user.items():
+        number, previous = 0, None
+        for us, *song in sorted(own, key=lambda p: (p[0], *((name is not None, name or "") for name in p[1:]))):
+            number += previous is None or us - previous > sessions.SESSION_GAP_US
+            previous = us
+            out.setdefault((user, number), []).append(tuple(song))
+    return out
+
+
+def test_only_the_user_above_an_average_partition_is_busy(plays):
+    assert [r[0] for r in sessions.busy_users(plays).collect()] == ["busy"]
+
+
+def test_sessions_by_user_hold_every_play_in_order(plays):
+    found = {}
+    for row in sessions.sessions_by_user(plays).collect():
+        for number, session in enumerate(row["sessions"], 1):
+            assert (row["user_id"], number) not in found
+            found[row["user_id"], number] = [tuple(song) for song in session["tracks"]]
+    assert found == plain_sessions(plays)
+
+
+def test_no_plays_give_no_sessions(plays):
+    assert sessions.sessions_by_user(plays.where("false")).collect() == []
