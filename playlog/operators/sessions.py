next_song_accuracy: find song steps with one scan and one shuffle

Symptom: next_song_accuracy shuffled 510 MB on 4.0 million plays, far more than it read.
Evidence: The shuffle of plays by user and hour carried each song under two names (238 MB), and a second scan, sort and two shuffles (54 and about 50 MB) only looked for steps from one hour into the next.
Fix: Plays close to the start of an hour are also listed in the hour before, so each hour's last play finds the next one there. Songs are renamed after the shuffle, and all tested steps are summed without grouping them by song.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 781 -> 554 s, shuffle 4.64 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.62 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 352 MB; at 6 GB of input CPU 2973 -> 1928 s, shuffle 26.11 -> 17.30 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 3.40 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 671 -> 352 MB; with hot keys, at 1 GB of input CPU 769 -> 598 s, shuffle 4.76 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.66 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 537 -> 352 MB.

@@ -355,40 +355,27 @@ def song_steps(
     ``at_us``, the second play's time in microseconds.
 
     Two consecutive plays of a user are in one session exactly when their gap
-    is within the limit, so no session numbers are needed: pairs inside a
-    (user, bucket) come from ``lead``, and the pair across two consecutive
-    non-empty buckets joins the last play of one to the first of the next.
+    is within the limit, so no session numbers are needed. Plays that lie within
+    ``gap_us`` of their bucket's start are also listed in the previous bucket, so
+    that its last play finds the next one there.
     """
     _check_widths({"gap": gap_us}, bucket_us)
+    # No step may reach beyond the next bucket.
+    bucket_us = max(bucket_us, gap_us)
     timed = bucketed_plays(plays, bucket_us)
+    since_start = F.col(_US) - F.col(_BUCKET) * F.lit(bucket_us)
+    buckets = F.when(since_start <= F.lit(gap_us), F.array(F.col(_BUCKET), F.col(_BUCKET) - 1)).otherwise(F.array(_BUCKET))
+    listed = timed.select(USER, ARTIST, TRACK, _US, F.explode(buckets).alias(_BUCKET))
     order = (F.col(_US), F.col(ARTIST).asc_nulls_first(), F.col(TRACK).asc_nulls_first())
     in_bucket = Window.partitionBy(USER, _BUCKET).orderBy(*order)
-    inner = timed.select(
-        F.col(_US),
-        F.col(ARTIST).alias("from_artist"),
-        F.col(TRACK).alias("from_track"),
-        F.lead(ARTIST).over(in_bucket).alias("to_artist"),
-        F.lead(TRACK).over(in_bucket).alias("to_track"),
-        F.lead(_US).over(in_bucket).alias("at_us"),
-    ).where(F.col("at_us") - F.col(_US) <= F.lit(gap_us))
-
-    ends = timed.groupBy(USER, _BUCKET).agg(
-        F.min(F.struct(F.col(_US).alias("t"), ARTIST, TRACK)).alias("_first"),
-        F.max(F.struct(F.col(_US).alias("t"), ARTIST, TRACK)).alias("_last"),
-    )
-    by_bucket = Window.partitionBy(USER).orderBy(_BUCKET)
-    across = ends.withColumn("_prev", F.lag("_last").over(by_bucket)).where(
-        F.col("_first.t") - F.col("_prev.t") <= F.lit(gap_us)
-    )
-    return inner.drop(_US).unionByName(
-        across.select(
-            F.col(f"_prev.{ARTIST}").alias("from_artist"),
-            F.col(f"_prev.{TRACK}").alias("from_track"),
-            F.col(f"_first.{ARTIST}").alias("to_artist"),
-            F.col(f"_first.{TRACK}").alias("to_track"),
-            F.col("_first.t").alias("at_us"),
-        )
+    followed = (
+        listed.withColumn("to_artist", F.lead(ARTIST).over(in_bucket))
+        .withColumn("to_track", F.lead(TRACK).over(in_bucket))
+        .withColumn("at_us", F.lead(_US).over(in_bucket))
     )
+    steps = followed.where((since_start < F.lit(bucket_us)) & (F.col("at_us") - F.col(_US) <= F.lit(gap_us)))
+    # Renamed only here, or the songs would be shuffled under both names.
+    return steps.select(F.col(ARTIST).alias("from_artist"), F.col(TRACK).alias("from_track"), *TO_SONG, "at_us")
 
 
 def song_transitions(

@@ -45,7 +45,7 @@ def next_song_accuracy(plays: DataFrame, split: str = SPLIT, cuts: tuple[int, ..
     popular = summed(top.withColumn("rank", F.row_number().over(Window.orderBy(*order))), "popular_hits")
     by_song = pairs.groupBy(*FROM_SONG).agg(F.max("past").alias("past"), F.sum("tested").alias("tested"))
     everywhere = F.lit(1).alias("rank")
-    tested = summed(by_song.select("tested", everywhere), "tested")
+    tested = summed(pairs.select("tested", everywhere), "tested")
     covered = summed(by_song.where("past > 0").select("tested", everywhere), "covered")
 
     metrics = ("tested", "covered", "hits", "popular_hits")

@@ -11,7 +11,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from playlog.operators.sessions import DEFAULT_BUCKET_US, bucketed_plays, session_spans
+from playlog.operators.sessions import DEFAULT_BUCKET_US, bucketed_plays, session_spans, song_steps
 from playlog.operators import ranking, songs
 from playlog.plans import batch
 from playlog.sources.lines import scan_tsv_validated
@@ -55,6 +55,14 @@ def test_sessions_shuffle_plays_by_user_and_bucket(spark, tables):
     assert read_schemas(plan) and all(schema == "struct<user_id:string,played_on:timestamp>" for schema in read_schemas(plan))
 
 
+def test_song_steps_take_one_scan_and_one_shuffle(spark, tables):
+    plan = plan_of(song_steps(read_play_log(spark, tables["sf0.01"])))
+    assert len(read_schemas(plan)) == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    before_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "from_artist" not in before_shuffle, before_shuffle
+
+
 def test_track_fetch_broadcasts_few_winners(spark, tables):
     plan = plan_of(ranking.longest_sessions(read_play_log(spark, tables["sf0.01"]), 10))
     assert re.search(r"BroadcastHashJoin \[user_id#\d+, _day#\d+L\], \[user_id#\d+, _day#\d+L\]", plan)
