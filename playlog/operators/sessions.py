@@ -104,7 +104,8 @@ def number_sessions(
     microseconds) to the timed plays; plays of a user at one instant always
     share a number. All gaps share one sort of the plays."""
     _check_widths(gaps, bucket_us)
-    timed = bucketed_plays(plays, bucket_us)
+    # The play time is shuffled once, as microseconds, and restored at the end.
+    timed = bucketed_plays(plays, bucket_us).drop(PLAYED_ON)
 
     in_bucket = Window.partitionBy(USER, _BUCKET).orderBy(_US)
     prev_us = F.lag(_US).over(in_bucket)
@@ -141,7 +142,8 @@ def number_sessions(
     out = labelled
     for name in gaps:
         out = out.withColumn(name, (F.col(f"_base_{name}") + F.col(f"_local_{name}")).cast("long"))
-    return out.withColumn(USER, named_user()).select(*PLAY_COLUMNS, *gaps.keys())
+    out = out.withColumn(USER, named_user()).withColumn(PLAYED_ON, F.timestamp_micros(_US))
+    return out.select(*PLAY_COLUMNS, *gaps.keys())
 
 
 def assign_sessions(

@@ -55,6 +55,13 @@ def test_sessions_shuffle_plays_by_user_and_bucket(spark, tables):
     assert read_schemas(plan) and all(schema == "struct<user_id:string,played_on:timestamp>" for schema in read_schemas(plan))
 
 
+def test_session_numbers_shuffle_the_play_time_once(spark, tables):
+    plan = plan_of(batch.assign_sessions(spark, tables["sf0.01"]))
+    shuffled = re.findall(r"Exchange hashpartitioning\(user_id#\d+, _bucket#\d+L.*\n.*?Project \[(.*)\]", plan)
+    assert any("track_name" in columns for columns in shuffled), plan
+    assert not any("played_on#" in columns.split("cast(")[0] for columns in shuffled), plan
+
+
 def test_song_steps_take_one_scan_and_one_shuffle(spark, tables):
     plan = plan_of(song_steps(read_play_log(spark, tables["sf0.01"])))
     assert len(read_schemas(plan)) == 1
